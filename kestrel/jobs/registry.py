@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from kestrel.jobs import ratings
+from kestrel.jobs import commerce, ratings
 
 QUERIES = {
     "movie_rating_summary": ratings.movie_rating_summary,
@@ -25,4 +25,24 @@ QUERIES = {
     "genre_median_rating_approx": ratings.genre_median_rating_approx,
     "rating_line_audit": ratings.rating_line_audit,
     "ratings_ingest": ratings.ratings_ingest,
+    "commerce_schema_report": commerce.commerce_schema_report,
+    "commerce_overview": commerce.commerce_overview,
+    "orders_by_country": commerce.orders_by_country,
+    "top_countries": commerce.top_countries,
+    "orders_by_month": commerce.orders_by_month,
+    "orders_by_month_report": commerce.orders_by_month_report,
+    "review_score_summary": commerce.review_score_summary,
+    "review_score_distribution": commerce.review_score_distribution,
+    "review_score_chart": commerce.review_score_chart,
+    "delivery_status_distribution": commerce.delivery_status_distribution,
+    "delivery_scorecard": commerce.delivery_scorecard,
+    "delivery_input_audit": commerce.delivery_input_audit,
+    "reviews_ingest": commerce.reviews_ingest,
+    "customers_dedup": commerce.customers_dedup,
+    "seller_delivery_scorecard": commerce.seller_delivery_scorecard,
+    "delivery_status_by_month": commerce.delivery_status_by_month,
+    "review_score_by_country": commerce.review_score_by_country,
+    "country_distinct_customers_approx": commerce.country_distinct_customers_approx,
+    "order_reference_audit": commerce.order_reference_audit,
+    "item_handover_days": commerce.item_handover_days,
 }

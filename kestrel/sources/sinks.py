@@ -41,32 +41,19 @@ def report_file(path: str) -> str:
     return parts[0] if parts else path
 
 
-def table_report_lines(df: DataFrame, columns: list[str] | None = None, sep: str = "\t") -> DataFrame:
-    """Render rows as text: a header line then one line per row, ``NA`` for
-    NULL.  Adds ``_order`` (0 for the header) for :func:`write_text_report`."""
-    columns = columns or df.columns
-    header = df.sparkSession.createDataFrame([(sep.join(columns),)], "line string")
-    body_cols = [F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("NA")) for c in columns]
-    body = df.select(F.concat_ws(sep, *body_cols).alias("line"))
-    return (header.withColumn("_order", F.lit(0))
-            .unionByName(body.withColumn("_order", F.lit(1))))
-
-
-def write_result_report(df: DataFrame, path: str, order_by: list[str] | None = None) -> str:
-    """Write a small result table as a tab-separated UTF-8 text report."""
-    lines = table_report_lines(df)
-    keys = [F.col("_order")]
-    if order_by:
-        # Keep the result's own order below the header.
-        ordered = df.withColumn("_rank", F.row_number().over(Window.orderBy(*order_by)))
-        lines = table_report_lines(ordered, df.columns).withColumn("_rank", F.lit(None))
-        body = ordered.select(
-            F.concat_ws("\t", *[F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("NA"))
-                                for c in df.columns]).alias("line"), "_rank")
-        header = lines.filter(F.col("_order") == 0).select("line", F.lit(0).alias("_rank"))
-        lines = header.unionByName(body)
-        keys = [F.col("_rank")]
-    return write_text_report(lines, path, "line", keys)
+def write_result_report(df: DataFrame, path: str, order_by: list[Column] | None = None,
+                        sep: str = "\t") -> str:
+    """Write a small result table as a UTF-8 text report: a header line with
+    the column names, then one ``sep``-separated line per row in ``order_by``
+    order, ``NA`` for NULL.  Meant for aggregated results (one row per
+    status, score, country...), whose numbering window is cheap."""
+    columns = df.columns
+    text = F.concat_ws(sep, *[F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("NA"))
+                              for c in columns])
+    rank = F.row_number().over(Window.orderBy(*order_by)) if order_by else F.lit(1)
+    body = df.select(text.alias("line"), rank.alias("_rank"))
+    header = df.sparkSession.createDataFrame([(sep.join(columns), 0)], "line string, _rank int")
+    return write_text_report(header.unionByName(body), path, "line", [F.col("_rank")])
 
 
 # ---------------------------------------------------------------- update log
