@@ -33,3 +33,20 @@ def utc_date(col: Column, data_type: DataType) -> Column:
 def days_between(end_date: Column, start_date: Column) -> Column:
     """Signed calendar-day difference ``end - start``."""
     return F.datediff(end_date, start_date)
+
+
+def epoch_micros(col: Column, data_type: DataType) -> Column:
+    """Whole epoch microseconds of a timestamp, reading ``timestamp_ntz``
+    values as UTC wall-clock time (independent of the session time zone)."""
+    if isinstance(data_type, TimestampType):
+        return F.unix_micros(col)
+    day_micros = F.unix_date(col.cast("date")).cast("long") * F.lit(86_400_000_000)
+    clock = (F.hour(col).cast("long") * F.lit(3_600_000_000)
+             + F.minute(col).cast("long") * F.lit(60_000_000)
+             + (F.date_part(F.lit("SECOND"), col) * F.lit(1_000_000)).cast("long"))
+    return day_micros + clock
+
+
+def timestamp_seconds(col: Column, data_type: DataType) -> Column:
+    """Epoch seconds (double) of a timestamp column of either type."""
+    return epoch_micros(col, data_type) / F.lit(1e6)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from kestrel.jobs import commerce, ratings
+from kestrel.jobs import commerce, frames, ratings
 
 QUERIES = {
     "movie_rating_summary": ratings.movie_rating_summary,
@@ -45,4 +45,16 @@ QUERIES = {
     "country_distinct_customers_approx": commerce.country_distinct_customers_approx,
     "order_reference_audit": commerce.order_reference_audit,
     "item_handover_days": commerce.item_handover_days,
+    "frame_message_parse": frames.frame_message_parse,
+    "frame_message_audit": frames.frame_message_audit,
+    "decode_frames": frames.decode_frames,
+    "remove_backgrounds": frames.remove_backgrounds,
+    "segment_frames": frames.segment_frames,
+    "resize_frames": frames.resize_frames,
+    "transcode_frames": frames.transcode_frames,
+    "frame_payloads": frames.frame_payloads,
+    "frame_rate_limit": frames.frame_rate_limit,
+    "frame_arrival_delay_approx": frames.frame_arrival_delay_approx,
+    "frame_gap_report": frames.frame_gap_report,
+    "duplicate_frame_messages": frames.duplicate_frame_messages,
 }
