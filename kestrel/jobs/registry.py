@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from kestrel.jobs import commerce, frames, ratings
+from kestrel.jobs import commerce, frames, ratings, streams
 
 QUERIES = {
     "movie_rating_summary": ratings.movie_rating_summary,
@@ -57,4 +57,10 @@ QUERIES = {
     "frame_arrival_delay_approx": frames.frame_arrival_delay_approx,
     "frame_gap_report": frames.frame_gap_report,
     "duplicate_frame_messages": frames.duplicate_frame_messages,
+    "ratings_stream_movie_stats": streams.ratings_stream_movie_stats,
+    "ratings_stream_daily_counts": streams.ratings_stream_daily_counts,
+    "orders_stream_month_counts": streams.orders_stream_month_counts,
+    "frame_stream_to_table": streams.frame_stream_to_table,
+    "frames_per_camera_minute_stream": streams.frames_per_camera_minute_stream,
+    "frame_background_stream": streams.frame_background_stream,
 }

@@ -9,10 +9,9 @@ def all_sql() -> dict[str, str]:
 
     out: dict[str, str] = {}
     out.update(ratings_sql.ORACLES)
-    for module in ("commerce_sql", "frames_sql"):
-        try:
-            mod = __import__(f"kestrel.plans.{module}", fromlist=["ORACLES"])
-        except ImportError:
-            continue
-        out.update(mod.ORACLES)
+    from kestrel.plans import commerce_sql, frames_sql
+    from kestrel.streaming import streams_sql
+
+    for module in (commerce_sql, frames_sql, streams_sql):
+        out.update(module.ORACLES)
     return out
