@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from kestrel.jobs import commerce, frames, ratings, streams
+from kestrel.jobs import commerce, frames, learning, ratings, streams
 
 QUERIES = {
     "movie_rating_summary": ratings.movie_rating_summary,
@@ -63,4 +63,7 @@ QUERIES = {
     "frame_stream_to_table": streams.frame_stream_to_table,
     "frames_per_camera_minute_stream": streams.frames_per_camera_minute_stream,
     "frame_background_stream": streams.frame_background_stream,
+    "rating_prediction": learning.rating_prediction,
+    "movie_recommendations": learning.movie_recommendations,
+    "review_score_classifier": learning.review_score_classifier,
 }
