@@ -28,6 +28,8 @@ from kestrel.plans.ratings import accepted_ratings
 RATING_MIN = 0.5
 RATING_MAX = 5.0
 INT_MAX = 2**31 - 1
+# Smallest int: outside the id range used for training, so never a known id.
+UNSEEN_ID = -(2**31)
 
 
 def rating_test_rows(line_id: Column) -> Column:
@@ -97,9 +99,12 @@ class RatingModel:
         based = self.biases.baseline(pairs)
         ids = based.withColumns({"_u": F.col("user_id"), "_m": F.col("movie_id")})
         safe = _fits_int(F.col("_u")) & _fits_int(F.col("_m"))
+        # Ids outside the int range never reach ALS training; give them an id
+        # the factor model cannot know, so they fall back to the biases.
+        unseen = F.lit(UNSEEN_ID)
         scored = self.factors.transform(
-            ids.withColumns({"user_id": F.when(safe, F.col("_u")).cast("int"),
-                             "movie_id": F.when(safe, F.col("_m")).cast("int")}))
+            ids.withColumns({"user_id": F.when(safe, F.col("_u")).otherwise(unseen).cast("int"),
+                             "movie_id": F.when(safe, F.col("_m")).otherwise(unseen).cast("int")}))
         residual = F.when(F.isnan("prediction") | F.col("prediction").isNull(), F.lit(0.0)) \
             .otherwise(F.col("prediction"))
         raw = F.col("baseline") + residual
