@@ -20,14 +20,19 @@ MESSAGE_OUTCOMES = ("not_json", "no_data", "empty_data", "not_image", "no_timest
 
 
 def with_parsed_frame(messages: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add the parsed fields and ``is_object`` (the value is a JSON object)."""
-    parsed = messages.withColumns({
-        "_frame": F.from_json(F.col(value_col), FRAME_SCHEMA),
-        "is_object": F.json_object_keys(F.col(value_col)).isNotNull(),
-    })
-    return parsed.select("*", *[F.col(f"_frame.{c}").alias(c) for c in
-                                ("timestamp", "frame_width", "frame_height", "camera_id", "frame_data")]
-                         ).drop("_frame")
+    """Add the parsed fields and ``is_object`` (the value is a JSON object).
+
+    The JSON is parsed inside a generator (``inline`` of a one-element
+    array), so filters on the parsed fields stay above it and each message
+    is parsed once rather than once per pushed-down predicate.
+    """
+    value = F.col(value_col)
+    parsed = F.struct(F.from_json(value, FRAME_SCHEMA).alias("_frame"),
+                      F.json_object_keys(value).isNotNull().alias("is_object"))
+    out = messages.select("*", F.inline(F.array(parsed)))
+    return out.select(*[F.col(f"`{c}`") for c in messages.columns], "is_object",
+                      *[F.col(f"_frame.{c}").alias(c) for c in
+                        ("timestamp", "frame_width", "frame_height", "camera_id", "frame_data")])
 
 
 def parse_frame_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:

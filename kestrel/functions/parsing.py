@@ -48,29 +48,31 @@ def parse_rating_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ``n_fields`` and ``outcome`` (the first failing reason, or ``ok``).
     Callers filter on the fields they need: e.g. the per-movie means use
     every line whose movie and rating parse.
+
+    The fields are produced by a generator (``inline`` of a one-element
+    array).  Filters on generated columns stay above the generator, so the
+    optimizer cannot copy the strip/split/regex expressions into each pushed
+    predicate: every line is stripped and split exactly once.
     """
     text = strip_edges(F.col(line_col))
-    parts = F.split(text, ",", -1)
-    df = lines.withColumns({
-        "_text": text,
-        "_parts": parts,
-    })
-    fields = {
-        "user_id": whole_number(F.get(F.col("_parts"), 0)),
-        "movie_id": whole_number(F.get(F.col("_parts"), 1)),
-        "rating": rating_number(F.get(F.col("_parts"), 2)),
-        "rated_at": whole_number(F.get(F.col("_parts"), 3)),
-        "n_fields": F.when(F.col("_text") == "", F.lit(0)).otherwise(F.size("_parts")),
-    }
-    df = df.withColumns(fields)
-    outcome = (F.when(F.col("_text") == "", F.lit("blank"))
+    staged = lines.withColumns({"_text": text, "_parts": F.split(text, ",", -1)})
+    parts = F.col("_parts")
+    fields = F.struct(
+        whole_number(F.get(parts, 0)).alias("user_id"),
+        whole_number(F.get(parts, 1)).alias("movie_id"),
+        rating_number(F.get(parts, 2)).alias("rating"),
+        whole_number(F.get(parts, 3)).alias("rated_at"),
+        F.when(F.col("_text") == "", F.lit(0)).otherwise(F.size(parts)).alias("n_fields"),
+    )
+    parsed = staged.select(*[F.col(f"`{c}`") for c in lines.columns], F.inline(F.array(fields)))
+    outcome = (F.when(F.col("n_fields") == 0, F.lit("blank"))
                .when(F.col("n_fields") < 4, F.lit("too_few_fields"))
                .when(F.col("user_id").isNull(), F.lit("bad_user"))
                .when(F.col("movie_id").isNull(), F.lit("bad_movie"))
                .when(F.col("rating").isNull(), F.lit("bad_rating"))
                .when(F.col("rated_at").isNull(), F.lit("bad_epoch"))
                .otherwise(F.lit("ok")))
-    return df.withColumn("outcome", outcome).drop("_text", "_parts")
+    return parsed.withColumn("outcome", outcome)
 
 
 def valid_score(raw: Column, lo: int = 1, hi: int = 5) -> Column:

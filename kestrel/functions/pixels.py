@@ -36,7 +36,8 @@ def resize_bilinear(rgb: np.ndarray, width: int, height: int) -> np.ndarray:
 
     Output pixel (x, y) samples the source at ``((x + 0.5) * w / width - 0.5,
     (y + 0.5) * h / height - 0.5)``, clamped to the image, interpolated between
-    the four nearest pixels and rounded to an integer.
+    the four nearest pixels and rounded to an integer.  The interpolation is
+    separable: columns first on the source rows, then rows.
     """
     h, w = rgb.shape[:2]
     xs = np.clip((np.arange(width) + 0.5) * w / width - 0.5, 0, w - 1)
@@ -45,12 +46,11 @@ def resize_bilinear(rgb: np.ndarray, width: int, height: int) -> np.ndarray:
     y0 = np.floor(ys).astype(np.int64)
     x1 = np.minimum(x0 + 1, w - 1)
     y1 = np.minimum(y0 + 1, h - 1)
-    fx = (xs - x0)[None, :, None]
-    fy = (ys - y0)[:, None, None]
-    src = rgb.astype(np.float64)
-    top = src[y0][:, x0] * (1 - fx) + src[y0][:, x1] * fx
-    bottom = src[y1][:, x0] * (1 - fx) + src[y1][:, x1] * fx
-    out = top * (1 - fy) + bottom * fy
+    fx = (xs - x0).astype(np.float32)[None, :, None]
+    fy = (ys - y0).astype(np.float32)[:, None, None]
+    src = rgb.astype(np.float32)
+    across = src[:, x0] * (1 - fx) + src[:, x1] * fx
+    out = across[y0] * (1 - fy) + across[y1] * fy
     return np.clip(np.floor(out + 0.5), 0, 255).astype(np.uint8)
 
 

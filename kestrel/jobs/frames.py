@@ -9,7 +9,8 @@ from kestrel.sources.tables import read_table
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "frame_messages", ["msg_id", "received_at", "value"])
+    return read_table(spark, data_dir, "frame_messages", ["msg_id", "received_at", "value"],
+                      spread=True)
 
 
 def frame_message_parse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,9 +127,13 @@ def ingest_ratings(lines: DataFrame, out_dir: str) -> tuple[str, str]:
     Both outputs are replaced on every run, so a rerun leaves no duplicates.
     Returns the two table paths.
     """
-    accepted, rejected = plans.split_rating_lines(lines)
-    accepted_path = write_table(accepted, os.path.join(out_dir, "ratings"))
-    rejected_path = write_table(rejected, os.path.join(out_dir, "rejected_lines"))
+    parsed = plans.parse_rating_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        accepted, rejected = plans.split_parsed_lines(parsed)
+        accepted_path = write_table(accepted, os.path.join(out_dir, "ratings"))
+        rejected_path = write_table(rejected, os.path.join(out_dir, "rejected_lines"))
+    finally:
+        parsed.unpersist()
     return accepted_path, rejected_path
 
 

@@ -83,6 +83,8 @@ class RatingModel:
                        coldStartStrategy="nan", nonnegative=False)
 
     def fit(self, ratings: DataFrame) -> RatingModel:
+        blocks = ratings.sparkSession.sparkContext.defaultParallelism
+        self.als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
         # The training set is read by several passes (mean, biases, ALS);
         # keep the parsed rows in memory/disk instead of re-parsing the text.
         ratings = ratings.select("user_id", "movie_id", "rating").persist(StorageLevel.MEMORY_AND_DISK)
@@ -146,8 +148,10 @@ def movie_recommendations(lines: DataFrame, movies: DataFrame, k: int = 10,
                .filter(_fits_int(F.col("user_id")) & _fits_int(F.col("movie_id")))
                .select(F.col("user_id").cast("int"), F.col("movie_id").cast("int"), "rating")
                .persist(StorageLevel.MEMORY_AND_DISK))
+    blocks = movies.sparkSession.sparkContext.defaultParallelism
     als = ALS(rank=rank, regParam=reg, maxIter=iterations, seed=seed, userCol="user_id",
-              itemCol="movie_id", ratingCol="rating", coldStartStrategy="drop")
+              itemCol="movie_id", ratingCol="rating", coldStartStrategy="drop",
+              numUserBlocks=blocks, numItemBlocks=blocks)
     model = als.fit(ratings)
     rated = ratings.select("user_id", "movie_id").distinct()
     raters = (rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_rated"))

@@ -352,7 +352,11 @@ def split_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     epoch are whole numbers fitting a long and the rating parses.  Accepted
     plus rejected is every line.
     """
-    parsed = parse_rating_lines(lines)
+    return split_parsed_lines(parse_rating_lines(lines))
+
+
+def split_parsed_lines(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`split_rating_lines` on lines already parsed."""
     accepted = parsed.filter(F.col("outcome") == "ok").select(*INGEST_COLUMNS)
     rejected = (parsed.filter(F.col("outcome") != "ok")
                 .select("line_id", "shard", "line", F.col("outcome").alias("reason")))

@@ -21,9 +21,29 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str,
-               columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
-    """Read one table, optionally keeping only ``columns``."""
+               columns: list[str] | tuple[str, ...] | None = None,
+               spread: bool = False) -> DataFrame:
+    """Read one table, optionally keeping only ``columns``.
+
+    With ``spread``, a table whose files give fewer scan partitions than the
+    cluster has cores is spread round-robin over the cores (see
+    :func:`spread_partitions`), for CPU-heavy work right after the scan.
+    """
     df = spark.read.parquet(table_path(data_dir, name))
     if columns:
         df = df.select(*columns)
+    return spread_partitions(df) if spread else df
+
+
+def spread_partitions(df: DataFrame, target: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over ``target`` partitions (default: the cluster's
+    default parallelism) only when its scan yields fewer than that.
+
+    A large input already has many splits and is returned unchanged, so no
+    extra shuffle is added at scale; a small table stored as a single row
+    group would otherwise be parsed by one task while the other cores idle.
+    """
+    target = target or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
     return df
