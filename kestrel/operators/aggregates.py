@@ -136,3 +136,18 @@ def stage_counts(stages: Mapping[str, DataFrame], label: str = "stage",
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def distinct_count(col: str, relative_error: float | None = None) -> Column:
+    """Distinct non-NULL values of ``col`` within a group, as a double.
+
+    Exact by default: Spark plans it as a de-duplication of (group, value)
+    pairs followed by a count, two shuffles of at most the distinct pairs.
+    With ``relative_error`` a HyperLogLog++ sketch is used instead.  Spark's
+    sketch keeps a dense array of 2^p registers per group (p = 14 at 1%,
+    16 at 0.5%, i.e. 12-48 KB), so it only pays off for few groups with very
+    many distinct values; for many groups the exact pairs are smaller.
+    """
+    if relative_error is None:
+        return F.count_distinct(F.col(col)).cast("double")
+    return F.approx_count_distinct(col, relative_error).cast("double")

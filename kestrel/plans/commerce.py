@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.dates import utc_date
 from kestrel.functions.numeric import percent, round_exact
 from kestrel.functions.parsing import valid_score
-from kestrel.operators.aggregates import labelled_counts, unpivot_one_row
+from kestrel.operators.aggregates import distinct_count, labelled_counts, unpivot_one_row
 from kestrel.operators.windows import group_starts, rank_rows, share_of_total
 
 # Delivery statuses in report order, and the grade cut-offs on the on-time
@@ -182,13 +182,17 @@ def review_ingest_split(reviews: DataFrame, lo: int = 1, hi: int = 5) -> tuple[D
     return typed, quarantine
 
 
-def distinct_customers_by_country(customers: DataFrame, relative_error: float = 0.005) -> DataFrame:
-    """Approximate distinct customer ids per stored country (HyperLogLog++).
-    The default standard error keeps estimates well inside a 2% band."""
+def distinct_customers_by_country(customers: DataFrame,
+                                  relative_error: float | None = None) -> DataFrame:
+    """Distinct customer ids per stored country.
+
+    Exact by default (a de-duplication of (country, id) pairs, map-side
+    first); pass ``relative_error`` (e.g. 0.005 for a 2% band) for a
+    HyperLogLog++ sketch, see :func:`kestrel.operators.aggregates.distinct_count`.
+    """
     return (customers.filter(F.col("customer_trx_id").isNotNull())
             .groupBy(F.col("customer_country").alias("country"))
-            .agg(F.approx_count_distinct("customer_trx_id", relative_error)
-                 .cast("double").alias("approx_customers")))
+            .agg(distinct_count("customer_trx_id", relative_error).alias("approx_customers")))
 
 
 # ---------------------------------------------------------------- delivery

@@ -195,14 +195,15 @@ def labelled_reviews(reviews: DataFrame, lo: int = 1, hi: int = 5) -> DataFrame:
         .alias("text"))
 
 
-def review_classifier_pipeline(features: int = 1 << 18, reg: float = 0.01) -> Pipeline:
+def review_classifier_pipeline(features: int = 1 << 16, reg: float = 0.01,
+                               iterations: int = 50) -> Pipeline:
     return Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}']+",
                        toLowercase=True),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=features),
         IDF(inputCol="tf", outputCol="features", minDocFreq=2),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
-                           elasticNetParam=0.0, maxIter=100),
+                           elasticNetParam=0.0, maxIter=iterations),
     ])
 
 

@@ -21,6 +21,7 @@ from kestrel.functions.numeric import format_decimal, round_exact
 from kestrel.functions.parsing import parse_rating_lines, strip_edges
 from kestrel.operators.aggregates import (
     count_by,
+    distinct_count,
     labelled_counts,
     mean_count_by,
     pivot_mean,
@@ -161,15 +162,16 @@ def gender_value_ratings(lines: DataFrame, users: DataFrame) -> DataFrame:
         "movie_id", "gender", "avg_rating", "total_ratings")
 
 
-def movie_distinct_raters(lines: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Approximate number of distinct raters per movie (HyperLogLog++).
+def movie_distinct_raters(lines: DataFrame, relative_error: float | None = None) -> DataFrame:
+    """Number of distinct raters per movie; repeated lines add no raters.
 
-    ``relative_error`` is the sketch's standard error; the default keeps
-    estimates well inside a 5% band.  Repeated lines add no raters.
+    Exact unless ``relative_error`` asks for a HyperLogLog++ sketch (see
+    :func:`kestrel.operators.aggregates.distinct_count`): with one group per
+    movie, dense per-movie sketches would outweigh the (movie, user) pairs.
     """
     ratings = parsed_ratings(lines, "user_id", "movie_id", "rating")
     return ratings.groupBy("movie_id").agg(
-        F.approx_count_distinct("user_id", relative_error).cast("double").alias("approx_raters"))
+        distinct_count("user_id", relative_error).alias("approx_raters"))
 
 
 # ---------------------------------------------------------------- per genre

@@ -128,3 +128,18 @@ def test_recommendations_are_unrated_catalogue_movies(spark, sf_tiny):
         assert r["n"] == r["top"] == r["d"] <= 10
     assert per_user.count() > 0
     assert recs.filter(F.col("rank") == 10).count() > 0 or catalogue <= 10
+
+
+def test_sketch_option_stays_in_band(spark, sf_small):
+    from kestrel.plans.commerce import distinct_customers_by_country
+    from kestrel.plans.ratings import movie_distinct_raters
+
+    customers = read_table(spark, sf_small, "customer_list")
+    exact = {r["country"]: r["approx_customers"] for r in distinct_customers_by_country(customers).collect()}
+    sketch = {r["country"]: r["approx_customers"]
+              for r in distinct_customers_by_country(customers, 0.005).collect()}
+    assert all(abs(sketch[c] - exact[c]) <= 0.02 * exact[c] for c in exact)
+    lines = read_table(spark, sf_small, "rating_lines")
+    exact = {r["movie_id"]: r["approx_raters"] for r in movie_distinct_raters(lines).collect()}
+    sketch = {r["movie_id"]: r["approx_raters"] for r in movie_distinct_raters(lines, 0.01).collect()}
+    assert all(abs(sketch[m] - exact[m]) <= 0.05 * exact[m] for m in exact)
