@@ -83,3 +83,25 @@ def valid_score(raw: Column, lo: int = 1, hi: int = 5) -> Column:
     text = strip_edges(raw)
     value = F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("long"))
     return F.when(value.between(lo, hi), value.cast("int"))
+
+
+def require_fields(df: DataFrame, required: list[str], mode: str = "drop",
+                   min_fields: int | None = None) -> DataFrame:
+    """Keep rows whose ``required`` columns are non-NULL (and, with
+    ``min_fields``, whose ``n_fields`` reaches it).
+
+    ``mode="drop"`` silently drops the other rows; ``mode="fail"`` makes the
+    job fail on the first such row (``raise_error``), for pipelines that must
+    not run on malformed input.
+    """
+    ok = F.lit(True)
+    for name in required:
+        ok = ok & F.col(name).isNotNull()
+    if min_fields is not None:
+        ok = ok & (F.col("n_fields") >= min_fields)
+    if mode == "drop":
+        return df.filter(ok)
+    if mode == "fail":
+        failure = F.raise_error(F.lit(f"malformed row: missing one of {required}"))
+        return df.filter(F.when(ok, F.lit(True)).otherwise(failure.cast("boolean")))
+    raise ValueError("mode must be 'drop' or 'fail'")
