@@ -11,6 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.operators.windows import number_rows
 from kestrel.plans import ratings as plans
 from kestrel.session import job_dir
 from kestrel.sources.sinks import write_table, write_text_report
@@ -55,13 +56,19 @@ def ratings_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ratings_by_gender_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-movie gender means as numbered text lines, also written as one file."""
-    lines = plans.ratings_by_gender_lines(ratings_by_gender(spark, data_dir))
-    out = os.path.join(job_dir(spark, "ratings_by_gender_report"), "table")
-    write_table(lines, out)
+    """Per-movie gender means as numbered text lines, also written as one file.
+
+    Lines are numbered by a distributed sort (one row per movie can be many),
+    then the numbered table is written and rendered to a single text file.
+    """
+    base = job_dir(spark, "ratings_by_gender_report")
+    printed = plans.ratings_by_gender_printed(ratings_by_gender(spark, data_dir))
+    numbered = number_rows(printed, plans.gender_report_order(), "line_no",
+                           os.path.join(base, "staging"))
+    out = write_table(numbered.select("movie_id", F.col("line_no").cast("int"), "line"),
+                      os.path.join(base, "table"))
     result = spark.read.parquet(out)
-    write_text_report(result, os.path.join(job_dir(spark, "ratings_by_gender_report"), "text"),
-                      "line", [F.col("line_no")])
+    write_text_report(result, os.path.join(base, "text"), "line", [F.col("line_no")])
     return result
 
 

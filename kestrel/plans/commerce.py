@@ -154,9 +154,15 @@ def review_score_by_country(reviews: DataFrame, orders: DataFrame, customers: Da
                             lo: int = 1, hi: int = 5) -> DataFrame:
     """Valid-score review rows and their mean (4 places) per customer country,
     after removing exact repeated rows of all three tables."""
-    r = reviews.distinct().select("order_id", valid_score(F.col("review_score"), lo, hi).alias("score"))
-    o = orders.distinct().select("order_id", "customer_trx_id")
-    c = customers.distinct().select("customer_trx_id", F.col("customer_country").alias("country"))
+    # Each table is hash-partitioned on its join key before de-duplication:
+    # whole-row distinct is then computed within those partitions and the
+    # joins reuse the same partitioning instead of shuffling again.
+    r = (reviews.repartition("order_id").distinct()
+         .select("order_id", valid_score(F.col("review_score"), lo, hi).alias("score")))
+    o = orders.repartition("order_id").distinct().select("order_id", "customer_trx_id")
+    c = (customers.filter(F.col("customer_trx_id").isNotNull())
+         .repartition("customer_trx_id").distinct()
+         .select("customer_trx_id", F.col("customer_country").alias("country")))
     joined = r.join(o, "order_id").join(c, "customer_trx_id")
     return joined.groupBy("country").agg(
         F.count("score").alias("reviews"),

@@ -123,13 +123,23 @@ def ratings_by_gender_lines(by_gender: DataFrame) -> DataFrame:
     The result is one line per movie and is written as a single file, so the
     numbering window runs over the aggregated rows only.
     """
+    w = Window.orderBy(*gender_report_order())
+    return (ratings_by_gender_printed(by_gender)
+            .withColumn("line_no", F.row_number().over(w).cast("int"))
+            .select("movie_id", "line_no", "line"))
+
+
+def ratings_by_gender_printed(by_gender: DataFrame) -> DataFrame:
+    """The report text per movie (``movie_id, printed_title, line``), not yet numbered."""
     title = F.coalesce(F.col("title"), F.concat(F.lit("Movie "), F.col("movie_id").cast("string")))
     line = F.concat(title, F.lit(": M "), _two_places_or_na(F.col("male_avg")),
                     F.lit(" | F "), _two_places_or_na(F.col("female_avg")))
-    w = Window.orderBy(F.col("_title"), F.col("movie_id"))
-    return (by_gender.withColumn("_title", title)
-            .withColumn("line_no", F.row_number().over(w).cast("int"))
-            .select("movie_id", "line_no", line.alias("line")))
+    return by_gender.select("movie_id", title.alias("printed_title"), line.alias("line"))
+
+
+def gender_report_order() -> list[Column]:
+    """Printed title in code-point (UTF-8 byte) order, then movie id."""
+    return [F.col("printed_title"), F.col("movie_id")]
 
 
 def _two_places_or_na(c: Column) -> Column:

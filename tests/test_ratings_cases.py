@@ -179,3 +179,17 @@ def test_stage_counts_has_exactly_seven_stages(tables):
     out = dict(rows(plans.genre_stage_counts(lines, movies), "stage", "row_count"))
     assert out == {"lines": 7, "ratings": 7, "rated_movies": 3, "catalog_movies": 3,
                    "matched_movies": 2, "movie_genre_entries": 3, "genres": 2}
+
+
+def test_distributed_numbering_matches_row_number(spark, tmp_path):
+    from pyspark.sql import Window
+
+    from kestrel.operators.windows import number_rows
+
+    df = spark.createDataFrame([(i % 37, f"t{(i * 7919) % 1000:04d}") for i in range(2000)],
+                               "k int, t string").repartition(9)
+    order = [F.col("t"), F.col("k")]
+    got = number_rows(df, order, "n", str(tmp_path / "staging"))
+    want = df.withColumn("n", F.row_number().over(Window.orderBy(*order)))
+    assert sorted(tuple(r) for r in got.select("k", "t", "n").collect()) == \
+        sorted(tuple(r) for r in want.select("k", "t", "n").collect())
