@@ -24,6 +24,8 @@ from kestrel.operators.aggregates import (
     distinct_count,
     labelled_counts,
     mean_count_by,
+    mean_from_partials,
+    partial_sums,
     pivot_mean,
     stage_counts,
     unpivot_one_row,
@@ -262,12 +264,16 @@ def ratings_by_occupation(lines: DataFrame, users: DataFrame, occupations: DataF
     """Mean rating and count over all ratings given by each occupation.
 
     Ratings of unknown users, or of users whose occupation is NULL or not in
-    ``occupations``, are dropped.  The movie need not exist.
+    ``occupations``, are dropped.  The movie need not exist.  Ratings are
+    first summed per user (map-side combined), so the join to ``users`` sees
+    one row per rater however many ratings a rater gave.
     """
     ratings = parsed_ratings(lines, "user_id", "movie_id", "rating")
-    rated = join_dimension(ratings.select("user_id", "rating"),
-                           users.select("user_id", "occupation_id"), "user_id")
-    per_occupation = mean_count_by(rated, ["occupation_id"], "rating")
+    per_user = partial_sums(ratings, ["user_id"], "rating")
+    rated = join_dimension(per_user, users.select("user_id", "occupation_id"), "user_id")
+    per_occupation = rated.groupBy("occupation_id").agg(
+        round_exact(mean_from_partials(F.sum("_sum"), F.sum("_n"))).alias("avg_rating"),
+        F.sum("_n").alias("total_ratings"))
     # occupations is a fixed code table (a few dozen rows), safe to broadcast.
     return join_dimension(per_occupation, occupations.select("occupation_id", "occupation"),
                           "occupation_id", small=True).select(
@@ -276,13 +282,16 @@ def ratings_by_occupation(lines: DataFrame, users: DataFrame, occupations: DataF
 
 def occupation_age_band_ratings(lines: DataFrame, users: DataFrame, occupations: DataFrame,
                                 edges: Sequence[int] = DEFAULT_AGE_EDGES) -> DataFrame:
-    """Mean rating and count per occupation and rater age band."""
+    """Mean rating and count per occupation and rater age band (ratings
+    summed per user before the join, as in :func:`ratings_by_occupation`)."""
     ratings = parsed_ratings(lines, "user_id", "movie_id", "rating")
-    rated = join_dimension(ratings.select("user_id", "rating"),
-                           users.filter(F.col("age").isNotNull())
+    per_user = partial_sums(ratings, ["user_id"], "rating")
+    rated = join_dimension(per_user, users.filter(F.col("age").isNotNull())
                            .select("user_id", "occupation_id", "age"), "user_id")
     banded = rated.withColumn("band", age_band(F.col("age"), edges))
-    grouped = mean_count_by(banded, ["occupation_id", "band"], "rating")
+    grouped = banded.groupBy("occupation_id", "band").agg(
+        round_exact(mean_from_partials(F.sum("_sum"), F.sum("_n"))).alias("avg_rating"),
+        F.sum("_n").alias("total_ratings"))
     return join_dimension(grouped, occupations.select("occupation_id", "occupation"),
                           "occupation_id", small=True).select(
         "occupation_id", "occupation", "band", "avg_rating", "total_ratings")
@@ -313,13 +322,16 @@ def rating_line_audit(lines: DataFrame) -> DataFrame:
 
 def rating_reference_audit(lines: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
     """Parsed ratings pointing to a movie or user missing from the dimensions:
-    rows ``unknown_movie`` and ``unknown_user`` with rating and distinct-id counts."""
+    rows ``unknown_movie`` and ``unknown_user`` with rating and distinct-id
+    counts.  Ratings are counted per id first, so each anti-join sees one row
+    per id and a hot id costs nothing extra."""
     ratings = parsed_ratings(lines, "user_id", "movie_id", "rating").select("user_id", "movie_id")
 
     def missing(key: str, dim: DataFrame, name: str) -> DataFrame:
-        orphans = ratings.join(dim.select(key), key, "left_anti")
-        return orphans.agg(F.count(F.lit(1)).alias("ratings"),
-                           F.count_distinct(key).alias("distinct_ids")).select(
+        per_id = ratings.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+        orphans = per_id.join(dim.select(key), key, "left_anti")
+        return orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("ratings"),
+                           F.count(F.lit(1)).alias("distinct_ids")).select(
             F.lit(name).alias("check"), "ratings", "distinct_ids")
 
     return missing("movie_id", movies, "unknown_movie").unionByName(
