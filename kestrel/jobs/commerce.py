@@ -154,3 +154,12 @@ def item_handover_days(spark: SparkSession, data_dir: str) -> DataFrame:
     path = write_table(plans.item_handover_days(_orders(spark, data_dir), _items(spark, data_dir)),
                        os.path.join(job_dir(spark, "item_handover_days"), "items"))
     return spark.read.parquet(path)
+
+
+def seller_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plans.seller_monthly_revenue(_orders(spark, data_dir), _items(spark, data_dir))
+
+
+def category_delivery_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plans.category_delivery_status(_orders(spark, data_dir), _items(spark, data_dir),
+                                          read_table(spark, data_dir, "products"))

@@ -147,3 +147,7 @@ def ingest_ratings(lines: DataFrame, out_dir: str) -> tuple[str, str]:
 def ratings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted_path, _ = ingest_ratings(_lines(spark, data_dir), job_dir(spark, "ratings_ingest"))
     return spark.read.parquet(accepted_path)
+
+
+def user_rating_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plans.user_rating_activity(_lines(spark, data_dir))

@@ -66,4 +66,7 @@ QUERIES = {
     "rating_prediction": learning.rating_prediction,
     "movie_recommendations": learning.movie_recommendations,
     "review_score_classifier": learning.review_score_classifier,
+    "seller_monthly_revenue": commerce.seller_monthly_revenue,
+    "category_delivery_status": commerce.category_delivery_status,
+    "user_rating_activity": ratings.user_rating_activity,
 }

@@ -342,6 +342,52 @@ def order_reference_audit(orders: DataFrame, items: DataFrame, reviews: DataFram
     return order_checks.unionByName(item_checks).unionByName(review_checks)
 
 
+def seller_monthly_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per seller and UTC purchase month: items sold, item revenue and freight.
+
+    Orders join their items on ``order_id`` as stored.  Money is summed as
+    ``decimal(18,2)``, so totals are exact and independent of summation
+    order.  NULL sellers and NULL purchase times are left out.
+    """
+    o = orders.select("order_id", "order_purchase_timestamp").filter(
+        F.col("order_purchase_timestamp").isNotNull())
+    i = items.select("order_id", "seller_id", "price", "freight_value").filter(
+        F.col("seller_id").isNotNull())
+    joined = o.join(i, "order_id")
+    day = _date_of(joined, "order_purchase_timestamp")
+    money = "decimal(18,2)"
+    return (joined.select("seller_id", F.year(day).cast("int").alias("year"),
+                          F.month(day).cast("int").alias("month"),
+                          F.col("price").cast(money).alias("price"),
+                          F.col("freight_value").cast(money).alias("freight"))
+            .groupBy("seller_id", "year", "month")
+            .agg(F.count(F.lit(1)).alias("items"),
+                 F.sum("price").cast(money).alias("revenue"),
+                 F.sum("freight").cast(money).alias("freight")))
+
+
+def category_delivery_status(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product category (NULL: one group): items handed over early, on
+    the limit day and late, with the on-time share (2 places).
+
+    The handover rows are first counted per product, so the join to
+    ``products`` sees one row per product, not per item.
+    """
+    rows = handover_days(orders, items, item_cols=("product_id",))
+    per_product = rows.groupBy("product_id").agg(
+        F.count_if(F.col("status") == "early").alias("early"),
+        F.count_if(F.col("status") == "on_time").alias("on_time"),
+        F.count_if(F.col("status") == "late").alias("late"))
+    labelled = per_product.join(
+        products.select("product_id", F.col("product_category_name").alias("category")),
+        "product_id", "left")
+    agg = labelled.groupBy("category").agg(
+        F.sum("early").alias("early"), F.sum("on_time").alias("on_time"), F.sum("late").alias("late"))
+    total = F.col("early") + F.col("on_time") + F.col("late")
+    return agg.select("category", total.alias("total_items"), "early", "on_time", "late",
+                      percent(F.col("on_time"), total).alias("on_time_pct"))
+
+
 def customers_dedup(customers: DataFrame) -> DataFrame:
     """The customer list without exact repeated rows (NULLs compare equal)."""
     return customers.distinct()

@@ -21,7 +21,7 @@ with stripped as (
 HANDOVER = """
 with joined as (
   select o.order_id, o.order_purchase_timestamp, o.order_delivered_carrier_date,
-         i.order_item_id, i.seller_id, i.shipping_limit_date
+         i.order_item_id, i.seller_id, i.product_id, i.shipping_limit_date
   from shop_orders o join order_items i on o.order_id = i.order_id
 ), kept as (
   select *, cast(date_diff('day', cast(shipping_limit_date as date),
@@ -187,7 +187,30 @@ select 'carrier_before_purchase', count(*) from shop_orders
 where order_delivered_carrier_date < order_purchase_timestamp
 """
 
+SELLER_MONTHLY_REVENUE = """
+select i.seller_id, cast(year(o.order_purchase_timestamp) as integer) as year,
+       cast(month(o.order_purchase_timestamp) as integer) as month, count(*) as items,
+       cast(sum(cast(i.price as decimal(18,2))) as decimal(18,2)) as revenue,
+       cast(sum(cast(i.freight_value as decimal(18,2))) as decimal(18,2)) as freight
+from shop_orders o join order_items i on o.order_id = i.order_id
+where o.order_purchase_timestamp is not null and i.seller_id is not null
+group by 1, 2, 3
+"""
+
+CATEGORY_DELIVERY_STATUS = HANDOVER + """
+select p.product_category_name as category, count(*) as total_items,
+       count(*) filter (where status = 'early') as early,
+       count(*) filter (where status = 'on_time') as on_time,
+       count(*) filter (where status = 'late') as late,
+       cast(printf('%.2f', ((count(*) filter (where status = 'on_time'))::double / count(*)) * 100)
+            as double) as on_time_pct
+from rows left join products p on rows.product_id = p.product_id
+group by 1
+"""
+
 ORACLES = {
+    "seller_monthly_revenue": SELLER_MONTHLY_REVENUE,
+    "category_delivery_status": CATEGORY_DELIVERY_STATUS,
     "commerce_overview": COMMERCE_OVERVIEW,
     "orders_by_country": ORDERS_BY_COUNTRY,
     "top_countries": TOP_COUNTRIES,

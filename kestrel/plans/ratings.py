@@ -312,6 +312,20 @@ def ratings_by_year(lines: DataFrame) -> DataFrame:
     return out.select(F.col("year").cast("int"), "total_ratings", "avg_rating").orderBy("year")
 
 
+def user_rating_activity(lines: DataFrame) -> DataFrame:
+    """Per rater, over accepted lines: ratings, distinct movies, mean rating
+    (2 places) and the first and last UTC day rated (epochs outside years
+    1-9999 give no day)."""
+    ratings = parsed_ratings(lines, "user_id", "movie_id", "rating", "rated_at")
+    dated = ratings.withColumn("day", epoch_seconds_to_date(F.col("rated_at")))
+    return dated.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("ratings"),
+        F.count_distinct("movie_id").alias("movies"),
+        round_exact(F.avg("rating")).alias("avg_rating"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"))
+
+
 # ---------------------------------------------------------------- audits
 
 def rating_line_audit(lines: DataFrame) -> DataFrame:

@@ -42,8 +42,6 @@ with stripped as (
 )
 """
 
-ROUND2 = "cast(printf('%.2f', {}) as double)"
-
 MOVIE_RATING_SUMMARY = PARSED_RATINGS + """
 select r.movie_id,
        coalesce(m.title, 'Movie ' || cast(r.movie_id as varchar)) as title,
@@ -216,7 +214,22 @@ RATINGS_INGEST = PARSED_RATINGS + """
 select line_id, shard, user_id, movie_id, rating, rated_at from outcomes where outcome = 'ok'
 """
 
+USER_RATING_ACTIVITY = PARSED_RATINGS + """
+, dated as (
+  select user_id, movie_id, rating, cast(floor(rated_at / 86400.0) as bigint) as d from parsed
+  where user_id is not null and movie_id is not null and rating is not null and rated_at is not null
+)
+select user_id, count(*) as ratings, count(distinct movie_id) as movies,
+       cast(printf('%.2f', avg(rating)) as double) as avg_rating,
+       min(case when d between -719162 and 2932896 then date '1970-01-01' + cast(d as integer) end)
+         as first_day,
+       max(case when d between -719162 and 2932896 then date '1970-01-01' + cast(d as integer) end)
+         as last_day
+from dated group by user_id
+"""
+
 ORACLES = {
+    "user_rating_activity": USER_RATING_ACTIVITY,
     "movie_rating_summary": MOVIE_RATING_SUMMARY,
     "top_rated_movie": TOP_RATED_MOVIE,
     "genre_ratings": GENRE_RATINGS,
