@@ -16,6 +16,7 @@ from __future__ import annotations
 import base64
 import os
 import shutil
+import tempfile
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -47,18 +48,26 @@ _ARROW_TYPES = {
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on every Python worker (once per app).
 
-    The package is zipped into the session work folder and added with
-    ``addPyFile``, so workers started from any folder can load the kernels.
+    The package is zipped and added with ``addPyFile``; Spark then serves the
+    archive to every executor, so workers started from any folder can load
+    the kernels.  The archive goes to the work folder when that is a local
+    or mounted path, otherwise to a driver-side temporary folder (only the
+    driver reads it).  Clusters that install the package on their executors
+    can skip this by setting ``kestrel.shipPackage`` to ``false``.
     """
     from kestrel.session import work_root
 
+    if spark.conf.get("kestrel.shipPackage", "true").lower() == "false":
+        return
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    target = os.path.join(work_root(spark), "python", f"kestrel-{app}")
-    os.makedirs(os.path.dirname(target), exist_ok=True)
-    archive = shutil.make_archive(target, "zip", os.path.dirname(package_dir), "kestrel")
+    root = work_root(spark)
+    folder = os.path.join(root, "python") if "://" not in root else tempfile.mkdtemp(prefix="kestrel-py-")
+    os.makedirs(folder, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(folder, f"kestrel-{app}"), "zip",
+                                  os.path.dirname(package_dir), "kestrel")
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
 
@@ -211,6 +220,8 @@ class StoreFrameKernel:
     The file is written under a temporary name and renamed into place, so it
     is complete or absent, never partial; a retried task rewrites the same
     name with the same bytes.  ``name`` comes from the row's ``file_name``.
+    ``out_dir`` must be a folder every executor can write with POSIX file
+    calls (a local disk in local mode, a shared mount on a cluster).
     """
 
     outputs = (("painted_pixels", "bigint"), ("output_path", "string"))
