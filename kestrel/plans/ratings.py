@@ -27,7 +27,6 @@ from kestrel.operators.aggregates import (
     mean_from_partials,
     partial_sums,
     pivot_mean,
-    stage_counts,
     unpivot_one_row,
 )
 from kestrel.operators.joins import join_dimension, join_with_fallback
@@ -239,23 +238,27 @@ def genre_median_rating(lines: DataFrame, movies: DataFrame) -> DataFrame:
 def genre_stage_counts(lines: DataFrame, movies: DataFrame) -> DataFrame:
     """Row counts at each stage of the genre job, to show where rows drop out:
     lines, ratings, rated_movies, catalog_movies, matched_movies,
-    movie_genre_entries, genres."""
+    movie_genre_entries, genres.
+
+    The lines are scanned and parsed once, into one row per movie id (NULL
+    for lines without a parsable movie) with its line and rating counts;
+    every later stage works from that small table and the catalogue.
+    """
     parsed = parse_rating_lines(lines)
     valid = F.col("movie_id").isNotNull() & F.col("rating").isNotNull()
-    line_counts = parsed.agg(F.count(F.lit(1)).alias("c0"), F.count_if(valid).alias("c1"))
-    rated = parsed.filter(valid).select("movie_id").distinct()
+    per_movie = parsed.groupBy("movie_id").agg(F.count(F.lit(1)).alias("_lines"),
+                                               F.count_if(valid).alias("_ratings"))
+    line_stages = per_movie.agg(F.sum("_lines").alias("c0"), F.sum("_ratings").alias("c1"),
+                                F.count_if(F.col("_ratings") > 0).alias("c2"))
     catalog = movies.filter(F.col("genres").isNotNull()).select("movie_id", "genres")
-    matched = rated.join(catalog, "movie_id")
-    entries = movie_genres(matched)
-    head = unpivot_one_row(line_counts, ["lines", "ratings"], "stage", "row_count")
-    tail = stage_counts({
-        "rated_movies": rated,
-        "catalog_movies": catalog,
-        "matched_movies": matched,
-        "movie_genre_entries": entries,
-        "genres": entries.select("genre").distinct(),
-    })
-    return head.unionByName(tail)
+    catalog_stage = catalog.agg(F.count(F.lit(1)).alias("c0"))
+    entries = movie_genres(per_movie.filter(F.col("_ratings") > 0).select("movie_id").join(catalog, "movie_id"))
+    entry_stages = entries.agg(F.count_distinct("movie_id").alias("c0"), F.count(F.lit(1)).alias("c1"),
+                               F.count_distinct("genre").alias("c2"))
+    return (unpivot_one_row(line_stages, ["lines", "ratings", "rated_movies"], "stage", "row_count")
+            .unionByName(unpivot_one_row(catalog_stage, ["catalog_movies"], "stage", "row_count"))
+            .unionByName(unpivot_one_row(entry_stages, ["matched_movies", "movie_genre_entries", "genres"],
+                                         "stage", "row_count")))
 
 
 # ---------------------------------------------------------------- per rater group
