@@ -75,7 +75,7 @@ class BiasModel:
 class RatingModel:
     """Biases plus ALS on the residuals."""
 
-    def __init__(self, rank: int = 16, reg: float = 0.1, iterations: int = 10,
+    def __init__(self, rank: int = 16, reg: float = 0.1, iterations: int = 5,
                  bias_reg: float = 10.0, seed: int = 7):
         self.biases = BiasModel(bias_reg)
         self.als = ALS(rank=rank, regParam=reg, maxIter=iterations, seed=seed,
@@ -116,7 +116,7 @@ class RatingModel:
                 .drop("_u", "_m", "prediction", "baseline"))
 
 
-def rating_prediction(lines: DataFrame, rank: int = 16, iterations: int = 10) -> DataFrame:
+def rating_prediction(lines: DataFrame, rank: int = 16, iterations: int = 5) -> DataFrame:
     """Predict held-out ratings (lines whose id ends in 0) from the others."""
     ratings = accepted_ratings(lines)
     train = ratings.filter(~rating_test_rows(F.col("line_id")))
@@ -132,7 +132,7 @@ def rmse(predictions: DataFrame, truth: str = "rating", guess: str = "predicted"
 
 
 def movie_recommendations(lines: DataFrame, movies: DataFrame, k: int = 10,
-                          rank: int = 16, iterations: int = 10, reg: float = 0.1,
+                          rank: int = 16, iterations: int = 5, reg: float = 0.1,
                           seed: int = 7) -> DataFrame:
     """For each rater, the ``k`` catalogue movies they have not rated that an
     ALS model of the ratings scores highest: ``user_id, rank, movie_id,
