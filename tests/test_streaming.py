@@ -170,3 +170,25 @@ def test_background_stream_checks_model_first(spark, sf_small, scratch):
         streams.start_background_removal(stream, os.path.join(scratch, "f"), os.path.join(scratch, "t"),
                                          os.path.join(scratch, "c"),
                                          segmenter=OnnxSegmenter(os.path.join(scratch, "missing.onnx")))
+
+
+def test_background_stream_keeps_running_on_a_trigger(spark, sf_small, scratch):
+    messages = read_table(spark, sf_small, "frame_messages")
+    staged = write_parts(messages, os.path.join(scratch, "staged"), "msg_id", 3)
+    source = os.path.join(scratch, "source")
+    add_files(staged[:1], source)
+    out_dir = os.path.join(scratch, "frames")
+    table, checkpoint = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    query = streams.start_background_removal(table_stream(spark, source, messages.schema, 1),
+                                             out_dir, table, checkpoint, trigger="1 second")
+    try:
+        query.processAllAvailable()
+        first = spark.read.parquet(table).count()
+        add_files(staged[1:], source)
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    kept = frame_plans.frame_message_parse(messages).count()
+    assert first < kept
+    assert spark.read.parquet(table).count() == kept
