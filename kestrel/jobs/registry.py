@@ -69,4 +69,5 @@ QUERIES = {
     "seller_monthly_revenue": commerce.seller_monthly_revenue,
     "category_delivery_status": commerce.category_delivery_status,
     "user_rating_activity": ratings.user_rating_activity,
+    "frame_rate_limit_stream": streams.frame_rate_limit_stream,
 }

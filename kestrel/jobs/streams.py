@@ -70,3 +70,11 @@ def frame_background_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.current(spark, table, ["msg_id"],
                            "msg_id bigint, timestamp double, output_path string, "
                            "painted_pixels bigint, error string")
+
+
+def frame_rate_limit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, table, checkpoint = _paths(spark, "frame_rate_limit_stream")
+    messages = table_stream(spark, table_path(data_dir, "frame_messages"))
+    finish(streams.start_rate_limit(messages, table, checkpoint))
+    return streams.current(spark, table, ["camera_id", "slot"],
+                           "camera_id int, slot bigint, msg_id bigint, timestamp double")

@@ -103,6 +103,31 @@ def start_camera_minutes(messages: DataFrame, table: str, checkpoint: str,
     return start_update_log(camera_minute_updates(messages, lateness), table, checkpoint, trigger)
 
 
+def rate_limit_updates(messages: DataFrame, fps: float = 10, keys: tuple[str, ...] = ("camera_id",),
+                       lateness: str = FRAME_LATENESS) -> DataFrame:
+    """Running earliest frame (then smallest msg_id) per key and 1/fps slot.
+
+    The slot's start time is the watermarked event-time column, so a slot
+    more than ``lateness`` behind the newest capture is finalised and leaves
+    the state store; until then late frames still compete for their slot.
+    """
+    frames = parse_frame_messages(messages).filter(F.col("timestamp").isNotNull())
+    slot = F.floor(F.col("timestamp") * F.lit(fps)).cast("long")
+    slotted = frames.withColumn("slot", slot).withColumn(
+        "slot_start", F.timestamp_seconds(F.col("slot") / F.lit(fps)))
+    first = (slotted.withWatermark("slot_start", lateness)
+             .groupBy(*keys, "slot", "slot_start")
+             .agg(F.min(F.struct("timestamp", "msg_id")).alias("_first")))
+    return first.select(*keys, "slot", F.col("_first.msg_id").alias("msg_id"),
+                        F.col("_first.timestamp").alias("timestamp"))
+
+
+def start_rate_limit(messages: DataFrame, table: str, checkpoint: str, fps: float = 10,
+                     trigger: str | None = None, lateness: str = FRAME_LATENESS) -> StreamingQuery:
+    return start_update_log(rate_limit_updates(messages, fps, lateness=lateness), table, checkpoint,
+                            trigger)
+
+
 def start_background_removal(messages: DataFrame, out_dir: str, table: str, checkpoint: str,
                              segmenter=None, color=BACKGROUND_COLOR,
                              threshold: float = MASK_THRESHOLD,

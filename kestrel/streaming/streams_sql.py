@@ -35,7 +35,16 @@ select camera_id,
 from kept where timestamp is not null group by 1, 2
 """
 
+FRAME_RATE_LIMIT_STREAM = PARSED_FRAMES + """
+, slotted as (
+  select *, cast(floor(timestamp * 10) as bigint) as slot from kept where timestamp is not null
+)
+select camera_id, slot, arg_min(msg_id, (timestamp, msg_id)) as msg_id, min(timestamp) as timestamp
+from slotted group by camera_id, slot
+"""
+
 ORACLES = {
+    "frame_rate_limit_stream": FRAME_RATE_LIMIT_STREAM,
     "ratings_stream_movie_stats": RATINGS_STREAM_MOVIE_STATS,
     "ratings_stream_daily_counts": RATINGS_STREAM_DAILY_COUNTS,
     "orders_stream_month_counts": ORDERS_STREAM_MONTH_COUNTS,

@@ -192,3 +192,16 @@ def test_background_stream_keeps_running_on_a_trigger(spark, sf_small, scratch):
     kept = frame_plans.frame_message_parse(messages).count()
     assert first < kept
     assert spark.read.parquet(table).count() == kept
+
+
+def test_rate_limit_stream_matches_batch(spark, sf_small, scratch):
+    messages = read_table(spark, sf_small, "frame_messages")
+    staged = write_parts(messages, os.path.join(scratch, "staged"), "msg_id", 4)
+    source = os.path.join(scratch, "source")
+    add_files(staged, source)
+    table, checkpoint = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    finish(streams.start_rate_limit(table_stream(spark, source, messages.schema, 1), table, checkpoint))
+    got = streams.current(spark, table, ["camera_id", "slot"],
+                          "camera_id int, slot bigint, msg_id bigint, timestamp double")
+    cols = ["camera_id", "slot", "msg_id", "timestamp"]
+    assert as_set(got, cols) == as_set(frame_plans.frame_rate_limit(messages), cols)
