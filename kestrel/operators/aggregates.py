@@ -129,13 +129,9 @@ def unpivot_one_row(wide: DataFrame, names: list[str], label: str, count: str) -
 def stage_counts(stages: Mapping[str, DataFrame], label: str = "stage",
                  count: str = "row_count") -> DataFrame:
     """Row count at each named stage of a pipeline, one row per stage."""
-    frames = [df.agg(F.count(F.lit(1)).cast("long").alias(count))
-                .select(F.lit(name).alias(label), F.col(count))
-              for name, df in stages.items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return union_all(*[df.agg(F.count(F.lit(1)).cast("long").alias(count))
+                       .select(F.lit(name).alias(label), F.col(count))
+                       for name, df in stages.items()])
 
 
 def distinct_count(col: str, relative_error: float | None = None) -> Column:
@@ -151,3 +147,13 @@ def distinct_count(col: str, relative_error: float | None = None) -> Column:
     if relative_error is None:
         return F.count_distinct(F.col(col)).cast("double")
     return F.approx_count_distinct(col, relative_error).cast("double")
+
+
+def union_all(*frames: DataFrame) -> DataFrame:
+    """Concatenate DataFrames by column name, keeping duplicates (e.g. rating
+    shards read separately); reading all shards in one scan is preferable
+    when they share a format."""
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df)
+    return out
