@@ -50,3 +50,9 @@ def epoch_micros(col: Column, data_type: DataType) -> Column:
 def timestamp_seconds(col: Column, data_type: DataType) -> Column:
     """Epoch seconds (double) of a timestamp column of either type."""
     return epoch_micros(col, data_type) / F.lit(1e6)
+
+
+def utc_wall_clock(col: Column, session_time_zone: str) -> Column:
+    """A ``timestamp`` (an instant) as ``timestamp_ntz`` holding its UTC wall
+    clock, the convention of the input tables, whatever the session zone."""
+    return F.convert_timezone(F.lit(session_time_zone), F.lit("UTC"), col.cast("timestamp_ntz"))

@@ -59,7 +59,7 @@ def frames_per_camera_minute_stream(spark: SparkSession, data_dir: str) -> DataF
     messages = table_stream(spark, table_path(data_dir, "frame_messages"))
     finish(streams.start_camera_minutes(messages, table, checkpoint))
     return streams.current(spark, table, ["camera_id", "window_start"],
-                           "camera_id int, window_start timestamp, frames bigint")
+                           "camera_id int, window_start timestamp_ntz, frames bigint")
 
 
 def frame_background_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kestrel.functions.dates import epoch_seconds_to_date, utc_date
+from kestrel.functions.dates import epoch_seconds_to_date, utc_date, utc_wall_clock
 from kestrel.functions.frames import frame_bytes, frame_file_name, parse_frame_messages
 from kestrel.functions.numeric import round_exact
 from kestrel.functions.parsing import parse_rating_lines
@@ -84,7 +84,8 @@ def start_frame_table(messages: DataFrame, table: str, checkpoint: str,
 
 
 def camera_minute_updates(messages: DataFrame, lateness: str = FRAME_LATENESS) -> DataFrame:
-    """Running frame count per camera and UTC minute of capture time.
+    """Running frame count per camera and UTC minute of capture time
+    (``window_start`` is a ``timestamp_ntz`` in UTC).
 
     The watermark trails the newest capture time by ``lateness``: frames up
     to that late are counted, and minutes behind it are finalised and their
@@ -95,7 +96,9 @@ def camera_minute_updates(messages: DataFrame, lateness: str = FRAME_LATENESS) -
     counted = (timed.withWatermark("captured_at", lateness)
                .groupBy("camera_id", F.window("captured_at", "1 minute"))
                .agg(F.count(F.lit(1)).alias("frames")))
-    return counted.select("camera_id", F.col("window.start").alias("window_start"), "frames")
+    zone = messages.sparkSession.conf.get("spark.sql.session.timeZone")
+    return counted.select("camera_id", utc_wall_clock(F.col("window.start"), zone).alias("window_start"),
+                          "frames")
 
 
 def start_camera_minutes(messages: DataFrame, table: str, checkpoint: str,

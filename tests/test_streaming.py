@@ -128,11 +128,13 @@ def test_camera_minutes_match_batch_counts(spark, sf_small, scratch):
     table, checkpoint = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
     finish(streams.start_camera_minutes(table_stream(spark, source, messages.schema, 1), table, checkpoint))
     got = streams.current(spark, table, ["camera_id", "window_start"],
-                          "camera_id int, window_start timestamp, frames bigint")
+                          "camera_id int, window_start timestamp_ntz, frames bigint")
     frames = frame_plans.frame_message_parse(messages).filter(F.col("timestamp").isNotNull())
-    want = (frames.groupBy("camera_id", F.window(F.timestamp_seconds("timestamp"), "1 minute"))
-            .count().select("camera_id", F.col("window.start").alias("window_start"),
-                            F.col("count").alias("frames")))
+    minute = F.floor(F.col("timestamp") / 60) * 60
+    want = (frames.groupBy("camera_id", minute.alias("m")).count()
+            .select("camera_id",
+                    F.to_timestamp_ntz(F.from_unixtime("m", "yyyy-MM-dd HH:mm:ss")).alias("window_start"),
+                    F.col("count").alias("frames")))
     cols = ["camera_id", "window_start", "frames"]
     assert as_set(got, cols) == as_set(want, cols)
 
