@@ -52,8 +52,9 @@ def work_root(spark: SparkSession) -> str:
     """Root folder for tables and checkpoints written by jobs.
 
     Uses ``spark.checkpoint.dir`` from the session.  Only when it is unset
-    (a local or test session) a fresh private folder is created and also
-    registered as the RDD checkpoint folder.
+    in a local-mode session (tests, experiments) is a fresh private folder
+    created and registered as the RDD checkpoint folder; on a cluster an
+    unset value is an error, since executors cannot share a local folder.
     """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
@@ -63,6 +64,9 @@ def work_root(spark: SparkSession) -> str:
             configured = None
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder on shared storage: "
+                         "jobs write tables and checkpoints there")
     app_id = spark.sparkContext.applicationId
     if app_id not in _LOCAL_WORK:
         local = tempfile.mkdtemp(prefix="kestrel-work-")

@@ -1,6 +1,5 @@
 import os
 import sys
-import tempfile
 
 import pytest
 
@@ -16,11 +15,11 @@ def data_root() -> str:
 def spark():
     from kestrel.session import build_session
 
-    scratch = tempfile.mkdtemp(prefix="kestrel-test-")
+    # spark.checkpoint.dir is left as configured; when it is unset the
+    # library gives this local session a private work folder.
     session = build_session(
         "local[4]", "kestrel-tests",
         spark_sql_shuffle_partitions="8",
-        spark_checkpoint_dir=os.path.join(scratch, "work"),
         spark_driver_memory="8g",
     )
     session.sparkContext.setLogLevel("ERROR")
