@@ -56,3 +56,15 @@ def test_image_jobs_ship_only_keys_and_bytes(spark, sf_tiny):
     text = plan_text(QUERIES["remove_backgrounds"](spark, sf_tiny))
     assert "MapInArrow" in text
     assert re.findall(r"ReadSchema: (struct<[^\n]*>)", text) == ["struct<msg_id:bigint,value:string>"]
+
+
+@pytest.mark.parametrize("build,scans", [
+    (lambda s, d: commerce.review_score_summary(read_table(s, d, "order_reviews")), 1),
+    (lambda s, d: commerce.delivery_scorecard(read_table(s, d, "shop_orders"),
+                                              read_table(s, d, "order_items")), 2),
+    (lambda s, d: commerce.delivery_input_audit(read_table(s, d, "shop_orders"),
+                                                read_table(s, d, "order_items")), 2),
+])
+def test_one_row_summaries_scan_each_input_once(spark, sf_tiny, build, scans):
+    text = plan_text(build(spark, sf_tiny))
+    assert len(re.findall(r"^\(\d+\) Scan parquet", text, re.M)) == scans
