@@ -29,18 +29,19 @@ GRADE_CUTOFFS = ((90, "excellent"), (80, "good"), (70, "average"))
 def schema_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Every column of every table: ``file, position, column, type,
     non_null_rows``.  Types come from the scan (for CSV read with
-    ``inferSchema`` they are the inferred ones); the non-NULL counts are one
-    distributed aggregate per table."""
+    ``inferSchema`` they are the inferred ones).  Each table contributes one
+    aggregate pass counting non-NULL values of all its columns; the names
+    and types ride along as literals, so no other work is needed."""
     parts = []
     for name, df in tables.items():
         fields = df.schema.fields
         counts = df.agg(*[F.count(F.col(f"`{f.name}`")).alias(f"c{i}") for i, f in enumerate(fields)])
-        stacked = unpivot_one_row(counts, [f.name for f in fields], "column", "non_null_rows")
-        types = df.sparkSession.createDataFrame(
-            [(name, i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)],
-            "file string, position int, column string, type string")
-        parts.append(types.join(stacked, "column").select(
-            "file", "position", "column", "type", "non_null_rows"))
+        rows = F.array(*[
+            F.struct(F.lit(name).alias("file"), F.lit(i + 1).alias("position"),
+                     F.lit(f.name).alias("column"), F.lit(f.dataType.simpleString()).alias("type"),
+                     F.col(f"c{i}").cast("long").alias("non_null_rows"))
+            for i, f in enumerate(fields)])
+        parts.append(counts.select(F.inline(rows)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -133,17 +133,10 @@ def rmse(predictions: DataFrame, truth: str = "rating", guess: str = "predicted"
 
 def movie_recommendations(lines: DataFrame, movies: DataFrame, k: int = 10,
                           rank: int = 16, iterations: int = 5, reg: float = 0.1,
-                          seed: int = 7) -> DataFrame:
+                          seed: int = 7, min_tier: int = 6) -> DataFrame:
     """For each rater, the ``k`` catalogue movies they have not rated that an
     ALS model of the ratings scores highest: ``user_id, rank, movie_id,
-    title, score``.
-
-    Raters are grouped by how many movies they rated; a group whose raters
-    rated at most ``m`` movies asks the model for its top ``k + m`` (rounded
-    up to a power of two), which always leaves the ``k`` best unrated ones
-    after the rated are removed.  Candidate rows stay proportional to the
-    ratings, and no rater's list exceeds the catalogue.
-    """
+    title, score`` (see :func:`recommend_unrated`)."""
     ratings = (accepted_ratings(lines).join(movies.select("movie_id"), "movie_id", "left_semi")
                .filter(_fits_int(F.col("user_id")) & _fits_int(F.col("movie_id")))
                .select(F.col("user_id").cast("int"), F.col("movie_id").cast("int"), "rating")
@@ -152,16 +145,32 @@ def movie_recommendations(lines: DataFrame, movies: DataFrame, k: int = 10,
     als = ALS(rank=rank, regParam=reg, maxIter=iterations, seed=seed, userCol="user_id",
               itemCol="movie_id", ratingCol="rating", coldStartStrategy="drop",
               numUserBlocks=blocks, numItemBlocks=blocks)
-    model = als.fit(ratings)
+    return recommend_unrated(als.fit(ratings), ratings, movies, k, min_tier)
+
+
+def recommend_unrated(model, ratings: DataFrame, movies: DataFrame, k: int = 10,
+                      min_tier: int = 6) -> DataFrame:
+    """Top ``k`` movies per rater by ``model`` score, excluding movies the
+    rater rated in ``ratings`` (int ``user_id``, ``movie_id``).
+
+    Raters are grouped by how many movies they rated; a group whose raters
+    rated at most ``m`` movies asks the model for its top ``k + m`` (rounded
+    up to a power of two, at least ``2^min_tier``), which always leaves the
+    ``k`` best unrated ones after the rated are removed.  Candidate rows stay
+    proportional to raters plus ratings, and no list exceeds the catalogue.
+    """
     rated = ratings.select("user_id", "movie_id").distinct()
+    # Tier t asks for 2^t candidates, t >= min_tier: light raters share one
+    # call, and each rater gets at most max(2 * (k + rated), 2^min_tier).
+    tier = F.greatest(F.ceil(F.log2(F.col("n_rated") + F.lit(k))), F.lit(min_tier)).cast("int")
     raters = (rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_rated"))
-              .withColumn("tier", F.ceil(F.log2(F.col("n_rated") + F.lit(k))).cast("int")))
+              .withColumn("tier", tier))
     # One small row per distinct tier (at most ~log2 of the catalogue size).
     tiers = sorted(r["tier"] for r in raters.select("tier").distinct().collect())
     candidates = None
-    for tier in tiers:
-        users = raters.filter(F.col("tier") == tier).select("user_id")
-        recs = model.recommendForUserSubset(users, 2 ** tier)
+    for t in tiers:
+        users = raters.filter(F.col("tier") == t).select("user_id")
+        recs = model.recommendForUserSubset(users, 2 ** t)
         part = recs.select("user_id", F.explode("recommendations").alias("rec"))
         candidates = part if candidates is None else candidates.unionByName(part)
     if candidates is None:
