@@ -193,3 +193,18 @@ def test_distributed_numbering_matches_row_number(spark, tmp_path):
     want = df.withColumn("n", F.row_number().over(Window.orderBy(*order)))
     assert sorted(tuple(r) for r in got.select("k", "t", "n").collect()) == \
         sorted(tuple(r) for r in want.select("k", "t", "n").collect())
+
+
+def test_ingest_writes_tables_and_observed_counts(spark, tmp_path):
+    from kestrel.jobs.ratings import ingest_ratings
+
+    lines = spark.createDataFrame([(i, "s.txt", t) for i, (t, _) in enumerate(DIRTY)],
+                                  "line_id bigint, shard string, line string")
+    out = str(tmp_path / "ingest")
+    for _ in range(2):
+        accepted_path, rejected_path = ingest_ratings(lines, out)
+    ok = sum(1 for _, o in DIRTY if o == "ok")
+    assert spark.read.parquet(accepted_path).count() == ok
+    assert spark.read.parquet(rejected_path).count() == len(DIRTY) - ok
+    metrics = spark.read.parquet(str(tmp_path / "ingest" / "metrics")).first()
+    assert (metrics["lines"], metrics["accepted"], metrics["rejected"]) == (len(DIRTY), ok, len(DIRTY) - ok)
