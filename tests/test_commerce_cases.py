@@ -170,3 +170,16 @@ def test_reports_are_single_ordered_utf8_files(spark, tmp_path):
     path = write_text_report(lines.repartition(7), str(tmp_path / "text"), "t", [F.col("k")])
     with open(path, encoding="utf-8") as handle:
         assert handle.read().splitlines() == [f"line {i}" for i in range(1, 51)]
+
+
+def test_review_ingest_metrics(spark, sf_small, tmp_path):
+    from kestrel.jobs.commerce import ingest_reviews
+    from kestrel.sources.tables import read_table
+
+    reviews = read_table(spark, sf_small, "order_reviews")
+    typed, quarantine = ingest_reviews(reviews, str(tmp_path / "reviews"))
+    m = spark.read.parquet(str(tmp_path / "reviews" / "metrics")).first()
+    assert m["rows"] == reviews.count()
+    assert m["distinct_rows"] == reviews.distinct().count()
+    assert m["valid"] == spark.read.parquet(typed).count()
+    assert m["quarantined"] == spark.read.parquet(quarantine).count()

@@ -250,3 +250,19 @@ def test_duplicates_point_to_first_copy(spark):
         "msg_id", F.col("received_at").cast("timestamp_ntz"), "value")
     out = sorted(tuple(r) for r in plans.duplicate_frame_messages(df).collect())
     assert out == [(3, 1, 7.5), (4, 1, 60.0)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_audit_counts_cover_every_message(spark, folder):
+    import os
+
+    from kestrel.sources.tables import read_table
+    from tests.conftest import data_root
+
+    messages = read_table(spark, os.path.join(data_root(), folder), "frame_messages")
+    audit = {r["outcome"]: r["messages"] for r in plans.frame_message_audit(messages).collect()}
+    assert len(audit) == 6 and sum(audit.values()) == messages.count()
+    kept = plans.frame_message_parse(messages).count()
+    assert kept == messages.count() - audit["not_json"] - audit["no_data"]
+    decoded = plans.decode_frames(messages)
+    assert decoded.filter(F.col("error").isNull()).count() == audit["ok"] + audit["no_timestamp"]
