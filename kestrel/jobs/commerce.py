@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.plans import commerce as plans
@@ -112,20 +112,15 @@ def delivery_input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_reviews(reviews: DataFrame, out_dir: str) -> tuple[str, str]:
     """Write the typed reviews table and the quarantine of invalid scores
     under ``out_dir``, plus a one-row ``metrics`` table (rows read, distinct
-    rows, valid, quarantined) observed while writing.  All outputs are
-    replaced on rerun."""
+    rows, valid, quarantined) counted from the input and the written tables.
+    All outputs are replaced on rerun."""
     spark = reviews.sparkSession
-    read = Observation("reviews_read")
-    observed = reviews.observe(read, F.count(F.lit(1)).alias("rows"))
-    typed, quarantine = plans.review_ingest_split(observed)
-    kept = Observation("reviews_typed")
-    typed_path = write_table(typed.observe(kept, F.count(F.lit(1)).alias("rows")),
-                             os.path.join(out_dir, "reviews"))
-    held = Observation("reviews_quarantine")
-    quarantine_path = write_table(quarantine.observe(held, F.count(F.lit(1)).alias("rows")),
-                                  os.path.join(out_dir, "quarantine"))
-    valid, invalid = kept.get["rows"], held.get["rows"]
-    write_table(spark.createDataFrame([(read.get["rows"], valid + invalid, valid, invalid)],
+    typed, quarantine = plans.review_ingest_split(reviews)
+    typed_path = write_table(typed, os.path.join(out_dir, "reviews"))
+    quarantine_path = write_table(quarantine, os.path.join(out_dir, "quarantine"))
+    valid = spark.read.parquet(typed_path).count()
+    invalid = spark.read.parquet(quarantine_path).count()
+    write_table(spark.createDataFrame([(reviews.count(), valid + invalid, valid, invalid)],
                                       "rows bigint, distinct_rows bigint, valid bigint, quarantined bigint"),
                 os.path.join(out_dir, "metrics"))
     return typed_path, quarantine_path

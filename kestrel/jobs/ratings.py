@@ -8,7 +8,7 @@ from __future__ import annotations
 import os
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.windows import number_rows
@@ -132,27 +132,24 @@ def ingest_ratings(lines: DataFrame, out_dir: str) -> tuple[str, str]:
     """Write the typed ratings table and the rejected lines under ``out_dir``,
     plus a one-row ``metrics`` table (lines, accepted, rejected).
 
-    The counts are gathered with ``observe`` while the parsed lines are
-    first materialised, so they cost no extra pass.  All outputs are
-    replaced on every run, so a rerun leaves no duplicates.  Returns the
-    ratings and rejected-lines table paths.
+    The parsed lines are kept (memory and disk) for the two writes; the
+    counts come from the written tables, whose sum is every input line.
+    All outputs are replaced on every run, so a rerun leaves no duplicates.
+    Returns the ratings and rejected-lines table paths.
     """
     spark = lines.sparkSession
-    seen = Observation("ratings_ingest")
-    parsed = plans.parse_rating_lines(lines).observe(
-        seen, F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("outcome") == "ok").alias("accepted"))
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = plans.parse_rating_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         accepted, rejected = plans.split_parsed_lines(parsed)
         accepted_path = write_table(accepted, os.path.join(out_dir, "ratings"))
         rejected_path = write_table(rejected, os.path.join(out_dir, "rejected_lines"))
     finally:
         parsed.unpersist()
-    counts = seen.get
-    write_table(spark.createDataFrame(
-        [(counts["lines"], counts["accepted"], counts["lines"] - counts["accepted"])],
-        "lines bigint, accepted bigint, rejected bigint"), os.path.join(out_dir, "metrics"))
+    ok = spark.read.parquet(accepted_path).count()
+    bad = spark.read.parquet(rejected_path).count()
+    write_table(spark.createDataFrame([(ok + bad, ok, bad)],
+                                      "lines bigint, accepted bigint, rejected bigint"),
+                os.path.join(out_dir, "metrics"))
     return accepted_path, rejected_path
 
 

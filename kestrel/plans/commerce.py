@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.dates import utc_date
 from kestrel.functions.numeric import percent, round_exact
 from kestrel.functions.parsing import valid_score
-from kestrel.operators.aggregates import distinct_count, labelled_counts, unpivot_one_row
+from kestrel.operators.aggregates import distinct_count, unpivot_one_row
 from kestrel.operators.windows import group_starts, rank_rows, share_of_total
 
 # Delivery statuses in report order, and the grade cut-offs on the on-time
@@ -64,11 +64,17 @@ def commerce_overview(orders: DataFrame, customers: DataFrame, items: DataFrame)
 
 def orders_by_country(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Joined order rows per stored customer country, most first (NULL country
-    last among ties).  No de-duplication: repeated rows multiply."""
-    joined = orders.select("customer_trx_id").join(
+    last among ties).  No de-duplication: repeated rows multiply.
+
+    Orders are counted per customer id first (map-side combined), so the join
+    sees one row per customer however many orders a customer has; each
+    matching customer row then adds that count to its country.
+    """
+    per_customer = orders.groupBy("customer_trx_id").agg(F.count(F.lit(1)).alias("_orders"))
+    joined = per_customer.join(
         customers.select("customer_trx_id", F.col("customer_country").alias("country")),
         "customer_trx_id")
-    counted = joined.groupBy("country").agg(F.count(F.lit(1)).alias("total_orders"))
+    counted = joined.groupBy("country").agg(F.sum("_orders").cast("long").alias("total_orders"))
     return counted.orderBy(*country_order())
 
 
@@ -154,20 +160,25 @@ def pct_bar(pct: Column, char: str = "*") -> Column:
 def review_score_by_country(reviews: DataFrame, orders: DataFrame, customers: DataFrame,
                             lo: int = 1, hi: int = 5) -> DataFrame:
     """Valid-score review rows and their mean (4 places) per customer country,
-    after removing exact repeated rows of all three tables."""
-    # Each table is hash-partitioned on its join key before de-duplication:
-    # whole-row distinct is then computed within those partitions and the
-    # joins reuse the same partitioning instead of shuffling again.
-    r = (reviews.repartition("order_id").distinct()
-         .select("order_id", valid_score(F.col("review_score"), lo, hi).alias("score")))
-    o = orders.repartition("order_id").distinct().select("order_id", "customer_trx_id")
-    c = (customers.filter(F.col("customer_trx_id").isNotNull())
-         .repartition("customer_trx_id").distinct()
-         .select("customer_trx_id", F.col("customer_country").alias("country")))
-    joined = r.join(o, "order_id").join(c, "customer_trx_id")
-    return joined.groupBy("country").agg(
-        F.count("score").alias("reviews"),
-        round_exact(F.avg("score"), 4).alias("avg_score"))
+    after removing exact repeated rows of all three tables.
+
+    Whole-row de-duplication hashes every column, so a hot id does not land
+    in one task.  Scores are then summed per order, and per customer after
+    the order join, so each join sees one row per key; integer sums keep
+    the mean exact.
+    """
+    scored = reviews.distinct().select("order_id", valid_score(F.col("review_score"), lo, hi).alias("s"))
+    per_order = scored.groupBy("order_id").agg(F.count("s").alias("_n"), F.sum("s").alias("_sum"))
+    o = orders.distinct().select("order_id", "customer_trx_id")
+    per_customer = (per_order.join(o, "order_id").groupBy("customer_trx_id")
+                    .agg(F.sum("_n").alias("_n"), F.sum("_sum").alias("_sum")))
+    c = customers.distinct().select("customer_trx_id", F.col("customer_country").alias("country"))
+    joined = per_customer.join(c, "customer_trx_id")
+    out = joined.groupBy("country").agg(F.sum("_n").cast("long").alias("reviews"),
+                                        F.sum("_sum").alias("_sum"))
+    return out.select("country", "reviews",
+                      round_exact(F.try_divide(F.col("_sum").cast("double"), F.col("reviews")), 4)
+                      .alias("avg_score"))
 
 
 def review_ingest_split(reviews: DataFrame, lo: int = 1, hi: int = 5) -> tuple[DataFrame, DataFrame]:
@@ -245,10 +256,49 @@ def status_rank(status: Column) -> Column:
     return expr
 
 
+def handover_groups(orders: DataFrame, items: DataFrame, order_keys: dict[str, Column] | None = None,
+                    item_keys: tuple[str, ...] = ()) -> DataFrame:
+    """Kept order-item combinations, counted instead of listed.
+
+    Items are counted per (order, UTC shipping-limit day, ``item_keys``) and
+    orders per (order, UTC carrier day, ``order_keys``) before the join, so
+    each side reaches the join with one row per distinct combination however
+    many copies or items a hot order has.  ``n`` is the number of joined rows
+    a combination stands for (item count times order count); ``days`` and
+    ``status`` are those of every such row.  Only rows with both dates are
+    kept, as in :func:`handover_days`.
+    """
+    order_keys = order_keys or {}
+    i = (items.filter(F.col("shipping_limit_date").isNotNull())
+         .select("order_id", _date_of(items, "shipping_limit_date").alias("_limit_day"), *item_keys)
+         .groupBy("order_id", "_limit_day", *item_keys).agg(F.count(F.lit(1)).alias("_items")))
+    o = (orders.filter(F.col("order_delivered_carrier_date").isNotNull())
+         .select("order_id", _date_of(orders, "order_delivered_carrier_date").alias("_carrier_day"),
+                 *[c.alias(k) for k, c in order_keys.items()])
+         .groupBy("order_id", "_carrier_day", *order_keys).agg(F.count(F.lit(1)).alias("_orders")))
+    joined = i.join(o, "order_id")
+    days = F.datediff(F.col("_carrier_day"), F.col("_limit_day"))
+    status = F.when(F.col("days") < 0, "early").when(F.col("days") == 0, "on_time").otherwise("late")
+    return (joined.withColumn("days", days).withColumn("status", status)
+            .withColumn("n", F.col("_items") * F.col("_orders")))
+
+
+def _weighted(cond: Column) -> Column:
+    """Joined rows (sum of ``n``) of the combinations meeting ``cond``."""
+    return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0)).cast("long")
+
+
+def _weighted_mean(value: Column, cond: Column) -> Column:
+    """Mean of ``value`` over the joined rows meeting ``cond`` (NULL if none);
+    integer sums, so equal to the mean over the rows themselves."""
+    total = F.sum(F.when(cond, value.cast("long") * F.col("n")))
+    return F.try_divide(total.cast("double"), F.sum(F.when(cond, F.col("n"))))
+
+
 def delivery_status_distribution(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Item rows and share per status, ordered on_time, early, late."""
-    rows = handover_days(orders, items)
-    counted = rows.groupBy("status").agg(F.count(F.lit(1)).alias("total_items"))
+    groups = handover_groups(orders, items)
+    counted = groups.groupBy("status").agg(F.sum("n").cast("long").alias("total_items"))
     return share_of_total(counted, "total_items").orderBy(status_rank(F.col("status")))
 
 
@@ -264,12 +314,13 @@ def grade(on_time_share: Column) -> Column:
 def delivery_scorecard(orders: DataFrame, items: DataFrame) -> DataFrame:
     """One row: items, mean days late (late rows), mean days early (early
     rows, positive), on-time share and grade (NULL with no on-time row)."""
-    rows = handover_days(orders, items)
-    agg = rows.agg(
-        F.count(F.lit(1)).alias("total_items"),
-        F.avg(F.when(F.col("status") == "late", F.col("days"))).alias("_late"),
-        F.avg(F.when(F.col("status") == "early", -F.col("days"))).alias("_early"),
-        F.count_if(F.col("status") == "on_time").alias("_on_time"))
+    groups = handover_groups(orders, items)
+    status = F.col("status")
+    agg = groups.agg(
+        _weighted(F.lit(True)).alias("total_items"),
+        _weighted_mean(F.col("days"), status == "late").alias("_late"),
+        _weighted_mean(-F.col("days"), status == "early").alias("_early"),
+        _weighted(status == "on_time").alias("_on_time"))
     share = F.try_divide(F.col("_on_time").cast("double"), F.col("total_items")) * F.lit(100.0)
     return agg.select(
         "total_items",
@@ -280,27 +331,34 @@ def delivery_scorecard(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def delivery_input_audit(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Joined rows, those lacking a carrier date or a shipping limit, and kept rows."""
-    joined = order_items_joined(orders, items)
-    carrier = F.col("order_delivered_carrier_date").isNull()
-    limit = F.col("shipping_limit_date").isNull()
+    """Joined rows, those lacking a carrier date or a shipping limit, and kept
+    rows.  Both sides are counted per (order, date present) first, so the
+    join sees at most two rows per order and side."""
+    i = (items.groupBy("order_id", F.col("shipping_limit_date").isNull().alias("_no_limit"))
+         .agg(F.count(F.lit(1)).alias("_items")))
+    o = (orders.groupBy("order_id", F.col("order_delivered_carrier_date").isNull().alias("_no_carrier"))
+         .agg(F.count(F.lit(1)).alias("_orders")))
+    joined = i.join(o, "order_id").withColumn("n", F.col("_items") * F.col("_orders"))
+    carrier, limit = F.col("_no_carrier"), F.col("_no_limit")
     return joined.agg(
-        F.count(F.lit(1)).alias("joined_rows"),
-        F.count_if(carrier).alias("no_carrier_date"),
-        F.count_if(limit).alias("no_shipping_limit"),
-        F.count_if(~carrier & ~limit).alias("kept_rows"))
+        _weighted(F.lit(True)).alias("joined_rows"),
+        _weighted(carrier).alias("no_carrier_date"),
+        _weighted(limit).alias("no_shipping_limit"),
+        _weighted(~carrier & ~limit).alias("kept_rows"))
 
 
 def seller_delivery_scorecard(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per seller: items handed over early, on the limit day and late, the
     on-time share and the mean days late."""
-    rows = handover_days(orders, items, item_cols=("seller_id",)).filter(F.col("seller_id").isNotNull())
-    agg = rows.groupBy("seller_id").agg(
-        F.count(F.lit(1)).alias("total_items"),
-        F.count_if(F.col("status") == "early").alias("early"),
-        F.count_if(F.col("status") == "on_time").alias("on_time"),
-        F.count_if(F.col("status") == "late").alias("late"),
-        F.avg(F.when(F.col("status") == "late", F.col("days"))).alias("_late"))
+    groups = handover_groups(orders, items.filter(F.col("seller_id").isNotNull()),
+                             item_keys=("seller_id",))
+    status = F.col("status")
+    agg = groups.groupBy("seller_id").agg(
+        _weighted(F.lit(True)).alias("total_items"),
+        _weighted(status == "early").alias("early"),
+        _weighted(status == "on_time").alias("on_time"),
+        _weighted(status == "late").alias("late"),
+        _weighted_mean(F.col("days"), status == "late").alias("_late"))
     return agg.select("seller_id", "total_items", "early", "on_time", "late",
                       percent(F.col("on_time"), F.col("total_items")).alias("on_time_pct"),
                       round_exact(F.col("_late")).alias("avg_days_late"))
@@ -308,39 +366,43 @@ def seller_delivery_scorecard(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def delivery_status_by_month(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Item rows per UTC purchase month and status (NULL purchase left out)."""
-    rows = handover_days(orders, items, order_cols=("order_purchase_timestamp",))
-    rows = rows.filter(F.col("order_purchase_timestamp").isNotNull())
-    day = _date_of(rows, "order_purchase_timestamp")
-    return (rows.select(F.year(day).cast("int").alias("year"), F.month(day).cast("int").alias("month"),
-                        "status")
-            .groupBy("year", "month", "status").agg(F.count(F.lit(1)).alias("items")))
+    dated = orders.filter(F.col("order_purchase_timestamp").isNotNull())
+    day = _date_of(dated, "order_purchase_timestamp")
+    groups = handover_groups(dated, items, order_keys={
+        "year": F.year(day).cast("int"), "month": F.month(day).cast("int")})
+    return groups.groupBy("year", "month", "status").agg(F.sum("n").cast("long").alias("items"))
 
 
 # ---------------------------------------------------------------- audits
 
 def order_reference_audit(orders: DataFrame, items: DataFrame, reviews: DataFrame,
                           customers: DataFrame) -> DataFrame:
-    """Rows whose references are missing or inconsistent, five named checks."""
-    order_ids = orders.select("order_id")
-    flagged_orders = orders.select(
-        "customer_trx_id", "order_delivered_carrier_date", "order_purchase_timestamp").join(
-        customers.select("customer_trx_id", F.lit(True).alias("_known")).distinct(),
-        "customer_trx_id", "left")
-    order_checks = labelled_counts(flagged_orders, {
-        "orders_unknown_customer": F.col("_known").isNull(),
-        "carrier_before_purchase": F.col("order_delivered_carrier_date") < F.col("order_purchase_timestamp"),
-    })
-    items_flagged = items.select("order_id", "seller_id").join(
-        order_ids.distinct().withColumn("_known", F.lit(True)), "order_id", "left")
-    item_checks = labelled_counts(items_flagged, {
-        "items_unknown_order": F.col("_known").isNull(),
-        "items_null_seller": F.col("seller_id").isNull(),
-    })
-    review_checks = labelled_counts(
-        reviews.select("order_id").join(order_ids.distinct().withColumn("_known", F.lit(True)),
-                                        "order_id", "left"),
-        {"reviews_unknown_order": F.col("_known").isNull()})
-    return order_checks.unionByName(item_checks).unionByName(review_checks)
+    """Rows whose references are missing or inconsistent, five named checks.
+
+    Each table is first counted per (reference, flag), so the lookups of
+    known ids see one row per reference, and checked with a left join to
+    the distinct referenced ids."""
+    def known(df: DataFrame, key: str) -> DataFrame:
+        return df.select(key).distinct().withColumn("_known", F.lit(True))
+
+    order_ids = known(orders, "order_id")
+    o = (orders.groupBy("customer_trx_id", (F.col("order_delivered_carrier_date")
+                                              < F.col("order_purchase_timestamp")).alias("_early"))
+         .agg(F.count(F.lit(1)).alias("n"))
+         .join(known(customers, "customer_trx_id"), "customer_trx_id", "left"))
+    i = (items.groupBy("order_id", F.col("seller_id").isNull().alias("_no_seller"))
+         .agg(F.count(F.lit(1)).alias("n")).join(order_ids, "order_id", "left"))
+    r = reviews.groupBy("order_id").agg(F.count(F.lit(1)).alias("n")).join(order_ids, "order_id", "left")
+    checks = [
+        o.agg(_weighted(F.col("_known").isNull()).alias("c0"),
+              _weighted(F.coalesce(F.col("_early"), F.lit(False))).alias("c1")),
+        i.agg(_weighted(F.col("_known").isNull()).alias("c0"), _weighted(F.col("_no_seller")).alias("c1")),
+        r.agg(_weighted(F.col("_known").isNull()).alias("c0")),
+    ]
+    names = [["orders_unknown_customer", "carrier_before_purchase"],
+             ["items_unknown_order", "items_null_seller"], ["reviews_unknown_order"]]
+    parts = [unpivot_one_row(df, n, "check", "rows") for df, n in zip(checks, names)]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def seller_monthly_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -371,14 +433,15 @@ def category_delivery_status(orders: DataFrame, items: DataFrame, products: Data
     """Per product category (NULL: one group): items handed over early, on
     the limit day and late, with the on-time share (2 places).
 
-    The handover rows are first counted per product, so the join to
+    The handover combinations are first counted per product, so the join to
     ``products`` sees one row per product, not per item.
     """
-    rows = handover_days(orders, items, item_cols=("product_id",))
-    per_product = rows.groupBy("product_id").agg(
-        F.count_if(F.col("status") == "early").alias("early"),
-        F.count_if(F.col("status") == "on_time").alias("on_time"),
-        F.count_if(F.col("status") == "late").alias("late"))
+    groups = handover_groups(orders, items, item_keys=("product_id",))
+    status = F.col("status")
+    per_product = groups.groupBy("product_id").agg(
+        _weighted(status == "early").alias("early"),
+        _weighted(status == "on_time").alias("on_time"),
+        _weighted(status == "late").alias("late"))
     labelled = per_product.join(
         products.select("product_id", F.col("product_category_name").alias("category")),
         "product_id", "left")

@@ -195,7 +195,7 @@ def test_distributed_numbering_matches_row_number(spark, tmp_path):
         sorted(tuple(r) for r in want.select("k", "t", "n").collect())
 
 
-def test_ingest_writes_tables_and_observed_counts(spark, tmp_path):
+def test_ingest_writes_tables_and_counts(spark, tmp_path):
     from kestrel.jobs.ratings import ingest_ratings
 
     lines = spark.createDataFrame([(i, "s.txt", t) for i, (t, _) in enumerate(DIRTY)],

@@ -5,7 +5,6 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from kestrel.functions.parsing import require_fields
 from kestrel.functions.png import encode_png
