@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.parsing import valid_score
 from kestrel.plans.ratings import accepted_ratings
+from kestrel.session import work_root
 
 # Ratings are half stars between these bounds; predictions are clipped to them.
 RATING_MIN = 0.5
@@ -53,16 +54,20 @@ class BiasModel:
         self.reg = reg
 
     def fit(self, ratings: DataFrame) -> BiasModel:
+        work_root(ratings.sparkSession)  # a checkpoint folder must exist
         self.mean = ratings.agg(F.avg("rating").alias("mu"))
         mu = self.mean.collect()[0]["mu"]
         self.mu = float(mu) if mu is not None else (RATING_MIN + RATING_MAX) / 2
+        # The offset tables (one row per user / movie) are checkpointed to the
+        # session's checkpoint folder: predictions then read them directly,
+        # with no lineage back to the training text.
         self.user_bias = ratings.groupBy("user_id").agg(
             (F.sum(F.col("rating") - F.lit(self.mu)) / (F.count(F.lit(1)) + F.lit(self.reg)))
-            .alias("b_user"))
+            .alias("b_user")).checkpoint()
         with_user = ratings.join(self.user_bias, "user_id")
         self.movie_bias = with_user.groupBy("movie_id").agg(
             (F.sum(F.col("rating") - F.lit(self.mu) - F.col("b_user"))
-             / (F.count(F.lit(1)) + F.lit(self.reg))).alias("b_movie"))
+             / (F.count(F.lit(1)) + F.lit(self.reg))).alias("b_movie")).checkpoint()
         return self
 
     def baseline(self, pairs: DataFrame) -> DataFrame:
@@ -88,12 +93,15 @@ class RatingModel:
         # The training set is read by several passes (mean, biases, ALS);
         # keep the parsed rows in memory/disk instead of re-parsing the text.
         ratings = ratings.select("user_id", "movie_id", "rating").persist(StorageLevel.MEMORY_AND_DISK)
-        self.biases.fit(ratings)
-        residuals = (self.biases.baseline(ratings)
-                     .filter(_fits_int(F.col("user_id")) & _fits_int(F.col("movie_id")))
-                     .select(F.col("user_id").cast("int"), F.col("movie_id").cast("int"),
-                             (F.col("rating") - F.col("baseline")).alias("residual")))
-        self.factors = self.als.fit(residuals)
+        try:
+            self.biases.fit(ratings)
+            residuals = (self.biases.baseline(ratings)
+                         .filter(_fits_int(F.col("user_id")) & _fits_int(F.col("movie_id")))
+                         .select(F.col("user_id").cast("int"), F.col("movie_id").cast("int"),
+                                 (F.col("rating") - F.col("baseline")).alias("residual")))
+            self.factors = self.als.fit(residuals)
+        finally:
+            ratings.unpersist()
         return self
 
     def predict(self, pairs: DataFrame) -> DataFrame:
@@ -145,7 +153,15 @@ def movie_recommendations(lines: DataFrame, movies: DataFrame, k: int = 10,
     als = ALS(rank=rank, regParam=reg, maxIter=iterations, seed=seed, userCol="user_id",
               itemCol="movie_id", ratingCol="rating", coldStartStrategy="drop",
               numUserBlocks=blocks, numItemBlocks=blocks)
-    return recommend_unrated(als.fit(ratings), ratings, movies, k, min_tier)
+    work_root(movies.sparkSession)  # a checkpoint folder must exist
+    try:
+        model = als.fit(ratings)
+        # The (rater, movie) pairs are all the ranking still needs; checkpoint
+        # them so the training rows can be released.
+        rated = ratings.select("user_id", "movie_id").distinct().checkpoint()
+    finally:
+        ratings.unpersist()
+    return recommend_unrated(model, rated, movies, k, min_tier)
 
 
 def recommend_unrated(model, ratings: DataFrame, movies: DataFrame, k: int = 10,
