@@ -73,43 +73,63 @@ def ship_package(spark: SparkSession) -> None:
 
 
 class _ImageMapper:
-    """Picklable ``mapInArrow`` function applying ``kernel`` per image."""
+    """Picklable ``mapInArrow`` function applying ``kernel`` per image.
+
+    Input batches are bounded by Spark (``spark.sql.execution.arrow.
+    maxBytesPerBatch``); output is emitted in chunks of at most ``chunk_rows``
+    rows or about ``chunk_bytes`` of produced bytes, so kernels that return
+    large images (resized or re-encoded frames) never build one huge batch.
+    """
 
     def __init__(self, kernel: Callable[[np.ndarray, dict], dict], image_col: str,
-                 keep: Sequence[str], outputs: Sequence[tuple[str, str]]):
+                 keep: Sequence[str], outputs: Sequence[tuple[str, str]],
+                 chunk_rows: int = 64, chunk_bytes: int = 32 << 20):
         self.kernel = kernel
         self.image_col = image_col
         self.keep = list(keep)
         self.outputs = list(outputs)
+        self.chunk_rows = chunk_rows
+        self.chunk_bytes = chunk_bytes
+
+    def _run(self, blob, row: dict) -> tuple[dict | None, str | None]:
+        try:
+            if blob is None:
+                raise ValueError("no image data")
+            if len(blob) == 0:
+                raise ValueError("empty image data")
+            return self.kernel(decode_png(blob), row), None
+        except Exception as exc:
+            return None, f"{type(exc).__name__}: {exc}"
 
     def __call__(self, batches: Iterator) -> Iterator:
         import pyarrow as pa
 
+        types = [getattr(pa, _ARROW_TYPES[t])() for _, t in self.outputs]
+        names = self.keep + [name for name, _ in self.outputs] + ["error"]
         for batch in batches:
             images = batch.column(self.image_col).to_pylist()
             rows = batch.select(self.keep).to_pylist() if self.keep else [{}] * len(images)
-            values: dict[str, list] = {name: [] for name, _ in self.outputs}
-            errors: list[str | None] = []
-            for blob, row in zip(images, rows):
-                try:
-                    if blob is None:
-                        raise ValueError("no image data")
-                    if len(blob) == 0:
-                        raise ValueError("empty image data")
-                    result = self.kernel(decode_png(blob), row)
-                    for name, _ in self.outputs:
-                        values[name].append(result.get(name))
-                    errors.append(None)
-                except Exception as exc:
+            start = 0
+            while start < len(images):
+                values: dict[str, list] = {name: [] for name, _ in self.outputs}
+                errors: list[str | None] = []
+                produced = 0
+                end = start
+                while end < len(images) and end - start < self.chunk_rows and produced < self.chunk_bytes:
+                    result, error = self._run(images[end], rows[end])
                     for name, _ in self.outputs:
-                        values[name].append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}")
-            arrays = [batch.column(c) for c in self.keep]
-            arrays += [pa.array(values[name], type=getattr(pa, _ARROW_TYPES[t])())
-                       for name, t in self.outputs]
-            arrays.append(pa.array(errors, type=pa.string()))
-            names = self.keep + [name for name, _ in self.outputs] + ["error"]
-            yield pa.RecordBatch.from_arrays(arrays, names=names)
+                        value = result.get(name) if result else None
+                        values[name].append(value)
+                        if isinstance(value, (bytes, str)):
+                            produced += len(value)
+                    errors.append(error)
+                    end += 1
+                chunk = batch.slice(start, end - start)
+                arrays = [chunk.column(c) for c in self.keep]
+                arrays += [pa.array(values[name], type=t) for (name, _), t in zip(self.outputs, types)]
+                arrays.append(pa.array(errors, type=pa.string()))
+                yield pa.RecordBatch.from_arrays(arrays, names=names)
+                start = end
 
 
 def map_images(df: DataFrame, kernel: Callable[[np.ndarray, dict], dict], image_col: str,

@@ -266,3 +266,21 @@ def test_audit_counts_cover_every_message(spark, folder):
     assert kept == messages.count() - audit["not_json"] - audit["no_data"]
     decoded = plans.decode_frames(messages)
     assert decoded.filter(F.col("error").isNull()).count() == audit["ok"] + audit["no_timestamp"]
+
+
+def test_image_operator_chunks_large_outputs(spark):
+    from kestrel.operators.images import ResizeKernel, _ImageMapper
+    import pyarrow as pa
+
+    pngs = [encode_png(green_disc(i)) for i in range(5)] + [b"junk"]
+    batch = pa.RecordBatch.from_arrays([pa.array(list(range(6)), pa.int64()), pa.array(pngs, pa.binary())],
+                                       names=["msg_id", "image"])
+    kernel = ResizeKernel(64, 48, encode="png")
+    mapper = _ImageMapper(kernel, "image", ["msg_id"], kernel.outputs, chunk_rows=4, chunk_bytes=1 << 30)
+    out = list(mapper(iter([batch])))
+    assert [b.num_rows for b in out] == [4, 2]
+    assert pa.Table.from_batches(out).column("msg_id").to_pylist() == list(range(6))
+    errors = pa.Table.from_batches(out).column("error").to_pylist()
+    assert errors[:5] == [None] * 5 and errors[5]
+    tiny_budget = _ImageMapper(kernel, "image", ["msg_id"], kernel.outputs, chunk_rows=64, chunk_bytes=1)
+    assert [b.num_rows for b in tiny_budget(iter([batch]))] == [1] * 6
