@@ -3,10 +3,11 @@
 Every analysis starts from the raw rating text lines (all shards read as one
 input) and parses them with :func:`kestrel.functions.parsing.parse_rating_lines`.
 Each one then keeps the lines whose needed fields parse, aggregates the fact
-first and joins dimensions to the aggregate, so joins see one row per movie
-or occupation rather than one per rating.  Joins of raw ratings to ``users``
-(the one fact-sized join) are left to the planner: adaptive execution picks
-broadcast or sort-merge from measured sizes and splits a hot user's partition.
+first and joins dimensions to the aggregate, so joins see one row per movie,
+user or occupation rather than one per rating.  The per-movie analyses by
+rater attribute (gender, age band) must join each rating to its rater; that
+join is left to the planner, which picks broadcast or sort-merge from
+measured sizes and splits a hot rater's partition across tasks.
 """
 
 from __future__ import annotations
