@@ -6,6 +6,7 @@ import re
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel.jobs.registry import QUERIES
 from kestrel.plans import commerce
@@ -68,3 +69,36 @@ def test_image_jobs_ship_only_keys_and_bytes(spark, sf_tiny):
 def test_one_row_summaries_scan_each_input_once(spark, sf_tiny, build, scans):
     text = plan_text(build(spark, sf_tiny))
     assert len(re.findall(r"^\(\d+\) Scan parquet", text, re.M)) == scans
+
+
+def test_hot_rater_join_is_split_at_runtime(spark):
+    """One rater holding a third of all lines: with the dimension too large to
+    broadcast, adaptive execution splits the hot join partition."""
+    from kestrel.plans import ratings
+
+    # Made-up ratings: user 1 rates a third of all lines.
+    lines = spark.range(60000).select(
+        F.col("id").alias("line_id"), F.lit("s.txt").alias("shard"),
+        F.concat_ws(",", F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 5000 + 2),
+                    F.col("id") % 97, ((F.col("id") % 10) / 2 + 0.5).cast("string"),
+                    F.lit("1500000000")).alias("line"))
+    users = spark.range(1, 5002).select(F.col("id").alias("user_id"),
+                                        F.when(F.col("id") % 2 == 0, "M").otherwise("F").alias("gender"))
+    movies = spark.range(0, 97).select(F.col("id").alias("movie_id"), F.lit("t").alias("title"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}
+    before = {k: spark.conf.get(k) for k in settings}
+    baseline = sorted(tuple(r) for r in ratings.ratings_by_gender(lines, users, movies).collect())
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        df = ratings.ratings_by_gender(lines, users, movies)
+        got = sorted(tuple(r) for r in df.collect())
+        final = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert got == baseline
+    assert "SortMergeJoin(skew=true)" in final
