@@ -46,6 +46,23 @@ def start_table_append(rows: DataFrame, table: str, checkpoint: str,
     return _start(writer, trigger)
 
 
+def start_sink(rows: DataFrame, format: str, checkpoint: str | None = None,
+               trigger: str | None = None, output_mode: str = "append", **options: str) -> StreamingQuery:
+    """Any built-in sink: ``console`` (untruncated, for watching a stream),
+    ``memory`` (a queryable table named by ``queryName``), ``parquet`` and
+    the other file formats (``path=...``).  File sinks need ``checkpoint``."""
+    writer = rows.writeStream.outputMode(output_mode).format(format)
+    if format == "console":
+        writer = writer.option("truncate", "false")
+    if "queryName" in options:
+        writer = writer.queryName(options.pop("queryName"))
+    for key, value in options.items():
+        writer = writer.option(key, value)
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return _start(writer, trigger)
+
+
 def finish(query: StreamingQuery, timeout_seconds: float = 3600) -> None:
     """Wait for an ``availableNow`` query to end; raise its error if it failed."""
     done = query.awaitTermination(timeout_seconds)

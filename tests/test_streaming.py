@@ -207,3 +207,16 @@ def test_rate_limit_stream_matches_batch(spark, sf_small, scratch):
                           "camera_id int, slot bigint, msg_id bigint, timestamp double")
     cols = ["camera_id", "slot", "msg_id", "timestamp"]
     assert as_set(got, cols) == as_set(frame_plans.frame_rate_limit(messages), cols)
+
+
+def test_generic_sinks(spark, sf_small, scratch):
+    from kestrel.streaming.runner import start_sink
+
+    messages = read_table(spark, sf_small, "frame_messages")
+    path = os.path.join(sf_small, "frame_messages.parquet")
+    parsed = frame_plans.frame_message_parse(table_stream(spark, path, messages.schema))
+    finish(start_sink(parsed.select("msg_id"), "memory", queryName="parsed_frames"))
+    assert spark.table("parsed_frames").count() == frame_plans.frame_message_parse(messages).count()
+    out = os.path.join(scratch, "json")
+    finish(start_sink(parsed.select("msg_id", "timestamp"), "json", os.path.join(scratch, "ckpt"), path=out))
+    assert spark.read.json(out).count() == frame_plans.frame_message_parse(messages).count()
