@@ -45,42 +45,57 @@ def _unfilter(raw: bytes, height: int, stride: int, bpp: int) -> np.ndarray:
     if rows.size != height * (stride + 1):
         raise ImageError("image data has the wrong size")
     rows = rows.reshape(height, stride + 1)
+    kinds = rows[:, 0]
+    if kinds.max(initial=0) > 4:
+        raise ImageError(f"unknown filter {int(kinds.max())}")
+    if (kinds >= 3).any():
+        return _unfilter_diagonals(rows[:, 1:], kinds, bpp)
     out = np.zeros((height, stride), dtype=np.uint8)
     prev = np.zeros(stride, dtype=np.uint8)
     for y in range(height):
-        kind = rows[y, 0]
+        kind = kinds[y]
         line = rows[y, 1:]
         if kind == 0:
             cur = line.copy()
         elif kind == 1:
             cur = np.cumsum(line.reshape(-1, bpp), axis=0, dtype=np.uint8).reshape(-1)
-        elif kind == 2:
-            cur = line + prev
-        elif kind in (3, 4):
-            cur = _sequential_filter(kind, line, prev, bpp)
         else:
-            raise ImageError(f"unknown filter {kind}")
+            cur = line + prev
         out[y] = cur
         prev = cur
     return out
 
 
-def _sequential_filter(kind: int, line: np.ndarray, prev: np.ndarray, bpp: int) -> np.ndarray:
-    raw = line.tolist()
-    up = prev.tolist()
-    cur = [0] * len(raw)
-    for i, value in enumerate(raw):
-        left = cur[i - bpp] if i >= bpp else 0
-        above = up[i]
-        if kind == 3:
-            cur[i] = (value + ((left + above) >> 1)) & 0xFF
-        else:
-            upper_left = up[i - bpp] if i >= bpp else 0
-            p = left + above - upper_left
-            pa, pb, pc = abs(p - left), abs(p - above), abs(p - upper_left)
-            pred = left if pa <= pb and pa <= pc else (above if pb <= pc else upper_left)
-            cur[i] = (value + pred) & 0xFF
-    return np.array(cur, dtype=np.uint8)
+def _unfilter_diagonals(filtered: np.ndarray, kinds: np.ndarray, bpp: int) -> np.ndarray:
+    """Undo any mix of the five filters, one anti-diagonal of pixels at a time.
+
+    Pixel (y, x) depends only on its left, upper and upper-left neighbours,
+    which all lie on earlier anti-diagonals, so every pixel of a diagonal is
+    decoded in one vectorised step: height + width steps instead of a Python
+    loop over every byte (needed for the Average and Paeth filters).  The
+    output carries a zero row above and a zero column on the left, which are
+    the neighbours the filters assume outside the image.
+    """
+    height = filtered.shape[0]
+    width = filtered.shape[1] // bpp
+    data = filtered.reshape(height, width, bpp).astype(np.int16)
+    out = np.zeros((height + 1, width + 1, bpp), dtype=np.int16)
+    row_kind = kinds.astype(np.int8)[:, None]
+    for d in range(height + width - 1):
+        ys = np.arange(max(0, d - width + 1), min(height, d + 1))
+        xs = d - ys
+        a = out[ys + 1, xs]
+        b = out[ys, xs + 1]
+        c = out[ys, xs]
+        kind = row_kind[ys]
+        p = a + b - c
+        pa, pb, pc = np.abs(p - a), np.abs(p - b), np.abs(p - c)
+        paeth = np.where((pa <= pb) & (pa <= pc), a, np.where(pb <= pc, b, c))
+        pred = np.where(kind == 4, paeth,
+                        np.where(kind == 3, (a + b) >> 1,
+                                 np.where(kind == 2, b, np.where(kind == 1, a, 0))))
+        out[ys + 1, xs + 1] = (data[ys, xs] + pred) & 0xFF
+    return out[1:, 1:].astype(np.uint8).reshape(height, width * bpp)
 
 
 def decode_png(data: bytes | None) -> np.ndarray:

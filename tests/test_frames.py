@@ -284,3 +284,32 @@ def test_image_operator_chunks_large_outputs(spark):
     assert errors[:5] == [None] * 5 and errors[5]
     tiny_budget = _ImageMapper(kernel, "image", ["msg_id"], kernel.outputs, chunk_rows=64, chunk_bytes=1)
     assert [b.num_rows for b in tiny_budget(iter([batch]))] == [1] * 6
+
+
+def test_mixed_filters_per_row():
+    # Rows cycling through all five filters, as adaptive encoders write them.
+    img = image(11, 13, 9)
+    h, w, c = img.shape
+    data = bytearray()
+    prev = [0] * (w * c)
+    for y in range(h):
+        kind = y % 5
+        row = img[y].reshape(-1).tolist()
+        out = []
+        for i, x in enumerate(row):
+            a = row[i - c] if i >= c else 0
+            b = prev[i]
+            cc = prev[i - c] if i >= c else 0
+            pred = [0, a, b, (a + b) // 2, _paeth(a, b, cc)][kind]
+            out.append((x - pred) % 256)
+        data.append(kind)
+        data.extend(out)
+        prev = row
+    png = bytearray(b"\x89PNG\r\n\x1a\n")
+
+    def chunk(t, body):
+        return struct.pack(">I", len(body)) + t + body + struct.pack(">I", zlib.crc32(t + body))
+
+    png += chunk(b"IHDR", struct.pack(">IIBBBBB", w, h, 8, 2, 0, 0, 0))
+    png += chunk(b"IDAT", zlib.compress(bytes(data))) + chunk(b"IEND", b"")
+    assert np.array_equal(decode_png(bytes(png)), img)
