@@ -160,3 +160,7 @@ def ratings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_rating_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return plans.user_rating_activity(_lines(spark, data_dir))
+
+
+def rating_value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plans.rating_value_distribution(_lines(spark, data_dir))

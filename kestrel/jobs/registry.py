@@ -70,4 +70,5 @@ QUERIES = {
     "category_delivery_status": commerce.category_delivery_status,
     "user_rating_activity": ratings.user_rating_activity,
     "frame_rate_limit_stream": streams.frame_rate_limit_stream,
+    "rating_value_distribution": ratings.rating_value_distribution,
 }

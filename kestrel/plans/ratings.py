@@ -31,6 +31,7 @@ from kestrel.operators.aggregates import (
     unpivot_one_row,
 )
 from kestrel.operators.joins import join_dimension, join_with_fallback
+from kestrel.operators.windows import share_of_total
 
 # Lower edges of the rater age bands: ages below 18, 18-34, 35-49, 50 and up.
 DEFAULT_AGE_EDGES = (18, 35, 50)
@@ -316,6 +317,14 @@ def ratings_by_year(lines: DataFrame) -> DataFrame:
     return out.select(F.col("year").cast("int"), "total_ratings", "avg_rating").orderBy("year")
 
 
+def rating_value_distribution(lines: DataFrame) -> DataFrame:
+    """Ratings and share (2 places) per rating value, over the lines whose
+    movie and rating parse (the ratings the per-movie means use), by value."""
+    ratings = parsed_ratings(lines, "movie_id", "rating")
+    counted = ratings.groupBy("rating").agg(F.count(F.lit(1)).alias("ratings"))
+    return share_of_total(counted, "ratings").orderBy("rating")
+
+
 def user_rating_activity(lines: DataFrame) -> DataFrame:
     """Per rater, over accepted lines: ratings, distinct movies, mean rating
     (2 places) and the first and last UTC day rated (epochs outside years

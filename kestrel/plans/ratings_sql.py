@@ -228,7 +228,18 @@ select user_id, count(*) as ratings, count(distinct movie_id) as movies,
 from dated group by user_id
 """
 
+RATING_VALUE_DISTRIBUTION = PARSED_RATINGS + """
+, counted as (
+  select rating, count(*) as ratings from parsed
+  where movie_id is not null and rating is not null group by rating
+)
+select rating, ratings,
+       cast(printf('%.2f', (ratings::double / sum(ratings) over ()) * 100) as double) as pct
+from counted order by rating
+"""
+
 ORACLES = {
+    "rating_value_distribution": RATING_VALUE_DISTRIBUTION,
     "user_rating_activity": USER_RATING_ACTIVITY,
     "movie_rating_summary": MOVIE_RATING_SUMMARY,
     "top_rated_movie": TOP_RATED_MOVIE,
