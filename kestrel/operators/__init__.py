@@ -1,0 +1,2 @@
+"""Reusable DataFrame -> DataFrame building blocks: aggregations, joins,
+windows, the Arrow-batched image operator and segmenters."""

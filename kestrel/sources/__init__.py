@@ -1,0 +1,2 @@
+"""Readers (Parquet tables, text shards, CSV, image files, streams) and
+writers (tables, single-file text reports, replayable update logs)."""
