@@ -172,3 +172,7 @@ def seller_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_delivery_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return plans.category_delivery_status(_orders(spark, data_dir), _items(spark, data_dir),
                                           read_table(spark, data_dir, "products"))
+
+
+def review_response_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plans.review_response_days(_reviews(spark, data_dir))

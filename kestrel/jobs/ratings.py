@@ -164,3 +164,7 @@ def user_rating_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return plans.rating_value_distribution(_lines(spark, data_dir))
+
+
+def shard_time_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plans.shard_time_span(_lines(spark, data_dir))

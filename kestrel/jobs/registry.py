@@ -71,4 +71,6 @@ QUERIES = {
     "user_rating_activity": ratings.user_rating_activity,
     "frame_rate_limit_stream": streams.frame_rate_limit_stream,
     "rating_value_distribution": ratings.rating_value_distribution,
+    "shard_time_span": ratings.shard_time_span,
+    "review_response_days": commerce.review_response_days,
 }

@@ -200,6 +200,18 @@ def review_ingest_split(reviews: DataFrame, lo: int = 1, hi: int = 5) -> tuple[D
     return typed, quarantine
 
 
+def review_response_days(reviews: DataFrame, lo: int = 1, hi: int = 5) -> DataFrame:
+    """Per valid score: distinct reviews with both a parsable creation date
+    and an answer time, and the mean UTC calendar days from creation to
+    answer (2 places), by score."""
+    typed, _ = review_ingest_split(reviews, lo, hi)
+    answered = typed.filter(F.col("created_on").isNotNull() & F.col("answered_at").isNotNull())
+    days = F.datediff(_date_of(answered, "answered_at"), F.col("created_on"))
+    return (answered.groupBy("score").agg(F.count(F.lit(1)).alias("reviews"),
+                                          round_exact(F.avg(days)).alias("avg_days"))
+            .orderBy("score"))
+
+
 def distinct_customers_by_country(customers: DataFrame,
                                   relative_error: float | None = None) -> DataFrame:
     """Distinct customer ids per stored country.

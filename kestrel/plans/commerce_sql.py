@@ -208,7 +208,25 @@ from rows left join products p on rows.product_id = p.product_id
 group by 1
 """
 
+REVIEW_RESPONSE_DAYS = SCORED_REVIEWS + """
+, u as (select distinct review_id, order_id, review_score, review_comment_title_en,
+               review_comment_message_en, review_creation_date, review_answer_timestamp, score
+        from scored)
+, typed as (
+  select score, cast(coalesce(try_strptime(review_creation_date, '%Y-%m-%d %H:%M:%S'),
+                              try_strptime(review_creation_date, '%d/%m/%Y')) as date) as created_on,
+         review_answer_timestamp as answered_at
+  from u where score is not null
+)
+select score, count(*) as reviews,
+       cast(printf('%.2f', avg(date_diff('day', created_on, cast(answered_at as date)))) as double)
+         as avg_days
+from typed where created_on is not null and answered_at is not null
+group by score order by score
+"""
+
 ORACLES = {
+    "review_response_days": REVIEW_RESPONSE_DAYS,
     "seller_monthly_revenue": SELLER_MONTHLY_REVENUE,
     "category_delivery_status": CATEGORY_DELIVERY_STATUS,
     "commerce_overview": COMMERCE_OVERVIEW,

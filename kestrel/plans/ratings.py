@@ -341,6 +341,20 @@ def user_rating_activity(lines: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- audits
 
+def shard_time_span(lines: DataFrame) -> DataFrame:
+    """Per shard: lines, accepted lines, and the first and last UTC day rated
+    among accepted lines (epochs outside years 1-9999 give no day), to see
+    which period each shard covers."""
+    parsed = parse_rating_lines(lines)
+    ok = F.col("outcome") == "ok"
+    day = F.when(ok, epoch_seconds_to_date(F.col("rated_at")))
+    return parsed.groupBy("shard").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(ok).alias("accepted"),
+        F.min(day).alias("first_day"),
+        F.max(day).alias("last_day"))
+
+
 def rating_line_audit(lines: DataFrame) -> DataFrame:
     """Lines per shard and parse outcome (``ok`` or the first failing reason)."""
     parsed = parse_rating_lines(lines)

@@ -238,7 +238,22 @@ select rating, ratings,
 from counted order by rating
 """
 
+SHARD_TIME_SPAN = PARSED_RATINGS + """
+, dated as (
+  select shard, outcome,
+         case when outcome = 'ok' then cast(floor(rated_at / 86400.0) as bigint) end as d
+  from outcomes
+)
+select shard, count(*) as lines, count(*) filter (where outcome = 'ok') as accepted,
+       min(case when d between -719162 and 2932896 then date '1970-01-01' + cast(d as integer) end)
+         as first_day,
+       max(case when d between -719162 and 2932896 then date '1970-01-01' + cast(d as integer) end)
+         as last_day
+from dated group by shard
+"""
+
 ORACLES = {
+    "shard_time_span": SHARD_TIME_SPAN,
     "rating_value_distribution": RATING_VALUE_DISTRIBUTION,
     "user_rating_activity": USER_RATING_ACTIVITY,
     "movie_rating_summary": MOVIE_RATING_SUMMARY,

@@ -8,7 +8,7 @@ from kestrel.jobs.registry import QUERIES
 ZONED = ["ratings_by_year", "genre_ratings_by_year", "user_rating_activity", "orders_by_month",
          "delivery_status_by_month", "item_handover_days", "frame_arrival_delay_approx",
          "duplicate_frame_messages", "frames_per_camera_minute_stream", "ratings_stream_daily_counts",
-         "reviews_ingest"]
+         "reviews_ingest", "shard_time_span", "review_response_days"]
 
 
 def snapshot(df):
