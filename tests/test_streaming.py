@@ -220,3 +220,34 @@ def test_generic_sinks(spark, sf_small, scratch):
     out = os.path.join(scratch, "json")
     finish(start_sink(parsed.select("msg_id", "timestamp"), "json", os.path.join(scratch, "ckpt"), path=out))
     assert spark.read.json(out).count() == frame_plans.frame_message_parse(messages).count()
+
+
+def test_camera_minutes_drop_frames_later_than_the_bound(spark, scratch):
+    import json
+
+    def batch(path, frames):
+        rows = [(m, "2026-03-02 08:00:00", json.dumps({"timestamp": t, "camera_id": 1, "frame_data": "x"}))
+                for m, t in frames]
+        (spark.createDataFrame(rows, "msg_id bigint, received_at string, value string")
+         .select("msg_id", F.col("received_at").cast("timestamp_ntz"), "value")
+         .coalesce(1).write.parquet(path))
+
+    source = os.path.join(scratch, "source")
+    staged = os.path.join(scratch, "staged")
+    # Made-up captures: a first batch up to t = 3000 s, then one frame 700 s
+    # behind it (inside the 15-minute bound) and one 2000 s behind (outside).
+    batch(os.path.join(staged, "a"), [(1, 1000.0), (2, 3000.0)])
+    batch(os.path.join(staged, "b"), [(3, 2300.0), (4, 1000.5), (5, 3001.0)])
+    table, checkpoint = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    schema = "msg_id bigint, received_at timestamp_ntz, value string"
+    add_files([os.path.join(staged, "a")], source)
+    finish(streams.start_camera_minutes(table_stream(spark, source, spark.createDataFrame([], schema).schema, 1),
+                                        table, checkpoint))
+    add_files([os.path.join(staged, "b")], source)
+    finish(streams.start_camera_minutes(table_stream(spark, source, spark.createDataFrame([], schema).schema, 1),
+                                        table, checkpoint))
+    got = {r["window_start"].minute + 60 * r["window_start"].hour: r["frames"] for r in
+           streams.current(spark, table, ["camera_id", "window_start"],
+                           "camera_id int, window_start timestamp_ntz, frames bigint").collect()}
+    # Minutes since midnight UTC of 1970-01-01: 1000 s -> 16, 2300 s -> 38, 3000 s -> 50.
+    assert got == {16: 1, 38: 1, 50: 2}
