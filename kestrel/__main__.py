@@ -30,15 +30,21 @@ def main(argv: list[str] | None = None) -> int:
     if args.analysis not in QUERIES or not args.data_dir:
         parser.error("give a known analysis and a data folder; see 'python -m kestrel list'")
 
+    from pyspark.sql import SparkSession
+
     from kestrel.session import build_session
 
-    spark = build_session(args.master, f"kestrel-{args.analysis}")
-    result = QUERIES[args.analysis](spark, args.data_dir)
-    if args.out:
-        result.write.mode("overwrite").parquet(args.out)
-    else:
-        result.show(args.show, truncate=False)
-    spark.stop()
+    existing = SparkSession.getActiveSession()
+    spark = existing or build_session(args.master, f"kestrel-{args.analysis}")
+    try:
+        result = QUERIES[args.analysis](spark, args.data_dir)
+        if args.out:
+            result.write.mode("overwrite").parquet(args.out)
+        else:
+            result.show(args.show, truncate=False)
+    finally:
+        if existing is None:
+            spark.stop()
     return 0
 
 
