@@ -43,7 +43,10 @@ def spread_partitions(df: DataFrame, target: int | None = None) -> DataFrame:
     extra shuffle is added at scale; a small table stored as a single row
     group would otherwise be parsed by one task while the other cores idle.
     """
-    target = target or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = target or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (e.g. remote clients): leave the plan as is.
+        return df
+    return df.repartition(target) if splits < target else df
