@@ -95,3 +95,22 @@ def test_status_counts_add_up(spark, rows):
     card = commerce.delivery_scorecard(orders, items).first()
     dist = commerce.delivery_status_distribution(orders, items).collect()
     assert card["total_items"] == audit["kept_rows"] == sum(r["total_items"] for r in dist)
+
+
+@SETTINGS
+@given(st.lists(LINE, min_size=1, max_size=40))
+def test_parsing_matches_reference_sql(spark, texts):
+    import duckdb
+
+    from kestrel.plans.ratings_sql import RATING_LINE_AUDIT, RATINGS_INGEST
+    from tests.compare import duck_rows, spark_rows
+
+    rows = [(i, f"s{i % 3}.txt", t) for i, t in enumerate(texts)]
+    con = duckdb.connect()
+    con.execute("create table rating_lines (line_id bigint, shard varchar, line varchar)")
+    con.executemany("insert into rating_lines values (?, ?, ?)", rows)
+    lines = frame(spark, texts)
+    for df, sql in [(plans.rating_line_audit(lines), RATING_LINE_AUDIT),
+                    (plans.accepted_ratings(lines), RATINGS_INGEST)]:
+        cols, got = spark_rows(df)
+        assert got == duck_rows(con, sql, cols)
