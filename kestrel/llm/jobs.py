@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import packing, similarity
+from kestrel.llm import contamination, packing, personal_data, quality, similarity
 from kestrel.sources.tables import read_table
 
 
@@ -30,3 +30,27 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     their distinct four-word shingles."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
     return similarity.similar_documents(docs, words=4, percent=85)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and verdict of the quality rules per document."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text", "lang", "source"])
+    return quality.judge(docs).select(
+        F.col("row.doc_id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines",
+        "n_repeat_words", "base_failed", "kept")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain benchmark items, with the items."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    return contamination.find_items(docs, read_table(spark, data_dir, "benchmark", ["item_id", "text"]))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, digest and list of the personal data found in each document."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"]).withColumn("text", F.coalesce("text", F.lit("")))
+    found = personal_data.find_personal_data(docs)
+    counts = [personal_data.count_kind(F.col("fixed"), k).alias(f"n_{k}") for k in personal_data.KINDS]
+    return found.select(F.col("row.doc_id").alias("doc_id"), *counts,
+                        F.sha2(personal_data.span_list(F.col("fixed")), 256).alias("base_sha256"),
+                        personal_data.span_list(F.col("spans")).alias("spans"))

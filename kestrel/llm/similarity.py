@@ -198,3 +198,18 @@ def _verified(pairs: DataFrame, profiles: DataFrame, source: DataFrame, staging:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b"])
 
     return both.mapInArrow(verify, "a long, b long")
+
+
+def drop_similar(docs: DataFrame, words: int = 5, percent: int = 80, doc: str = "doc_id",
+                 text: str = "text") -> DataFrame:
+    """The rows of ``docs`` with the smallest id of their group of near
+    duplicates (see :func:`similar_documents`); of rows that share an id, one."""
+    staging = Staging(docs.sparkSession, "drop-similar")
+    found = staging.save(similar_documents(docs, words, percent, doc, text), "groups")
+    dropped = staging.save(found.filter("doc_id <> component_id").select(F.col("doc_id").alias(doc)).distinct(), "dropped")
+    repeated = staging.save(found.filter("doc_id = component_id").groupBy("doc_id").count()
+                            .filter("count > 1").select(F.col("doc_id").alias(doc)), "repeated")
+    left = docs.join(small_side(dropped), doc, "left_anti")
+    some = small_side(repeated)
+    return left.join(some, doc, "left_anti").select(*docs.columns).unionByName(
+        left.join(some, doc, "left_semi").select(*docs.columns).dropDuplicates([doc]))
