@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import contamination, packing, personal_data, quality, similarity
+from kestrel.llm import class_model, contamination, packing, personal_data, quality, similarity, substrings
 from kestrel.sources.tables import read_table
 
 
@@ -54,3 +54,15 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(F.col("row.doc_id").alias("doc_id"), *counts,
                         F.sha2(personal_data.span_list(F.col("fixed")), 256).alias("base_sha256"),
                         personal_data.span_list(F.col("spans")).alias("spans"))
+
+
+def remove_repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes removed from each document because they occur earlier, and a digest
+    of those left."""
+    return substrings.remove_repeated(read_table(spark, data_dir, "documents", ["doc_id", "text"])).drop("kept")
+
+
+def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of all documents by a class-based model that learns from six in seven."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    return class_model.score_texts(docs, F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2)
