@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import class_model, contamination, packing, personal_data, quality, similarity, substrings
+from kestrel.llm import (class_model, contamination, packing, pages, passages, personal_data, quality, resampling,
+                         similarity, substrings)
 from kestrel.sources.tables import read_table
 
 
@@ -66,3 +67,23 @@ def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of all documents by a class-based model that learns from six in seven."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
     return class_model.score_texts(docs, F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page, with its length."""
+    found = pages.page_texts(read_table(spark, data_dir, "pages", ["page_id", "url", "html"]))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words and more that documents share with earlier ones."""
+    return passages.shared_passages(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents sampled by their likeness to those labelled good and not toxic,
+    as large a share as is so labelled."""
+    labels = read_table(spark, data_dir, "labels", ["doc_id", "quality", "toxic"])
+    good = labels.filter("quality = 1 and toxic = 0")
+    share = good.count() / max(1, labels.count())
+    return resampling.resample(read_table(spark, data_dir, "documents", ["doc_id", "text"]), good, share)
