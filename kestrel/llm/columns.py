@@ -17,7 +17,8 @@ CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 def words(text: Column) -> Column:
     """The words of a text; none for NULL."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITE_SPACE))
+    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+"))
 
 
 def count_of(text: Column, characters: str) -> Column:
@@ -32,11 +33,16 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def runs(hashes: Column, n: int) -> Column:
-    """Hashes of all runs of ``n`` elements in order; none if there are fewer."""
-    return F.when(F.size(hashes) >= n, F.transform(
-        F.sequence(F.lit(0), F.size(hashes) - n),
-        lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(n)]))).otherwise(
-            F.array().cast("array<long>"))
+    """Hashes of all runs of ``n`` elements in order; none if there are fewer.
+
+    Runs of twice the length are made of two neighbouring ones."""
+    def longer(found: Column, have: int) -> Column:
+        if have == n:
+            return F.slice(found, F.lit(1), F.greatest(F.size(hashes) - (n - 1), F.lit(0)))
+        step = min(have, n - have)
+        return let(F.transform(found, lambda h, i: F.xxhash64(h, F.get(found, i + step))), lambda f: longer(f, have + step))
+
+    return longer(hashes, 1)
 
 
 def shingles(text: Column, n: int) -> Column:

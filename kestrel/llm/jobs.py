@@ -36,7 +36,7 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules per document."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text", "lang", "source"])
-    return quality.judge(docs).select(
+    return quality.judge(docs, carry=["doc_id"]).select(
         F.col("row.doc_id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines",
         "n_repeat_words", "base_failed", "kept")
 

@@ -30,6 +30,8 @@ PATTERNS = {
     # \+[0-9][ ().0-9-]+[0-9]
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+# What a text must hold for a pattern to be tried at all.
+HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9][ -]?[0-9]", "phone": r"\+[0-9]"}
 # A word of at least six letters, digits, _ or - with a digit in it.
 IDENTIFIER = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{6,}+"
 # A context is the last word before an identifier with what stands between them.
@@ -87,7 +89,9 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def _spans_of(text: Column, order: int, kind: str) -> Column:
-    valid = F.filter(_matches(text, PATTERNS[kind]), lambda m: _valid(kind, m["value"]))
+    found = F.when(text.rlike(HINTS[kind]), _matches(text, PATTERNS[kind])).otherwise(
+        F.array().cast("array<struct<start:int,end:int,value:string,context:string>>"))
+    valid = F.filter(found, lambda m: _valid(kind, m["value"]))
     return F.transform(valid, lambda m: F.struct(
         m["start"].alias("start"), F.lit(order).alias("order"), m["end"].alias("end"), F.lit(kind).alias("kind"),
         m["value"].alias("value"), m["context"].alias("context")))

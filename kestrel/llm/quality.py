@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.columns import WHITE_SPACE, count_of, let, runs, words
+from kestrel.llm.columns import count_of, let, runs, words
 from kestrel.llm.staging import Staging, small_side
 
 SYMBOLS = "#*$%&|<>"
@@ -47,15 +47,16 @@ def repeated_words(words_hashed: Column) -> Column:
 def measures(text: Column) -> Column:
     """The counts that the rules use, as a struct.  All are 0 for NULL or empty text."""
     text = F.coalesce(text, F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: F.translate(line, WHITE_SPACE, "") != "")
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     counts = let(F.transform(words(text), lambda w: F.xxhash64(w)), lambda w: F.struct(
         F.size(w).alias("words"), repeated_words(w).alias("repeated")))
+    symbols = F.when(text.rlike(r"[#*$%&|<>]"), count_of(text, SYMBOLS)).otherwise(0)
     line_counts = let(lines, lambda found: F.struct(
         F.size(found).alias("lines"), (F.size(found) - F.size(F.array_distinct(found))).alias("repeated")))
     return let(F.struct(counts.alias("w"), line_counts.alias("l")), lambda c: F.struct(
         c["w"]["words"].cast("long").alias("n_words"),
-        (F.length(text) - count_of(text, WHITE_SPACE)).cast("long").alias("word_chars"),
-        count_of(text, SYMBOLS).cast("long").alias("n_symbols"),
+        F.length(F.array_join(words(text), "")).cast("long").alias("word_chars"),
+        symbols.cast("long").alias("n_symbols"),
         c["l"]["lines"].cast("long").alias("n_lines"),
         c["l"]["repeated"].cast("long").alias("n_dup_lines"),
         c["w"]["repeated"].cast("long").alias("n_repeat_words")))
@@ -86,21 +87,22 @@ def thresholds(measured: DataFrame) -> DataFrame:
                          *[c.alias(k) for k, c in limits.items()])
 
 
-def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
-    """One row per document: ``row`` (all its columns), its counts, ``base_failed``
+def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source",
+          carry: list[str] | None = None) -> DataFrame:
+    """One row per document: ``row`` (its columns, or those in ``carry``), its counts, ``base_failed``
     (under 20 words, or over 30 % of them repeated) and ``kept``.
 
     NULL and empty texts fail.  NULL languages and sources are groups of their
     own.  Repeated rows are judged alike; an empty table gives no rows.
     """
     staging = Staging(docs.sparkSession, "quality-rules")
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text).alias("_text"),
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in carry or docs.columns]).alias("row"), F.col(text).alias("_text"),
                        F.col(lang).cast("string").alias("lang"), F.col(source).cast("string").alias("source"))
     # A generator keeps filters on the counts from being pushed below them, which
     # would compute them once for each use.
     measured = rows.select("row", "lang", "source", F.inline(F.array(measures(F.col("_text"))))).withColumn(
         "base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
-    measured = measured.withColumns(_shares())
+    measured = staging.save(measured.withColumns(_shares()), "measured")
     limits = staging.save(thresholds(measured.drop("row")), "thresholds")
     usual = F.lit(True)
     for m in MEASURES:
