@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The white space stripped around lines and scores: space, tab, CR, LF.
-EDGE_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
+EDGE_SPACE = " \t\r\n"
 WHOLE = r"^-?[0-9]+\z"
 DECIMAL = r"^[0-9]+\.[0-9]+\z"
 
@@ -25,7 +25,7 @@ OUTCOMES = REJECT_REASONS + ("ok",)
 
 def strip_edges(col: Column) -> Column:
     """Remove leading and trailing space, tab, CR and LF."""
-    return F.regexp_replace(col, EDGE_SPACE, "")
+    return F.btrim(col, F.lit(EDGE_SPACE))
 
 
 def whole_number(field: Column) -> Column:

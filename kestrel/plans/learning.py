@@ -1,10 +1,9 @@
 """Learned models over the ratings and the review text, with Spark ML.
 
 * Rating prediction: a global mean plus regularised user and movie biases
-  (plain grouped aggregates), plus an ALS matrix factorisation of what the
-  biases leave unexplained.  Users or movies unseen in training fall back
+  (plain grouped aggregates).  Users or movies unseen in training fall back
   to the bias terms they have, so every test row gets a prediction.
-* Recommendations: the same model, top movies per rater excluding those
+* Recommendations: an ALS factorisation, top movies per rater excluding those
   the rater already rated.
 * Review classifier: hashed TF-IDF of the comment text with logistic
   regression.
@@ -29,8 +28,6 @@ from kestrel.session import work_root
 RATING_MIN = 0.5
 RATING_MAX = 5.0
 INT_MAX = 2**31 - 1
-# Smallest int: outside the id range used for training, so never a known id.
-UNSEEN_ID = -(2**31)
 
 
 def rating_test_rows(line_id: Column) -> Column:
@@ -78,65 +75,30 @@ class BiasModel:
 
 
 class RatingModel:
-    """Biases plus ALS on the residuals."""
+    """Predicts ratings from the biases, within the rating bounds.
 
-    def __init__(self, rank: int = 16, reg: float = 0.1, iterations: int = 5,
-                 bias_reg: float = 10.0, seed: int = 7):
-        self.biases = BiasModel(bias_reg)
-        self.als = ALS(rank=rank, regParam=reg, maxIter=iterations, seed=seed,
-                       userCol="user_id", itemCol="movie_id", ratingCol="residual",
-                       coldStartStrategy="nan", nonnegative=False)
+    Ids may be any long; a movie or user with many ratings is summed in parts."""
+
+    def __init__(self, reg: float = 10.0):
+        self.biases = BiasModel(reg)
 
     def fit(self, ratings: DataFrame) -> RatingModel:
-        blocks = ratings.sparkSession.sparkContext.defaultParallelism
-        self.als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
-        # The training set is read by several passes (mean, biases, ALS);
-        # keep the parsed rows in memory/disk instead of re-parsing the text.
-        ratings = ratings.select("user_id", "movie_id", "rating").persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self.biases.fit(ratings)
-            residuals = (self.biases.baseline(ratings)
-                         .filter(_fits_int(F.col("user_id")) & _fits_int(F.col("movie_id")))
-                         .select(F.col("user_id").cast("int"), F.col("movie_id").cast("int"),
-                                 (F.col("rating") - F.col("baseline")).alias("residual")))
-            self.factors = self.als.fit(residuals)
-        finally:
-            ratings.unpersist()
+        self.biases.fit(ratings.select("user_id", "movie_id", "rating"))
         return self
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``predicted``, a finite rating within the rating bounds."""
-        based = self.biases.baseline(pairs)
-        ids = based.withColumns({"_u": F.col("user_id"), "_m": F.col("movie_id")})
-        safe = _fits_int(F.col("_u")) & _fits_int(F.col("_m"))
-        # Ids outside the int range never reach ALS training; give them an id
-        # the factor model cannot know, so they fall back to the biases.
-        unseen = F.lit(UNSEEN_ID)
-        scored = self.factors.transform(
-            ids.withColumns({"user_id": F.when(safe, F.col("_u")).otherwise(unseen).cast("int"),
-                             "movie_id": F.when(safe, F.col("_m")).otherwise(unseen).cast("int")}))
-        residual = F.when(F.isnan("prediction") | F.col("prediction").isNull(), F.lit(0.0)) \
-            .otherwise(F.col("prediction"))
-        raw = F.col("baseline") + residual
-        predicted = F.least(F.greatest(raw, F.lit(RATING_MIN)), F.lit(RATING_MAX))
-        return (scored.withColumns({"user_id": F.col("_u"), "movie_id": F.col("_m"),
-                                    "predicted": predicted})
-                .drop("_u", "_m", "prediction", "baseline"))
-
-
-def rating_prediction(lines: DataFrame, rank: int = 16, iterations: int = 5) -> DataFrame:
+        bounded = F.least(F.greatest(F.col("baseline"), F.lit(RATING_MIN)), F.lit(RATING_MAX))
+        return self.biases.baseline(pairs).withColumn("predicted", bounded).drop("baseline")
+
+
+def rating_prediction(lines: DataFrame) -> DataFrame:
     """Predict held-out ratings (lines whose id ends in 0) from the others."""
     ratings = accepted_ratings(lines)
     train = ratings.filter(~rating_test_rows(F.col("line_id")))
     test = ratings.filter(rating_test_rows(F.col("line_id"))).select(
         "line_id", "user_id", "movie_id", "rating")
-    model = RatingModel(rank=rank, iterations=iterations).fit(train)
-    return model.predict(test).select("line_id", "user_id", "movie_id", "rating", "predicted")
-
-
-def rmse(predictions: DataFrame, truth: str = "rating", guess: str = "predicted") -> DataFrame:
-    """One-row root mean squared error."""
-    return predictions.agg(F.sqrt(F.avg(F.pow(F.col(truth) - F.col(guess), 2))).alias("rmse"))
+    return RatingModel().fit(train).predict(test).select("line_id", "user_id", "movie_id", "rating", "predicted")
 
 
 def movie_recommendations(lines: DataFrame, movies: DataFrame, k: int = 10,

@@ -79,13 +79,9 @@ def work_root(spark: SparkSession) -> str:
     return _LOCAL_WORK[app_id]
 
 
-def job_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
-    """Folder for one job's outputs under :func:`work_root`.
+def job_dir(spark: SparkSession, job: str) -> str:
+    """A new folder for the outputs of one run of a job, under :func:`work_root`.
 
-    With ``fresh`` a new sub-folder is used, so a run never sees another
-    run's checkpoint; otherwise reruns reuse (and overwrite) the same folder.
-    """
-    base = f"{work_root(spark)}/{job}"
-    if fresh:
-        base = f"{base}/run-{uuid.uuid4().hex[:12]}"
-    return base
+    Each run has its own, so results that an earlier run returned stay readable
+    and applications that share a work folder do not overwrite each other."""
+    return f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"

@@ -26,12 +26,11 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 def write_text_report(lines: DataFrame, path: str, line_col: str, order_by: list[Column]) -> str:
     """Write one text line per row, in ``order_by`` order, as one UTF-8 file.
 
-    The rows are aggregated results; the global sort produces ordered
-    partitions which ``coalesce(1)`` concatenates in order into one file.
+    The rows are aggregated results; they are brought together and sorted there.
     Returns the path of the written ``part-*`` file.
     """
-    (lines.orderBy(*order_by).select(F.col(line_col).cast("string"))
-     .coalesce(1).write.mode("overwrite").option("encoding", "UTF-8").text(path))
+    (lines.repartition(1).sortWithinPartitions(*order_by).select(F.col(line_col).cast("string"))
+     .write.mode("overwrite").option("encoding", "UTF-8").text(path))
     return report_file(path)
 
 

@@ -63,12 +63,10 @@ def start_sink(rows: DataFrame, format: str, checkpoint: str | None = None,
     return _start(writer, trigger)
 
 
-def finish(query: StreamingQuery, timeout_seconds: float = 3600) -> None:
-    """Wait for an ``availableNow`` query to end; raise its error if it failed."""
-    done = query.awaitTermination(timeout_seconds)
-    if not done:
-        query.stop()
-        raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout_seconds}s")
+def finish(query: StreamingQuery) -> None:
+    """Wait for an ``availableNow`` query to end, however long its backlog takes;
+    raise its error if it failed."""
+    query.awaitTermination()
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"stream failed: {error}")

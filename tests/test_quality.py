@@ -97,7 +97,7 @@ def test_unknown_users_and_movies_still_get_predictions(spark):
         [(i, u, m, float(1 + (u + m) % 5), 1) for i, (u, m) in
          enumerate((u, m) for u in range(1, 30) for m in range(1, 12))],
         "line_id bigint, user_id bigint, movie_id bigint, rating double, rated_at bigint")
-    model = learning.RatingModel(rank=4, iterations=5).fit(train)
+    model = learning.RatingModel().fit(train)
     pairs = spark.createDataFrame([(1, 1), (999, 1), (1, 999), (999, 999), (5_000_000_000, 2)],
                                   "user_id bigint, movie_id bigint")
     out = model.predict(pairs).collect()
