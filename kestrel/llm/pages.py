@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -36,6 +36,8 @@ OTHER_PARTS = frozenset("ad ads adv advert advertisement advertising banner brea
                         "social sponsor sponsored subscribe widget".split())
 # An element of these that opens ends an open one of the same group.
 SIBLINGS = {tag: group for group in ({"p"}, {"li"}, {"dt", "dd"}, {"td", "th"}, {"tr"}) for tag in group}
+_BLOCKS = pa.list_(pa.struct([("node", pa.int64()), ("article", pa.bool_()), ("text", pa.string())]))
+_STYLES = pa.list_(pa.struct([("node", pa.int64()), ("tags", pa.int64())]))
 UNFINISHED = re.compile(r"<[A-Za-z/!?][^<>]*\Z")
 
 
@@ -105,21 +107,30 @@ def _number(value: str) -> int:
     return int.from_bytes(xxh3_64_intdigest(value).to_bytes(8, "little"), "little", signed=True)
 
 
-def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``host, node, kind, feature, page``: what stands in each node of a page.
-    Pages with the same longest block count as one."""
+def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The blocks of text of each page and the make-up of the nodes that they are in."""
     for batch in batches:
-        rows = set()
-        for host, html in zip(*(c.to_pylist() for c in batch.columns)):
+        blocks, styles = [], []
+        for html in batch.column("html").to_pylist():
             found = PageBlocks(html)
-            page = _number(max((b[2] for b in found.blocks), key=len, default=""))
-            paths = {path for path, _, _ in found.blocks}
-            rows.update((host, _number(path), 0, _number(text), page) for path, _, text in found.blocks)
-            rows.update((host, _number(path), 1, _number(" ".join(found.inner.get(path, []))), page) for path in paths)
+            nodes = {path: _number(path) for path, _, _ in found.blocks}
+            blocks.append([{"node": nodes[path], "article": article, "text": text} for path, article, text in found.blocks])
+            styles.append([{"node": node, "tags": _number(" ".join(found.inner.get(path, [])))} for path, node in nodes.items()])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 5,
-                                            (pa.string(), pa.int64(), pa.int32(), pa.int64(), pa.int64()))],
-            ["host", "node", "kind", "feature", "page"])
+            [*(batch.column(n) for n in ("page_id", "url", "host")), pa.array(blocks, _BLOCKS), pa.array(styles, _STYLES)],
+            ["page_id", "url", "host", "blocks", "styles"])
+
+
+def node_features(parsed: DataFrame) -> DataFrame:
+    """``host, node, kind, feature, page``: what stands in each node of a page.
+    Pages with the same longest block count as one."""
+    longest = F.array_max(F.transform("blocks", lambda b: F.struct(F.length(b["text"]), b["text"])))
+    pages = parsed.filter("size(blocks) > 0").withColumn("page", F.xxhash64(longest))
+    texts = F.transform("blocks", lambda b: F.struct(
+        b["node"].alias("node"), F.lit(0).alias("kind"), F.xxhash64(b["text"]).alias("feature")))
+    styles = F.transform("styles", lambda s: F.struct(
+        s["node"].alias("node"), F.lit(1).alias("kind"), s["tags"].alias("feature")))
+    return pages.select("host", "page", F.inline(F.concat(texts, styles)))
 
 
 def unimportant_nodes(features: DataFrame) -> DataFrame:
@@ -140,16 +151,12 @@ def unimportant_nodes(features: DataFrame) -> DataFrame:
             .groupBy("host").agg(F.collect_list("node").alias("nodes")))
 
 
-def _main_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = []
-        for html, nodes in zip(batch.column("html").to_pylist(), batch.column("nodes").to_pylist()):
-            blocks, dropped = PageBlocks(html).blocks, set(nodes or ())
-            if any(article for _, article, _ in blocks):
-                blocks = [b for b in blocks if b[1]]
-            texts.append("\n".join(text for path, _, text in blocks if not dropped or _number(path) not in dropped))
-        yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
-                                         ["page_id", "url", "text"])
+def _main_text() -> Column:
+    """The blocks that stay, one a line."""
+    article = F.exists("blocks", lambda b: b["article"])
+    dropped = F.coalesce("nodes", F.array().cast("array<bigint>"))
+    kept = F.filter("blocks", lambda b: (b["article"] | ~article) & ~F.array_contains(dropped, b["node"]))
+    return F.array_join(F.transform(kept, lambda b: b["text"]), "\n")
 
 
 def page_texts(pages: DataFrame, page: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -163,8 +170,8 @@ def page_texts(pages: DataFrame, page: str = "page_id", url: str = "url", html:
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     source = pages.select(F.col(page).cast("long").alias("page_id"), F.col(url).cast("string").alias("url"),
                           F.coalesce(F.col(html), F.lit("")).alias("html"), host.alias("host"))
-    features = source.select("host", "html").mapInArrow(
-        _features, "host string, node long, kind int, feature long, page long")
-    dropped = staging.save(unimportant_nodes(features), "dropped")
-    joined = source.join(small_side(dropped, 200_000), "host", "left").select("page_id", "url", "html", "nodes")
-    return joined.mapInArrow(_main_text, "page_id long, url string, text string")
+    parsed = staging.save(source.mapInArrow(
+        _parsed, "page_id long, url string, host string, blocks array<struct<node:long,article:boolean,text:string>>, "
+                 "styles array<struct<node:long,tags:long>>"), "parsed")
+    dropped = staging.save(unimportant_nodes(node_features(parsed)), "dropped")
+    return parsed.join(small_side(dropped, 200_000), "host", "left").select("page_id", "url", _main_text().alias("text"))

@@ -158,6 +158,13 @@ def test_shared_passages(docs, empty):
     pairs = {(r["doc_id"], r["other_id"]) for r in passages.shared_passages(docs).collect()}
     shared = [i for i, t, *_ in corpus() if t and "\n" in t.strip()]
     assert any(a == shared[0] for a, _ in pairs) and (40, 3) in pairs
+    assert {(shared[0], shared[0] - 1), (43, 5)} <= pairs  # a passage within other text; one changed word
+    assert (44, 6) not in pairs  # 49 words
+    for r in passages.shared_passages(docs).collect():
+        one, two = (set(zip(*(w[k:] for k in range(5)))) for w in (
+            (corpus()[r[d]][1] or "").lower().split()[r[s]:r[e]] for d, s, e in (
+                ("doc_id", "start", "end"), ("other_id", "other_start", "other_end"))))
+        assert r["end"] - r["start"] >= 50 and len(one & two) >= 0.8 * len(one | two)
     assert passages.shared_passages(empty).count() == 0
 
 
