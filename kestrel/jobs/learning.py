@@ -15,7 +15,7 @@ def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "rating_lines", ["line_id", "shard", "line"])
-    movies = read_table(spark, data_dir, "movies", ["movie_id", "title"])
+    movies = read_table(spark, data_dir, "movies", ["movie_id", "title", "genres"])
     return learning.movie_recommendations(lines, movies)
 
 

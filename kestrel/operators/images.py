@@ -4,8 +4,10 @@
 ``mapInArrow``: Arrow batches of (key columns, image bytes) stream into a
 Python worker, each image is decoded, handed to a kernel and dropped, and
 only the kernel's small outputs (counts, sums, re-encoded bytes) return to
-the JVM.  Decoded pixels are never shuffled.  A frame that fails to decode
-or process yields a row with ``error`` set instead of failing the job.
+the JVM.  Decoded pixels are never shuffled.  A frame that cannot be used, as
+it has no data, does not decode or lacks a timestamp, yields a row with ``error``
+set.  Any other error, such as full storage or a missing model, fails the task,
+which Spark retries.
 
 Callers filter and project before calling, so only the rows and columns the
 kernel needs cross into Python.
@@ -17,9 +19,11 @@ import base64
 import os
 import shutil
 import tempfile
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.functions.pixels import (
@@ -29,7 +33,7 @@ from kestrel.functions.pixels import (
     resize_bilinear,
     swap_red_blue,
 )
-from kestrel.functions.png import decode_png, encode_png
+from kestrel.functions.png import ImageError, decode_png, encode_png
 
 _SHIPPED: set[str] = set()
 
@@ -45,6 +49,25 @@ _ARROW_TYPES = {
 }
 
 
+class FrameError(ValueError):
+    """A frame that cannot be used, whatever the kernel."""
+
+
+def open_folder(uri: str) -> tuple[FileSystem, str]:
+    """The file system of a folder, given as a path or URI, and its path there."""
+    return FileSystem.from_uri(uri if ":/" in uri else os.path.abspath(uri))
+
+
+def make_folder(uri: str) -> None:
+    """Create a folder if it is missing, and fail unless files can be written to it."""
+    files, path = open_folder(uri)
+    files.create_dir(path, recursive=True)
+    probe = f"{path}/{uuid.uuid4().hex}.partial"
+    with files.open_output_stream(probe) as handle:
+        handle.write(b"")
+    files.delete_file(probe)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on every Python worker (once per app).
 
@@ -94,11 +117,11 @@ class _ImageMapper:
     def _run(self, blob, row: dict) -> tuple[dict | None, str | None]:
         try:
             if blob is None:
-                raise ValueError("no image data")
+                raise FrameError("no image data")
             if len(blob) == 0:
-                raise ValueError("empty image data")
+                raise FrameError("empty image data")
             return self.kernel(decode_png(blob), row), None
-        except Exception as exc:
+        except (FrameError, ImageError) as exc:
             return None, f"{type(exc).__name__}: {exc}"
 
     def __call__(self, batches: Iterator) -> Iterator:
@@ -195,7 +218,8 @@ class MaskKernel:
         from kestrel.functions.pixels import as_mask
 
         mask = as_mask(self.segmenter(rgb), rgb.shape[0], rgb.shape[1])
-        grey = np.clip(np.rint(mask), 0, 255).astype(np.uint8)
+        scale = 255 if mask.size and mask.max() <= 1 else 1  # probabilities, or grey values already
+        grey = np.clip(np.rint(mask * scale), 0, 255).astype(np.uint8)
         return {"width": rgb.shape[1], "height": rgb.shape[0],
                 "background_pixels": int((mask > self.threshold).sum()),
                 "mask": encode_png(grey)}
@@ -240,8 +264,7 @@ class StoreFrameKernel:
     The file is written under a temporary name and renamed into place, so it
     is complete or absent, never partial; a retried task rewrites the same
     name with the same bytes.  ``name`` comes from the row's ``file_name``.
-    ``out_dir`` must be a folder every executor can write with POSIX file
-    calls (a local disk in local mode, a shared mount on a cluster).
+    ``out_dir`` is a path or URI of storage that every executor can write.
     """
 
     outputs = (("painted_pixels", "bigint"), ("output_path", "string"))
@@ -255,11 +278,11 @@ class StoreFrameKernel:
 
     def __call__(self, rgb: np.ndarray, row: dict) -> dict:
         if row.get("file_name") is None:
-            raise ValueError("frame has no timestamp")
+            raise FrameError("frame has no timestamp")
         painted, count = paint_background(rgb, self.segmenter(rgb), self.color, self.threshold)
-        path = os.path.join(self.out_dir, row["file_name"])
-        partial = f"{path}.{os.getpid()}.partial"
-        with open(partial, "wb") as handle:
+        files, folder = open_folder(self.out_dir)
+        partial = f"{folder}/{row['file_name']}.{uuid.uuid4().hex}.partial"
+        with files.open_output_stream(partial) as handle:
             handle.write(encode_png(painted))
-        os.replace(partial, path)
-        return {"painted_pixels": count, "output_path": path}
+        files.move(partial, f"{folder}/{row['file_name']}")
+        return {"painted_pixels": count, "output_path": f"{self.out_dir.rstrip('/')}/{row['file_name']}"}

@@ -3,31 +3,31 @@
 * Rating prediction: a global mean plus regularised user and movie biases
   (plain grouped aggregates).  Users or movies unseen in training fall back
   to the bias terms they have, so every test row gets a prediction.
-* Recommendations: an ALS factorisation, top movies per rater excluding those
-  the rater already rated.
+* Recommendations: biases plus what raters who like the same genre add to them;
+  top movies per rater excluding those the rater already rated.
 * Review classifier: hashed TF-IDF of the comment text with logistic
   regression.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.parsing import valid_score
-from kestrel.plans.ratings import accepted_ratings
-from kestrel.session import work_root
+from kestrel.plans.ratings import accepted_ratings, movie_genres
+from kestrel.session import job_dir, work_root
+from kestrel.sources.sinks import write_table
 
 # Ratings are half stars between these bounds; predictions are clipped to them.
 RATING_MIN = 0.5
 RATING_MAX = 5.0
-INT_MAX = 2**31 - 1
+# Copies of the ranked lists, among which the raters of one taste are spread.
+SALTS = 16
 
 
 def rating_test_rows(line_id: Column) -> Column:
@@ -35,10 +35,6 @@ def rating_test_rows(line_id: Column) -> Column:
     return F.pmod(line_id, F.lit(10)) == 0
 
 
-def _fits_int(c: Column) -> Column:
-    return c.between(-INT_MAX, INT_MAX)
-
-
 class BiasModel:
     """Global mean plus regularised user and movie offsets.
 
@@ -101,67 +97,57 @@ def rating_prediction(lines: DataFrame) -> DataFrame:
     return RatingModel().fit(train).predict(test).select("line_id", "user_id", "movie_id", "rating", "predicted")
 
 
-def movie_recommendations(lines: DataFrame, movies: DataFrame, k: int = 10,
-                          rank: int = 16, iterations: int = 5, reg: float = 0.1,
-                          seed: int = 7, min_tier: int = 6) -> DataFrame:
-    """For each rater, the ``k`` catalogue movies they have not rated that an
-    ALS model of the ratings scores highest: ``user_id, rank, movie_id,
-    title, score`` (see :func:`recommend_unrated`)."""
-    ratings = (accepted_ratings(lines).join(movies.select("movie_id"), "movie_id", "left_semi")
-               .filter(_fits_int(F.col("user_id")) & _fits_int(F.col("movie_id")))
-               .select(F.col("user_id").cast("int"), F.col("movie_id").cast("int"), "rating")
-               .persist(StorageLevel.MEMORY_AND_DISK))
-    blocks = movies.sparkSession.sparkContext.defaultParallelism
-    als = ALS(rank=rank, regParam=reg, maxIter=iterations, seed=seed, userCol="user_id",
-              itemCol="movie_id", ratingCol="rating", coldStartStrategy="drop",
-              numUserBlocks=blocks, numItemBlocks=blocks)
-    work_root(movies.sparkSession)  # a checkpoint folder must exist
-    try:
-        model = als.fit(ratings)
-        # The (rater, movie) pairs are all the ranking still needs; checkpoint
-        # them so the training rows can be released.
-        rated = ratings.select("user_id", "movie_id").distinct().checkpoint()
-    finally:
-        ratings.unpersist()
-    return recommend_unrated(model, rated, movies, k, min_tier)
-
-
-def recommend_unrated(model, ratings: DataFrame, movies: DataFrame, k: int = 10,
-                      min_tier: int = 6) -> DataFrame:
-    """Top ``k`` movies per rater by ``model`` score, excluding movies the
-    rater rated in ``ratings`` (int ``user_id``, ``movie_id``).
-
-    Raters are grouped by how many movies they rated; a group whose raters
-    rated at most ``m`` movies asks the model for its top ``k + m`` (rounded
-    up to a power of two, at least ``2^min_tier``), which always leaves the
-    ``k`` best unrated ones after the rated are removed.  Candidate rows stay
-    proportional to raters plus ratings, and no list exceeds the catalogue.
+def movie_recommendations(lines: DataFrame, movies: DataFrame, k: int = 10, reg: float = 10.0) -> DataFrame:
+    """For each rater, the ``k`` catalogue movies they have not rated that the
+    model scores highest: ``user_id, rank, movie_id, title, score``.
+
+    A rater's taste is the genre whose movies they rate highest against what
+    their and the movies' biases explain.  A movie's score for a taste is its bias
+    plus what raters of that taste add to it, so there is one ranked list of the
+    catalogue per genre.  A rater with n rated movies needs only its first k + n
+    entries.  Raters of uncatalogued movies get the list of the taste ``''``.
     """
+    spark = movies.sparkSession
+    work = job_dir(spark, "movie_recommendations")
+    schema = "user_id bigint, movie_id bigint, rating double"
+    ratings = spark.read.schema(schema).parquet(write_table(accepted_ratings(lines).select(
+        F.col("user_id").cast("bigint"), F.col("movie_id").cast("bigint"), F.col("rating").cast("double")), f"{work}/ratings"))
+    catalogue = movies.filter("movie_id is not null").groupBy(F.col("movie_id").cast("bigint").alias("movie_id")).agg(
+        F.min("title").alias("title"))
+    model = BiasModel(reg).fit(ratings)
+    unexplained = model.baseline(ratings).withColumn("extra", F.col("rating") - F.col("baseline"))
+    offset = F.sum("extra") / (F.count(F.lit(1)) + F.lit(reg))
+
     rated = ratings.select("user_id", "movie_id").distinct()
-    # Tier t asks for 2^t candidates, t >= min_tier: light raters share one
-    # call, and each rater gets at most max(2 * (k + rated), 2^min_tier).
-    tier = F.greatest(F.ceil(F.log2(F.col("n_rated") + F.lit(k))), F.lit(min_tier)).cast("int")
-    raters = (rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_rated"))
-              .withColumn("tier", tier))
-    # One small row per distinct tier (at most ~log2 of the catalogue size).
-    tiers = sorted(r["tier"] for r in raters.select("tier").distinct().collect())
-    candidates = None
-    for t in tiers:
-        users = raters.filter(F.col("tier") == t).select("user_id")
-        recs = model.recommendForUserSubset(users, 2 ** t)
-        part = recs.select("user_id", F.explode("recommendations").alias("rec"))
-        candidates = part if candidates is None else candidates.unionByName(part)
-    if candidates is None:
-        return movies.sparkSession.createDataFrame(
-            [], "user_id bigint, rank int, movie_id bigint, title string, score double")
-    scored = candidates.select("user_id", F.col("rec.movie_id").alias("movie_id"),
-                               F.col("rec.rating").cast("double").alias("score"))
-    unrated = scored.join(rated, ["user_id", "movie_id"], "left_anti")
-    w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("movie_id"))
-    top = unrated.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    return top.join(movies.select(F.col("movie_id").cast("int"), "title"), "movie_id").select(
-        F.col("user_id").cast("long"), F.col("rank").cast("int"),
-        F.col("movie_id").cast("long"), "title", "score")
+    liked = unexplained.join(movie_genres(movies).select("movie_id", "genre").distinct(), "movie_id").groupBy(
+        "user_id", "genre").agg(offset.alias("liking"))
+    taste = liked.groupBy("user_id").agg(F.max_by("genre", F.struct("liking", "genre")).alias("taste"))
+    raters = (rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_rated")).join(taste, "user_id", "left")
+              .withColumn("taste", F.coalesce("taste", F.lit(""))))
+    raters = spark.read.schema(raters.schema).parquet(write_table(raters, f"{work}/raters"))
+
+    # One small row per genre.
+    tastes = raters.groupBy("taste").agg(F.max("n_rated").alias("most")).collect()
+    if not tastes:
+        return spark.createDataFrame([], "user_id bigint, rank int, movie_id bigint, title string, score double")
+    wanted = F.explode(F.array(*[F.struct(F.lit(r["taste"]).alias("taste"), F.lit(r["most"] + k).alias("most")) for r in tastes]))
+    added = unexplained.join(raters, "user_id").groupBy("taste", "movie_id").agg(offset.alias("added"))
+    scored = (catalogue.withColumn("w", wanted).select("movie_id", "title", "w.*")
+              .join(model.movie_bias, "movie_id", "left").join(added, ["taste", "movie_id"], "left")
+              .withColumn("liking", F.coalesce("b_movie", F.lit(0.0)) + F.coalesce("added", F.lit(0.0))))
+    best = Window.partitionBy("taste").orderBy(F.desc("liking"), F.asc("movie_id"))
+    lists = scored.withColumn("position", F.row_number().over(best).cast("bigint")).filter("position <= most").select(
+        "taste", "position", "movie_id", "title", "liking", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+
+    # Many raters share a taste, so each entry is there once per salt.
+    entries = raters.select("user_id", "taste", F.pmod(F.hash("user_id"), F.lit(SALTS)).alias("salt"),
+                            F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("n_rated") + k)).alias("position"))
+    unrated = entries.join(lists, ["taste", "position", "salt"]).join(rated, ["user_id", "movie_id"], "left_anti")
+    order = Window.partitionBy("user_id").orderBy("position")
+    top = unrated.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    return top.join(model.user_bias, "user_id", "left").select(
+        "user_id", "rank", "movie_id", "title",
+        (F.lit(model.mu) + F.coalesce("b_user", F.lit(0.0)) + F.col("liking")).alias("score"))
 
 
 # ---------------------------------------------------------------- reviews

@@ -11,8 +11,6 @@ row is lost or counted twice.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +21,7 @@ from kestrel.functions.frames import frame_bytes, frame_file_name, parse_frame_m
 from kestrel.functions.numeric import round_exact
 from kestrel.functions.parsing import parse_rating_lines
 from kestrel.functions.pixels import BACKGROUND_COLOR, MASK_THRESHOLD
-from kestrel.operators.images import StoreFrameKernel, map_images
+from kestrel.operators.images import StoreFrameKernel, make_folder, map_images
 from kestrel.operators.segmenters import ColorKeySegmenter
 from kestrel.sources.sinks import append_batch, latest_rows
 from kestrel.streaming.runner import start_table_append, start_update_log
@@ -139,7 +137,7 @@ def start_background_removal(messages: DataFrame, out_dir: str, table: str, chec
     frame in ``out_dir`` and log ``msg_id, timestamp, output_path,
     painted_pixels, error`` per kept message to ``table``.
 
-    The segmenter is checked before the query starts.  Files are named
+    The segmenter and the folder are checked before the query starts.  Files are named
     ``frame_<ms>_<msg_id>.png`` and written atomically, so a replayed batch
     rewrites the same files and replaces its own log partition.
     """
@@ -156,8 +154,7 @@ def start_background_removal(messages: DataFrame, out_dir: str, table: str, chec
         append_batch(stored.select("msg_id", "timestamp", "output_path", "painted_pixels", "error"),
                      table, batch_id)
 
-    if "://" not in out_dir:
-        os.makedirs(out_dir, exist_ok=True)
+    make_folder(out_dir)
     writer = (frames.writeStream.outputMode("append").foreachBatch(process)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(processingTime=trigger) if trigger else writer.trigger(availableNow=True)

@@ -145,31 +145,18 @@ def test_sketch_option_stays_in_band(spark, sf_small):
     assert all(abs(sketch[m] - exact[m]) <= 0.05 * exact[m] for m in exact)
 
 
-def test_recommendations_equal_brute_force_top_k(spark):
-    import numpy as np
-    from pyspark.ml.recommendation import ALS
-
-    rng = np.random.default_rng(3)
-    # Made-up ratings: 40 users, 60 movies; one user rates almost everything.
-    rows = [(u, m, float(rng.integers(1, 11)) / 2) for u in range(1, 41) for m in range(1, 61)
-            if rng.random() < (0.95 if u == 1 else 0.15)]
-    ratings = spark.createDataFrame(rows, "user_id int, movie_id int, rating double")
-    movies = spark.createDataFrame([(m, f"M{m}") for m in range(1, 61)], "movie_id bigint, title string")
-    model = ALS(rank=4, maxIter=5, seed=1, userCol="user_id", itemCol="movie_id",
-                ratingCol="rating").fit(ratings)
+def test_recommendations_follow_taste_and_reach_every_rater(spark):
+    big = 5_000_000_000  # ids may exceed 32 bits
+    # Made-up ratings: odd raters like A and dislike B, even ones the reverse; one rates unlisted movies only.
+    lines = [f"{big + u},{big + m},{5 if (u + m) % 2 else 1},1000000000" for u in range(40) for m in range(30)
+             if (u * 7 + m * 3) % 5 < 2] + [f"{big + 99},77,4,1000000000"]
+    table = spark.createDataFrame([(i, 0, t) for i, t in enumerate(lines)], "line_id long, shard int, line string")
+    movies = spark.createDataFrame([(big + m, f"M{m}", "A" if m % 2 == 0 else "B") for m in range(30)],
+                                   "movie_id long, title string, genres string")
     got = {}
-    for r in learning.recommend_unrated(model, ratings, movies, k=5, min_tier=3).collect():
-        got.setdefault(r["user_id"], []).append((r["rank"], r["movie_id"]))
-    users = {r["id"]: np.array(r["features"]) for r in model.userFactors.collect()}
-    items = {r["id"]: np.array(r["features"]) for r in model.itemFactors.collect()}
-    seen = {}
-    for u, m, _ in rows:
-        seen.setdefault(u, set()).add(m)
-    for u, uf in users.items():
-        scores = {m: float(uf @ f) for m, f in items.items() if m not in seen[u]}
-        best = sorted(scores.values(), reverse=True)
-        picked = [m for _, m in sorted(got.get(u, []))]
-        assert len(picked) == min(5, len(scores))
-        assert all(m in scores for m in picked)
-        # The model scores in float32: equal up to rounding, in descending order.
-        assert all(abs(scores[m] - b) <= 1e-4 for m, b in zip(picked, best))
+    for r in learning.movie_recommendations(table, movies, k=5).collect():
+        got.setdefault(r["user_id"] - big, {})[r["rank"]] = r["movie_id"] - big
+    assert set(got) == {*range(40), 99} and all(sorted(g) == [1, 2, 3, 4, 5] for g in got.values())
+    assert all((u * 7 + m * 3) % 5 >= 2 for u in range(40) for m in got[u].values())
+    assert all((u + m) % 2 for u in range(40) for m in got[u].values())
+    assert learning.movie_recommendations(table.limit(0), movies).count() == 0

@@ -163,6 +163,20 @@ def test_background_stream_writes_each_good_frame_once(spark, sf_small, scratch)
     assert not [f for f in os.listdir(out_dir) if f.endswith(".partial")]
 
 
+def test_background_stream_writes_to_a_uri(spark, sf_tiny, scratch):
+    messages = read_table(spark, sf_tiny, "frame_messages")
+    stream = table_stream(spark, os.path.join(sf_tiny, "frame_messages.parquet"), messages.schema)
+    table = os.path.join(scratch, "table")
+    finish(streams.start_background_removal(stream, f"file://{scratch}/frames", table, os.path.join(scratch, "c")))
+    good = spark.read.parquet(table).filter("error is null").select("output_path").collect()
+    assert good and {r[0] for r in good} == {f"file://{scratch}/frames/{f}" for f in os.listdir(f"{scratch}/frames")}
+    blocked = os.path.join(scratch, "blocked")
+    with open(blocked, "w"):
+        pass
+    with pytest.raises(OSError):
+        streams.start_background_removal(stream, f"{blocked}/frames", table, os.path.join(scratch, "d"))
+
+
 def test_background_stream_checks_model_first(spark, sf_small, scratch):
     from kestrel.operators.segmenters import OnnxSegmenter
 
