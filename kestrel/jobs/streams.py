@@ -1,8 +1,10 @@
 """Runnable streaming jobs taking ``(spark, data_dir)``.
 
-Each run streams the table's files from ``data_dir`` through a fresh
-checkpoint under the session work folder until everything available is
-processed (``availableNow``), then returns the job's current result.  The
+Each run streams the table's files from ``data_dir`` until everything
+available is processed (``availableNow``), then returns the job's current
+result.  Progress is kept under the session work folder.  A job called again
+with the same name for ``run`` goes on where that run ended or stopped; without
+a name it starts anew.  The
 same stream functions run indefinitely with a processing-time trigger.
 """
 
@@ -19,62 +21,65 @@ from kestrel.streaming import jobs as streams
 from kestrel.streaming.runner import finish
 
 
-def _paths(spark: SparkSession, job: str) -> tuple[str, str, str]:
-    base = job_dir(spark, job)
+# Files that one micro-batch takes, so that a backlog is worked off in steps.
+FILES_PER_BATCH = 500
+
+
+def _paths(spark: SparkSession, job: str, run: str | None) -> tuple[str, str, str]:
+    base = job_dir(spark, job, run)
     return base, os.path.join(base, "table"), os.path.join(base, "checkpoint")
 
 
-def ratings_stream_movie_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, table, checkpoint = _paths(spark, "ratings_stream_movie_stats")
-    lines = table_stream(spark, table_path(data_dir, "rating_lines"))
+def ratings_stream_movie_stats(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    _, table, checkpoint = _paths(spark, "ratings_stream_movie_stats", run)
+    lines = table_stream(spark, table_path(data_dir, "rating_lines"), max_files_per_trigger=FILES_PER_BATCH)
     finish(streams.start_movie_stats(lines, table, checkpoint))
     return streams.current(spark, table, ["movie_id"],
                            "movie_id bigint, total_ratings bigint, avg_rating double")
 
 
-def ratings_stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, table, checkpoint = _paths(spark, "ratings_stream_daily_counts")
-    lines = table_stream(spark, table_path(data_dir, "rating_lines"))
+def ratings_stream_daily_counts(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    _, table, checkpoint = _paths(spark, "ratings_stream_daily_counts", run)
+    lines = table_stream(spark, table_path(data_dir, "rating_lines"), max_files_per_trigger=FILES_PER_BATCH)
     finish(streams.start_daily_ratings(lines, table, checkpoint))
     return streams.current(spark, table, ["day"], "day date, ratings bigint")
 
 
-def orders_stream_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, table, checkpoint = _paths(spark, "orders_stream_month_counts")
-    orders = table_stream(spark, table_path(data_dir, "shop_orders"))
+def orders_stream_month_counts(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    _, table, checkpoint = _paths(spark, "orders_stream_month_counts", run)
+    orders = table_stream(spark, table_path(data_dir, "shop_orders"), max_files_per_trigger=FILES_PER_BATCH)
     finish(streams.start_month_orders(orders, table, checkpoint))
     return streams.current(spark, table, ["year", "month"],
                            "year int, month int, total_orders bigint")
 
 
-def frame_stream_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, table, checkpoint = _paths(spark, "frame_stream_to_table")
-    messages = table_stream(spark, table_path(data_dir, "frame_messages"))
+def frame_stream_to_table(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    _, table, checkpoint = _paths(spark, "frame_stream_to_table", run)
+    messages = table_stream(spark, table_path(data_dir, "frame_messages"), max_files_per_trigger=FILES_PER_BATCH)
     finish(streams.start_frame_table(messages, table, checkpoint))
     return spark.read.parquet(table)
 
 
-def frames_per_camera_minute_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, table, checkpoint = _paths(spark, "frames_per_camera_minute_stream")
-    messages = table_stream(spark, table_path(data_dir, "frame_messages"))
+def frames_per_camera_minute_stream(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    _, table, checkpoint = _paths(spark, "frames_per_camera_minute_stream", run)
+    messages = table_stream(spark, table_path(data_dir, "frame_messages"), max_files_per_trigger=FILES_PER_BATCH)
     finish(streams.start_camera_minutes(messages, table, checkpoint))
     return streams.current(spark, table, ["camera_id", "window_start"],
                            "camera_id int, window_start timestamp_ntz, frames bigint")
 
 
-def frame_background_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    base, table, checkpoint = _paths(spark, "frame_background_stream")
-    messages = table_stream(spark, table_path(data_dir, "frame_messages"))
+def frame_background_stream(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    base, table, checkpoint = _paths(spark, "frame_background_stream", run)
+    messages = table_stream(spark, table_path(data_dir, "frame_messages"), max_files_per_trigger=FILES_PER_BATCH)
     finish(streams.start_background_removal(messages, os.path.join(base, "frames"), table,
                                             checkpoint))
-    return streams.current(spark, table, ["msg_id"],
-                           "msg_id bigint, timestamp double, output_path string, "
-                           "painted_pixels bigint, error string")
+    return streams.logged(spark, table, "msg_id bigint, timestamp double, output_path string, "
+                                        "painted_pixels bigint, error string")
 
 
-def frame_rate_limit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, table, checkpoint = _paths(spark, "frame_rate_limit_stream")
-    messages = table_stream(spark, table_path(data_dir, "frame_messages"))
+def frame_rate_limit_stream(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    _, table, checkpoint = _paths(spark, "frame_rate_limit_stream", run)
+    messages = table_stream(spark, table_path(data_dir, "frame_messages"), max_files_per_trigger=FILES_PER_BATCH)
     finish(streams.start_rate_limit(messages, table, checkpoint))
     return streams.current(spark, table, ["camera_id", "slot"],
                            "camera_id int, slot bigint, msg_id bigint, timestamp double")

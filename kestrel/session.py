@@ -79,9 +79,10 @@ def work_root(spark: SparkSession) -> str:
     return _LOCAL_WORK[app_id]
 
 
-def job_dir(spark: SparkSession, job: str) -> str:
-    """A new folder for the outputs of one run of a job, under :func:`work_root`.
+def job_dir(spark: SparkSession, job: str, run: str | None = None) -> str:
+    """The folder for the outputs of one run of a job, under :func:`work_root`.
 
-    Each run has its own, so results that an earlier run returned stay readable
-    and applications that share a work folder do not overwrite each other."""
-    return f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+    Without a name for ``run`` it is a new one, so results that an earlier run
+    returned stay readable and applications that share a work folder do not
+    overwrite each other."""
+    return f"{work_root(spark)}/{job}/run-{run or uuid.uuid4().hex[:12]}"

@@ -168,3 +168,11 @@ def current(spark: SparkSession, table: str, keys: list[str], schema: str) -> Da
         return latest_rows(spark, table, keys)
     except AnalysisException:
         return spark.createDataFrame([], schema)
+
+
+def logged(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """All rows of an update log whose keys never change, or none before the first batch."""
+    try:
+        return spark.read.parquet(table).drop("batch_id")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)

@@ -163,6 +163,18 @@ def test_background_stream_writes_each_good_frame_once(spark, sf_small, scratch)
     assert not [f for f in os.listdir(out_dir) if f.endswith(".partial")]
 
 
+def test_a_named_run_resumes(spark, sf_tiny, scratch):
+    from kestrel.jobs.streams import ratings_stream_daily_counts
+
+    staged = write_parts(read_table(spark, sf_tiny, "rating_lines"), os.path.join(scratch, "staged"), "line_id", 2)
+    source, run = os.path.join(scratch, "rating_lines.parquet"), os.path.basename(scratch)
+    for files in (staged[:1], staged[1:]):
+        add_files(files, source)
+        resumed = ratings_stream_daily_counts(spark, scratch, run=run)
+        anew = ratings_stream_daily_counts(spark, scratch)
+        assert as_set(resumed, ["day", "ratings"]) == as_set(anew, ["day", "ratings"]) != set()
+
+
 def test_background_stream_writes_to_a_uri(spark, sf_tiny, scratch):
     messages = read_table(spark, sf_tiny, "frame_messages")
     stream = table_stream(spark, os.path.join(sf_tiny, "frame_messages.parquet"), messages.schema)
