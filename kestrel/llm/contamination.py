@@ -1,17 +1,16 @@
 """Finding benchmark items inside long documents.
 
-Containment search with min-hashes over windows.  Items are partitioned by size:
-class ``c`` has those of ``2**c`` to ``2**(c+1) - 1`` shingles.  For each class in
-use, the smallest shingle hash of every run of ``2**c`` shingles is taken, from
-items and documents alike, so that a document with a part of an item that long
-shares one with it, however long it is.  Such pairs are verified by the exact
-share of the item's shingles that the document contains.  Only built-in
-expressions are used.
+A document that contains enough of an item's shingles lacks only a few, so of any
+set of more than those few it has at least one.  Each item is marked by so many of
+its smallest shingle hashes, and the marks are looked up among all shingles of each
+document, which misses no item, however long either text is.  Such pairs are
+verified by the exact share of the item's shingles that the document contains.
+Only built-in expressions are used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.columns import let, shingles
@@ -21,26 +20,6 @@ from kestrel.llm.staging import Staging, small_side
 CANDIDATE_ROWS = 100_000
 
 
-def window_minima(hashes: Column, classes: list[int], own: Column | None = None) -> Column:
-    """Per class, the distinct minima of all windows of that size, as an array of
-    ``size, value``.  With ``own``, a row's class, only those of that class.
-
-    The minima of windows of twice the size come from those of one size."""
-    def of_class(minima: Column, c: int) -> Column:
-        found = F.transform(F.array_distinct(minima), lambda v: F.struct(F.lit(c).alias("size"), v.alias("value")))
-        wanted = found if own is None else F.when(own == c, found).otherwise(F.slice(found, 1, 0))
-        parts = [wanted] if c in classes else []
-        if c < max(classes):
-            half = 1 << c
-            rest = F.greatest(F.size(minima) - half, F.lit(0))
-            wider = F.zip_with(F.slice(minima, F.lit(1), rest), F.slice(minima, F.lit(half + 1), rest),
-                               lambda x, y: F.least(x, y))
-            parts.append(let(wider, lambda m: of_class(m, c + 1)))
-        return F.concat(*parts)
-
-    return of_class(hashes, 0)
-
-
 def find_items(docs: DataFrame, items: DataFrame, words: int = 5, percent: int = 80, doc: str = "doc_id",
                text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
     """``doc_id, item_id, shared, n_shingles`` for each document that contains at
@@ -51,20 +30,16 @@ def find_items(docs: DataFrame, items: DataFrame, words: int = 5, percent: int =
     empty table on either side gives none.
     """
     staging = Staging(docs.sparkSession, "benchmark-items")
-    named = items.select(F.col(item).alias("item_id"), shingles(F.col(item_text), words).alias("run"))
-    named = staging.save(named.filter("item_id is not null and size(run) > 0").withColumns({
-        "set": F.array_distinct("run"), "size": F.floor(F.log2(F.size("run") + F.lit(0.5))).cast("int")}), "items")
-    classes = sorted(r["size"] for r in named.select("size").distinct().collect())  # at most 31
-    if not classes:
-        return docs.sparkSession.createDataFrame(
-            [], f"doc_id long, item_id {items.schema[item].dataType.simpleString()}, shared int, n_shingles int")
-    marks = staging.save(named.select(
-        "item_id", F.inline(window_minima(F.col("run"), classes, F.col("size")))).distinct(), "marks")
+    named = items.select(F.col(item).alias("item_id"), F.array_distinct(shingles(F.col(item_text), words)).alias("set"))
+    named = staging.save(named.filter("item_id is not null and size(set) > 0"), "items")
+    # One more than an item's shingles that may be missing.
+    enough = F.floor(F.size("set") * (100 - percent) / 100).cast("int") + 1
+    marks = staging.save(named.select("item_id", F.explode(
+        F.slice(F.array_sort("set"), F.lit(1), enough)).alias("value")).distinct(), "marks")
 
     source = docs.select(F.col(doc).alias("doc_id"), F.col(text).alias("_text")).filter("doc_id is not null")
-    minima = let(shingles(F.col("_text"), words), lambda run: window_minima(run, classes))
-    met = (source.select("doc_id", F.inline(minima)).join(small_side(marks), ["size", "value"])
-           .select("doc_id", "item_id").distinct())
+    met = (source.select("doc_id", F.explode(shingles(F.col("_text"), words)).alias("value"))
+           .join(small_side(marks), "value").select("doc_id", "item_id").distinct())
     candidates = staging.save(
         met.join(named.select("item_id", "set"), "item_id").distinct()
         .groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "set")).alias("items")), "candidates")

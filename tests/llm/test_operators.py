@@ -116,6 +116,15 @@ def test_benchmark_items_match_exact_containment(spark, docs, empty):
     assert contamination.find_items(empty, table).count() == contamination.find_items(docs, table.limit(0)).count() == 0
 
 
+def test_parts_of_benchmark_items_are_found(spark):
+    words = [f"w{k}" for k in range(400)]
+    texts = [words[:18], words[:17], words[100:118] + words[300:400], words[:9] + ["other"] + words[10:20]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(words[:20])), (2, " ".join(words[99:119]))], "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"], r["shared"]) for r in contamination.find_items(docs, items).collect()}
+    assert got == {(0, 1, 14), (1, 1, 13), (2, 2, 14)}  # of 16 runs; a changed word spoils five
+
+
 def test_quality_rules(docs, empty):
     got = {r["row"]["doc_id"]: r for r in quality.judge(docs).collect()}
     for i, t, *_ in corpus():
