@@ -36,6 +36,8 @@ HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9][ -]?[0-9]", "phone"
 IDENTIFIER = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{6,}+"
 # A context is the last word before an identifier with what stands between them.
 CONTEXT = r"([\p{L}_]++[^\p{L}\p{N}]{1,4})$"
+# Where a word begins, and that word.
+BEGIN, WORD = r"(?<![\p{L}\p{N}_])(?=[\p{L}\p{N}_])", r"^([\p{L}\p{N}_]+)"
 # A pattern is trusted with this score and this many different seeds after it.
 TRUST, SEEDS = 0.5, 3
 ROUNDS = 3
@@ -117,14 +119,20 @@ def identifier_contexts(docs: DataFrame, staging: Staging) -> DataFrame:
     graph = staging.save(known.unionByName(others.join(known.select("context", "value"), ["context", "value"], "left_anti")), "graph")
     seeds = graph.filter("kind is not null").groupBy("context").agg(
         F.count_distinct("value").alias("seeds"), F.mode("kind", True).alias("kind")).filter(F.col("seeds") >= SEEDS)
-    seeds = staging.save(seeds.withColumn("word", F.regexp_extract("context", r"^([\p{L}_]+)", 1)), "seeds")
-
-    # What follows a word at all, identifier or not, is what its score is a share of.
-    wanted = small_side(seeds.select("word").distinct())
-    spoken = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}_]+")).alias("word"))
-    total = staging.save(spoken.join(wanted, "word").groupBy("word").agg(F.count(F.lit(1)).alias("total")), "totals")
-
-    edges = graph.join(seeds.select("context", "word", F.col("kind").alias("as")), "context").join(total, "word")
+    seeds = staging.save(seeds, "seeds")
+
+    # All that follows a context is what its score is a share of.  Like identifiers,
+    # each other word counts once, so copied texts and set phrases change nothing.
+    following = let(F.split(F.lower("text"), BEGIN), lambda parts: F.zip_with(
+        parts, F.slice(parts, F.lit(2), F.size(parts)), lambda c, n: F.struct(c.alias("context"), n.alias("next"))))
+    spoken = docs.select(F.inline(following)).join(small_side(seeds.select("context")), "context").select(
+        "context", F.regexp_extract("next", WORD, 1).alias("word")).filter("word <> ''").distinct()
+    begun = graph.select("context", F.regexp_extract(F.lower("value"), WORD, 1).alias("word"))
+    plain = spoken.join(begun, ["context", "word"], "left_anti")
+    total = staging.save(graph.select("context").unionByName(plain.select("context")).groupBy("context").agg(
+        F.count(F.lit(1)).alias("total")), "totals")
+
+    edges = graph.join(seeds.select("context", F.col("kind").alias("as")), "context").join(total, "context")
     edges = staging.save(edges.select("context", "value", "as", "total", F.col("kind").isNotNull().alias("seed")), "edges")
     scores = edges.select("value", F.col("seed").cast("double").alias("score")).groupBy("value").agg(F.max("score").alias("score"))
     for turn in range(ROUNDS):

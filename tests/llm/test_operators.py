@@ -151,6 +151,15 @@ def test_personal_data(spark, empty):
     assert personal_data.mask_personal_data(empty).count() == 0
 
 
+def test_copied_texts_and_set_phrases_hide_no_identifiers(spark):
+    # Invented addresses and a made-up staff number.
+    texts = [f"contact {k}0.1.2.{k} now" for k in range(1, 9)] + ["contact AB12345678 now"]
+    texts = texts * 2 + ["please contact us today"] * 30
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    spans = {r["row"]["doc_id"]: [s["value"] for s in r["spans"]] for r in personal_data.find_personal_data(docs).collect()}
+    assert spans[8] == spans[17] == ["AB12345678"] and spans[18] == []
+
+
 def test_class_model(docs, empty):
     rows = class_model.score_texts(docs, F.col("doc_id") % 7 == 2).collect()
     assert len(rows) == len(corpus()) and all(r["score"] < 0 and r["n_known"] <= r["n_tokens"] for r in rows)
