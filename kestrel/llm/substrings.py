@@ -89,28 +89,29 @@ def _batch(columns: dict[str, np.ndarray | list], kinds: dict[str, pa.DataType])
 
 
 def _grouped(source: DataFrame) -> DataFrame:
-    kinds = {"place": pa.int64(), "whole": pa.int64(), "doc_id": pa.int64(), "start": pa.int64(),
+    kinds = {"place": pa.int64(), "whole": pa.int64(), "doc_id": pa.int64(), "version": pa.int64(), "start": pa.int64(),
              "many": pa.int64(), "covered": pa.bool_(), "recurs": pa.bool_()}
 
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, texts in text_chunks(batches):
             owner, place, start, many, whole, recurs = _runs([t or b"" for t in texts])
-            doc = np.array(keys, np.int64)[owner] if len(owner) else owner
+            doc, version = (np.array([k[n] for k in keys], np.int64)[owner] for n in ("doc_id", "version"))
             # Of equal runs met here, only the earliest has to be compared further.
-            order = np.lexsort((start, doc, whole, place))
-            place, whole, doc, start, many, recurs = (x[order] for x in (place, whole, doc, start, many, recurs))
+            order = np.lexsort((start, version, doc, whole, place))
+            place, whole, doc, version, start, many, recurs = (
+                x[order] for x in (place, whole, doc, version, start, many, recurs))
             again = np.zeros(len(place), bool)
             again[1:] = (place[1:] == place[:-1]) & (whole[1:] == whole[:-1])
-            yield _batch({"place": place, "whole": whole, "doc_id": doc, "start": start, "many": many,
+            yield _batch({"place": place, "whole": whole, "doc_id": doc, "version": version, "start": start, "many": many,
                           "covered": again, "recurs": recurs.astype(bool)}, kinds)
 
-    return source.mapInArrow(group, "place long, whole long, doc_id long, start long, many long, "
-                                    "covered boolean, recurs boolean")
+    return source.select(F.struct("doc_id", "version").alias("key"), "text").mapInArrow(
+        group, "place long, whole long, doc_id long, version long, start long, many long, covered boolean, recurs boolean")
 
 
 def _compared(pieces: DataFrame) -> DataFrame:
-    """Suffixes that start earlier too, of runs ``place, doc_id, start, bytes``."""
-    kinds = {"doc_id": pa.int64(), "start": pa.int64(), "many": pa.int64()}
+    """Suffixes that start earlier too, of runs ``place, doc_id, version, start, bytes``."""
+    kinds = {"doc_id": pa.int64(), "version": pa.int64(), "start": pa.int64(), "many": pa.int64()}
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
@@ -121,18 +122,19 @@ def _compared(pieces: DataFrame) -> DataFrame:
                     yield _batch(_earlier(held), kinds)
                     held, size = [], 0
                 held.append(row)
-                size += len(row[3])
+                size += len(row[4])
         if held:
             yield _batch(_earlier(held), kinds)
 
-    ordered = pieces.repartition("place").sortWithinPartitions("place", "doc_id", "start")
-    return ordered.select("place", "doc_id", "start", "bytes").mapInArrow(compare, "doc_id long, start long, many long")
+    ordered = pieces.repartition("place").sortWithinPartitions("place", "doc_id", "version", "start")
+    return ordered.select("place", "doc_id", "version", "start", "bytes").mapInArrow(
+        compare, "doc_id long, version long, start long, many long")
 
 
 def _earlier(rows: list[tuple]) -> dict[str, np.ndarray]:
     """Sort all suffixes of some runs by hash; rows come in the order of the corpus."""
-    data = np.frombuffer(b"".join(r[3] for r in rows), np.uint8)
-    lengths = np.array([len(r[3]) for r in rows])
+    data = np.frombuffer(b"".join(r[4] for r in rows), np.uint8)
+    lengths = np.array([len(r[4]) for r in rows])
     begin = np.cumsum(lengths) - lengths
     many = lengths - LENGTH + 1
     run = np.repeat(np.arange(len(rows)), many)
@@ -151,9 +153,9 @@ def _earlier(rows: list[tuple]) -> dict[str, np.ndarray]:
     cut = np.ones(len(found), bool)
     cut[1:] = (np.diff(found) != 1) | (np.diff(run[found]) != 0)
     first = np.flatnonzero(cut)
-    docs, starts = (np.array([r[i] for r in rows], np.int64) for i in (1, 2))
+    docs, versions, starts = (np.array([r[i] for r in rows], np.int64) for i in (1, 2, 3))
     head = found[first]
-    return {"doc_id": docs[run[head]], "start": starts[run[head]] + offset[head],
+    return {"doc_id": docs[run[head]], "version": versions[run[head]], "start": starts[run[head]] + offset[head],
             "many": np.diff(np.append(first, len(found)))}
 
 
@@ -163,35 +165,44 @@ def remove_repeated(docs: DataFrame, doc: str = "doc_id", text: str = "text") ->
 
     A byte is removed if a string of 100 bytes that covers it also starts earlier:
     in a document with a smaller id, or before it in the same one.  Matches never
-    cross documents.  A NULL text is empty; texts under 100 bytes stay whole; rows
+    cross documents.  Rows with the same id and text are one document and get the
+    same result; different texts under one id are documents of their own, in the
+    order of a hash.  A NULL text is empty; texts under 100 bytes stay whole; rows
     without an id stay whole too; an empty table gives no rows.
     """
     staging = Staging(docs.sparkSession, "repeated-substrings")
     source = docs.select(F.col(doc).cast("long").alias("doc_id"),
                          F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text"))
+    source = source.withColumn("version", F.xxhash64("text"))
+    key = ["doc_id", "version"]
     named = source.filter("doc_id is not null")
+    rows = staging.save(named.filter(F.length("text") >= LENGTH).groupBy(*key).agg(
+        F.first(F.sha2("text", 256)).alias("d"), F.first(F.length("text")).alias("n"), F.count(F.lit(1)).alias("rows")), "rows")
     # A copy of a whole earlier text is covered from end to end.
-    digests = named.filter(F.length("text") >= LENGTH).select("doc_id", F.sha2("text", 256).alias("d"), F.length("text").alias("n"))
-    first = digests.groupBy("d").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
-    copies = staging.save(digests.join(first, "d").filter("doc_id > first").select(
-        "doc_id", F.lit(0).cast("long").alias("start"), (F.col("n") - LENGTH + 1).cast("long").alias("many")), "copies")
-    single = named.join(small_side(copies.select("doc_id")), "doc_id", "left_anti")
+    order = F.struct(*key)
+    first = rows.groupBy("d").agg(F.min(order).alias("first"), F.max(order).alias("last")).filter("first < last")
+    copies = staging.save(rows.join(first, "d").filter(order > F.col("first")).select(
+        *key, F.lit(0).cast("long").alias("start"), (F.col("n") - LENGTH + 1).cast("long").alias("many")), "copies")
+    single = named.join(small_side(copies.select(*key)), key, "left_anti")
+    repeated = small_side(staging.save(rows.filter("rows > 1").select(*key), "repeated"))
+    single = single.join(repeated, key, "left_anti").unionByName(
+        single.join(repeated, key, "left_semi").dropDuplicates(key))
 
     runs = _grouped(single)
-    same = Window.partitionBy("place", "whole").orderBy("covered", "doc_id", "start")
+    same = Window.partitionBy("place", "whole").orderBy("covered", *key, "start")
     place = Window.partitionBy("place")
     judged = runs.withColumn("turn", F.row_number().over(same)).withColumn(
         "differ", F.min("whole").over(place) != F.max("whole").over(place))
     found = staging.save(judged.withColumn("covered", F.col("covered") | (F.col("turn") > 1))
-                         .filter("covered or differ or recurs").select("place", "doc_id", "start", "many", "covered"), "found")
+                         .filter("covered or differ or recurs").select("place", *key, "start", "many", "covered"), "found")
 
-    open_runs = staging.save(found.filter("not covered").groupBy("doc_id").agg(
+    open_runs = staging.save(found.filter("not covered").groupBy(*key).agg(
         F.collect_list(F.struct("place", "start", "many")).alias("runs")), "open")
-    pieces = (single.join(small_side(open_runs, 200_000), "doc_id").select("doc_id", "text", F.inline("runs"))
-              .select("place", "doc_id", "start", F.substring("text", F.col("start").cast("int") + 1,
+    pieces = (single.join(small_side(open_runs, 200_000), key).select(*key, "text", F.inline("runs"))
+              .select("place", *key, "start", F.substring("text", F.col("start").cast("int") + 1,
                                                               (F.col("many") + LENGTH - 1).cast("int")).alias("bytes")))
-    spans = copies.unionByName(found.filter("covered").select("doc_id", "start", "many")).unionByName(_compared(pieces))
-    spans = staging.save(spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "many")).alias("spans")), "spans")
+    spans = copies.unionByName(found.filter("covered").select(*key, "start", "many")).unionByName(_compared(pieces))
+    spans = staging.save(spans.groupBy(*key).agg(F.collect_list(F.struct("start", "many")).alias("spans")), "spans")
 
     kinds = {"doc_id": pa.int64(), "n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(),
              "kept": pa.binary(), "kept_sha256": pa.string()}
@@ -214,5 +225,5 @@ def remove_repeated(docs: DataFrame, doc: str = "doc_id", text: str = "text") ->
                 rows.append((key, len(value), removed, n, kept, sha256(kept).hexdigest()))
             yield _batch(dict(zip(kinds, zip(*rows))) if rows else {k: [] for k in kinds}, kinds)
 
-    return source.join(small_side(spans, 200_000), "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
+    return source.join(small_side(spans, 200_000), key, "left").select("doc_id", "text", "spans").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")

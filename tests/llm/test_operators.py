@@ -101,6 +101,15 @@ def test_repeated_substrings_match_a_plain_search(docs, empty):
     assert substrings.remove_repeated(empty).count() == 0
 
 
+def test_repeated_substrings_of_rows_with_one_id(spark):
+    rng = random.Random(3)
+    one, two, three = ("".join(rng.choices("abcdefgh ", k=300)) for _ in range(3))
+    rows = [(1, one), (1, one), (2, two), (2, three + one[:150]), (3, three)]
+    got = substrings.remove_repeated(spark.createDataFrame(rows, "doc_id long, text string").repartition(2)).collect()
+    kept = sorted((r["doc_id"], r["kept"].decode()) for r in got)
+    assert kept == sorted([(1, one), (1, one), (2, two), (2, three), (3, "")])
+
+
 def test_benchmark_items_match_exact_containment(spark, docs, empty):
     texts = [t for _, t, *_ in corpus()]
     items = [(1, " ".join(texts[10].split()[3:40])), (2, "nothing like it anywhere in these texts"), (3, None),
