@@ -195,6 +195,16 @@ def test_shared_passages(docs, empty):
     assert passages.shared_passages(empty).count() == 0
 
 
+def test_all_passages_of_two_documents(spark):
+    words = [f"w{k}" for k in range(600)]
+    other = list(words)
+    for k in (150, 300, 450):
+        other[k:k + 12] = [f"x{k + i}" for i in range(12)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(other))], "doc_id long, text string")
+    got = sorted((r["start"], r["end"], r["other_start"], r["other_end"]) for r in passages.shared_passages(docs).collect())
+    assert got == [(a, b, a, b) for a, b in ((0, 150), (162, 300), (312, 450), (462, 600))]
+
+
 def test_page_texts(spark):
     html = "<html><head><title>t</title></head><body><nav>menu</nav><div class='{}'>x</div>{}<p>a &amp;\n b<p>c</body>"
     rows = [(1, "http://h/1", html.format("ad", "")), (2, None, None), (3, "http://h/1", "<article><p>in</article>out")]
@@ -202,3 +212,5 @@ def test_page_texts(spark):
     got = {r[0]: r[2] for r in pages.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got[1] == "a & b\nc" and got[2] == "" and got[3] == "in"
     assert got[12].startswith("story 2 14")  # the strip that all pages of the site share is gone
+
+
