@@ -3,7 +3,8 @@
 The pages of a host are merged by the path of their block elements.  A node of
 that tree is as important as its content and its make-up vary from page to page,
 measured by entropy: menus and notices repeat, articles do not.  Branches of low
-importance are removed, as are those whose tag or class says what they are.
+importance are removed, as are those whose tag or class says what they are.  A class
+may also speak of something inside, so a branch with most of a page's text stays.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from kestrel.llm.columns import let
 from kestrel.llm.staging import Staging, small_side
 
 # A branch needs this many different pages before its importance counts.
@@ -27,7 +29,7 @@ BLOCKS = frozenset("address article aside blockquote body caption center dd deta
                    "pre search section summary table tbody td tfoot th thead tr ul".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements that are never part of an article.
-NOT_TEXT = frozenset("aside button footer form head iframe menu nav noscript object script select style svg "
+NOT_TEXT = frozenset("aside button footer head iframe menu nav noscript object script select style svg "
                      "template textarea title".split())
 # Words in class, id or role that name other parts of a page.
 OTHER_PARTS = frozenset("ad ads adv advert advertisement advertising banner breadcrumb breadcrumbs comment comments "
@@ -37,20 +39,23 @@ OTHER_PARTS = frozenset("ad ads adv advert advertisement advertising banner brea
 # An element of these that opens ends an open one of the same group.
 SIBLINGS = {tag: group for group in ({"p"}, {"li"}, {"dt", "dd"}, {"td", "th"}, {"tr"}) for tag in group}
 _BLOCKS = pa.list_(pa.struct([("node", pa.int64()), ("article", pa.bool_()), ("text", pa.string())]))
+_PARTS = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
 _STYLES = pa.list_(pa.struct([("node", pa.int64()), ("tags", pa.int64())]))
 UNFINISHED = re.compile(r"<[A-Za-z/!?][^<>]*\Z")
 
 
 class PageBlocks(HTMLParser):
-    """Blocks of text of one page: ``path, in_article, text``, and for each
-    element the tags of the blocks in it."""
+    """Blocks of text of one page: ``path, in_article, text``, for each element
+    the tags of the blocks in it, and the first and last (exclusive) block of each
+    form and of each element that is named like another part of a page."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+        self.open: list[tuple[str, str, bool, bool, tuple]] = [("", "", False, False, ())]
         self.parts: list[str] = []
         self.blocks: list[tuple[str, bool, str]] = []
         self.inner: dict[str, list[str]] = {}
+        self.named: list[list[int]] = []
         self.feed(UNFINISHED.sub("", html))
         self.close()
         self._flush()
@@ -58,9 +63,11 @@ class PageBlocks(HTMLParser):
     def _flush(self) -> None:
         text = WHITE_SPACE.sub(" ", "".join(self.parts)).strip(" ")
         self.parts.clear()
-        _, path, skipped, article = self.open[-1]
+        _, path, skipped, article, within = self.open[-1]
         if text and not skipped:
             self.blocks.append((path, article, text))
+            for part in within:
+                part[1] = len(self.blocks)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
@@ -72,16 +79,19 @@ class PageBlocks(HTMLParser):
             self._close({"p"}, BLOCKS - {"p"})
         if tag in SIBLINGS:
             self._close(SIBLINGS[tag], {"ul", "ol", "dl", "table", "article", "section", "div"})
-        _, path, skipped, article = self.open[-1]
+        _, path, skipped, article, within = self.open[-1]
         names = {w for k, v in attrs if k in ("class", "id", "role") for w in re.split(r"[^a-z]+", (v or "").lower()) if w}
         if tag in BLOCKS:
             kept = self.inner.setdefault(path, [])
             if not kept or kept[-1] != tag:
                 kept.append(tag)
             path = f"{path}/{tag}" + "".join(f".{n}" for n in sorted(names))
-        skipped = skipped or tag in NOT_TEXT or (tag not in ("html", "body") and bool(names & OTHER_PARTS)) or (
-            tag == "header" and not article)
-        self.open.append((tag, path, skipped, article or tag in ("article", "main") or "main" in names))
+        other = tag == "form" or (tag not in ("html", "body") and bool(names & OTHER_PARTS))
+        skipped = skipped or tag in NOT_TEXT or (other and tag not in BLOCKS) or (tag == "header" and not article)
+        if other and not skipped:
+            self.named.append([len(self.blocks)] * 2)
+            within = (*within, self.named[-1])
+        self.open.append((tag, path, skipped, article or tag in ("article", "main") or "main" in names, within))
 
     def _close(self, tags: set[str], barrier) -> None:
         """End the innermost open element of ``tags``, if no other of ``barrier`` lies inside."""
@@ -110,22 +120,22 @@ def _number(value: str) -> int:
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The blocks of text of each page and the make-up of the nodes that they are in."""
     for batch in batches:
-        blocks, styles = [], []
+        blocks, parts, styles = [], [], []
         for html in batch.column("html").to_pylist():
             found = PageBlocks(html)
             nodes = {path: _number(path) for path, _, _ in found.blocks}
             blocks.append([{"node": nodes[path], "article": article, "text": text} for path, article, text in found.blocks])
+            parts.append([{"first": a, "last": b} for a, b in found.named if a < b])
             styles.append([{"node": node, "tags": _number(" ".join(found.inner.get(path, [])))} for path, node in nodes.items()])
         yield pa.RecordBatch.from_arrays(
-            [*(batch.column(n) for n in ("page_id", "url", "host")), pa.array(blocks, _BLOCKS), pa.array(styles, _STYLES)],
-            ["page_id", "url", "host", "blocks", "styles"])
+            [*(batch.column(n) for n in ("page_id", "url", "host")), pa.array(blocks, _BLOCKS), pa.array(parts, _PARTS),
+             pa.array(styles, _STYLES)], ["page_id", "url", "host", "blocks", "parts", "styles"])
 
 
 def node_features(parsed: DataFrame) -> DataFrame:
     """``host, node, kind, feature, page``: what stands in each node of a page.
-    Pages with the same longest block count as one."""
-    longest = F.array_max(F.transform("blocks", lambda b: F.struct(F.length(b["text"]), b["text"])))
-    pages = parsed.filter("size(blocks) > 0").withColumn("page", F.xxhash64(longest))
+    Pages with the same blocks count as one."""
+    pages = parsed.filter("size(blocks) > 0").withColumn("page", F.xxhash64(F.transform("blocks", lambda b: b["text"])))
     texts = F.transform("blocks", lambda b: F.struct(
         b["node"].alias("node"), F.lit(0).alias("kind"), F.xxhash64(b["text"]).alias("feature")))
     styles = F.transform("styles", lambda s: F.struct(
@@ -152,11 +162,26 @@ def unimportant_nodes(features: DataFrame) -> DataFrame:
 
 
 def _main_text() -> Column:
-    """The blocks that stay, one a line."""
-    article = F.exists("blocks", lambda b: b["article"])
+    """The blocks that stay, one a line.  Named parts go, unless they hold more
+    than half of the text that the style tree leaves."""
     dropped = F.coalesce("nodes", F.array().cast("array<bigint>"))
-    kept = F.filter("blocks", lambda b: (b["article"] | ~article) & ~F.array_contains(dropped, b["node"]))
-    return F.array_join(F.transform(kept, lambda b: b["text"]), "\n")
+
+    def total(sizes: Column) -> Column:
+        return F.aggregate(sizes, F.lit(0), lambda s, n: s + n)
+
+    def minor(sizes: Column) -> Column:
+        return let(total(sizes), lambda whole: F.filter("parts", lambda p: total(
+            F.slice(sizes, p["first"] + 1, p["last"] - p["first"])) * 2 <= whole))
+
+    def text(blocks: Column) -> Column:
+        article = F.exists(blocks, lambda b: b["article"])
+        return let(article, lambda a: F.array_join(F.transform(F.filter(blocks, lambda b: (
+            b["article"] | ~a) & ~F.array_contains(dropped, b["node"])), lambda b: b["text"]), "\n"))
+
+    sizes = F.transform("blocks", lambda b: F.when(F.array_contains(dropped, b["node"]), 0).otherwise(F.length(b["text"])))
+    others = F.when(F.size("parts") > 0, let(sizes, minor)).otherwise(F.col("parts"))
+    return let(others, lambda gone: let(F.filter("blocks", lambda b, i: ~F.exists(
+        gone, lambda p: (p["first"] <= i) & (i < p["last"]))), text))
 
 
 def page_texts(pages: DataFrame, page: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -172,6 +197,6 @@ def page_texts(pages: DataFrame, page: str = "page_id", url: str = "url", html:
                           F.coalesce(F.col(html), F.lit("")).alias("html"), host.alias("host"))
     parsed = staging.save(source.mapInArrow(
         _parsed, "page_id long, url string, host string, blocks array<struct<node:long,article:boolean,text:string>>, "
-                 "styles array<struct<node:long,tags:long>>"), "parsed")
+                 "parts array<struct<first:int,last:int>>, styles array<struct<node:long,tags:long>>"), "parsed")
     dropped = staging.save(unimportant_nodes(node_features(parsed)), "dropped")
     return parsed.join(small_side(dropped, 200_000), "host", "left").select("page_id", "url", _main_text().alias("text"))

@@ -214,3 +214,14 @@ def test_page_texts(spark):
     assert got[12].startswith("story 2 14")  # the strip that all pages of the site share is gone
 
 
+def test_pages_inside_named_elements_and_repeated_notices(spark):
+    notice = "<div><p>" + "the same long words on every page " * 5 + "</p></div>"
+    bodies = ["<div class='content has-sidebar'><p>the story</p><div class='sidebar'>links</div></div>",
+              "<article class='post comments-open'><p>the story</p></article>",
+              "<form><div><p>the story</p></div><div class='comments'>me too</div></form>"]
+    rows = [(k, f"http://h{k}/", f"<html><body>{b}</body></html>") for k, b in enumerate(bodies)]
+    rows += [(10 + k, f"http://site/{k}", f"<html><body>{notice}<section><p>story {k}</p></section></body></html>") for k in range(12)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["url"]: r["text"] for r in pages.page_texts(table).collect()}
+    assert [got[f"http://h{k}/"] for k in range(3)] == ["the story"] * 3
+    assert [got[f"http://site/{k}"] for k in range(12)] == [f"story {k}" for k in range(12)]
