@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import (class_model, contamination, packing, pages, passages, personal_data, quality, resampling,
-                         similarity, substrings)
+from kestrel.llm import (class_model, collocations, contamination, packing, pages, passages, personal_data, quality,
+                         repetition, resampling, secrets, similarity, substrings)
 from kestrel.sources.tables import read_table
 
 
@@ -87,3 +87,29 @@ def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     good = labels.filter("quality = 1 and toxic = 0")
     share = good.count() / max(1, labels.count())
     return resampling.resample(read_table(spark, data_dir, "documents", ["doc_id", "text"]), good, share)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return collocations.collocations(read_table(spark, data_dir, "documents", ["lang", "text"]))
+
+
+def repetition_digests(docs: DataFrame) -> DataFrame:
+    """Per document: the number of its periodic runs, the greatest one, and digests of
+    all runs and of the text without repeats."""
+    found = repetition.periodic_runs(docs)
+    greatest = F.array_min(F.transform("runs", lambda r: F.struct(
+        (-r["length"]).alias("less"), r["start"].alias("start"), r["period"].alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("run", greatest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "run.start", (-F.col("run.less")).alias("length"), "run.period",
+        F.expr("-1000 * run.less div run.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, digest and list of the secrets found in each document."""
+    found = secrets.scan_secrets(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+    counts = [personal_data.count_kind(F.col("plain"), k).alias(f"n_{k}") for k in secrets.KINDS]
+    return found.select("doc_id", *counts, F.sha2(personal_data.span_list(F.col("plain")), 256).alias("base_sha256"),
+                        personal_data.span_list(F.col("spans")).alias("spans"))
