@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.plans import commerce as plans
+from kestrel.plans import csv_files
 from kestrel.session import job_dir
 from kestrel.sources.sinks import write_result_report, write_table, write_text_report
 from kestrel.sources.tables import SHOP_TABLES, read_table
+from kestrel.sources.versions import publish, published
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,3 +178,28 @@ def category_delivery_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_response_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return plans.review_response_days(_reviews(spark, data_dir))
+
+
+def ingest_export(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Load the lines of CSV export files into one typed table per kind of file.
+
+    Under ``out_dir``, published together: ``customer_list``, ``shop_orders``,
+    ``order_items``, ``order_reviews``, ``products``, ``rejected_lines`` (``file,
+    line_id, line, reason``) and ``files``, the counts per file, which are returned.
+    Lines are parsed once, into a table that all others are made from.
+    """
+    spark = lines.sparkSession
+    publish(spark, os.path.join(out_dir, "parsed"), {"rows": csv_files.parse_export(lines)})
+    parsed = published(spark, os.path.join(out_dir, "parsed"), "rows")
+    rejected = parsed.filter("reason is not null").select("file", "line_id", "line", "reason")
+    publish(spark, out_dir, {name: csv_files.typed_rows(parsed, name) for name in csv_files.SHOP_TABLES}
+            | {"rejected_lines": rejected, "files": csv_files.load_counts(lines, parsed)})
+    return published(spark, out_dir, "files")
+
+
+def shop_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest_export(read_table(spark, data_dir, "export_lines"), job_dir(spark, "shop_csv_ingest"))
+
+
+def csv_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return csv_files.csv_schema_report(read_table(spark, data_dir, "export_lines"))

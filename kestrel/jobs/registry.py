@@ -26,6 +26,8 @@ QUERIES = {
     "rating_line_audit": ratings.rating_line_audit,
     "ratings_ingest": ratings.ratings_ingest,
     "commerce_schema_report": commerce.commerce_schema_report,
+    "shop_csv_ingest": commerce.shop_csv_ingest,
+    "csv_schema_report": commerce.csv_schema_report,
     "commerce_overview": commerce.commerce_overview,
     "orders_by_country": commerce.orders_by_country,
     "top_countries": commerce.top_countries,

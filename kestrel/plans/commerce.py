@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from kestrel.functions.dates import utc_date
 from kestrel.functions.numeric import percent, round_exact
 from kestrel.functions.parsing import valid_score
-from kestrel.operators.aggregates import distinct_count, unpivot_one_row
+from kestrel.operators.aggregates import distinct_count, union_all, unpivot_one_row
 from kestrel.operators.windows import group_starts, rank_rows, share_of_total
+from kestrel.plans.csv_files import inferred_types
 
 # Delivery statuses in report order, and the grade cut-offs on the on-time
 # share (percent, unrounded): excellent, good, average, else needs_improvement.
@@ -28,24 +29,18 @@ GRADE_CUTOFFS = ((90, "excellent"), (80, "good"), (70, "average"))
 
 def schema_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Every column of every table: ``file, position, column, type,
-    non_null_rows``.  Types come from the scan (for CSV read with
-    ``inferSchema`` they are the inferred ones).  Each table contributes one
-    aggregate pass counting non-NULL values of all its columns; the names
-    and types ride along as literals, so no other work is needed."""
+    non_null_rows``.  The type is the narrowest that the text of all values fits,
+    whatever type is stored, so identifiers kept as text but made of digits show up
+    as numbers.  Each table is read once."""
     parts = []
     for name, df in tables.items():
-        fields = df.schema.fields
-        counts = df.agg(*[F.count(F.col(f"`{f.name}`")).alias(f"c{i}") for i, f in enumerate(fields)])
-        rows = F.array(*[
-            F.struct(F.lit(name).alias("file"), F.lit(i + 1).alias("position"),
-                     F.lit(f.name).alias("column"), F.lit(f.dataType.simpleString()).alias("type"),
-                     F.col(f"c{i}").cast("long").alias("non_null_rows"))
-            for i, f in enumerate(fields)])
-        parts.append(counts.select(F.inline(rows)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        texts = F.array(*[F.col(f"`{c}`").cast("string") for c in df.columns])
+        types = inferred_types(df.select(F.posexplode(texts).alias("at", "value")), ["at"])
+        columns = df.sparkSession.range(1).select(F.posexplode(F.array(*map(F.lit, df.columns))).alias("at", "column"))
+        parts.append(columns.join(types, "at", "left").select(
+            F.lit(name).alias("file"), (F.col("at") + 1).alias("position"), "column",
+            F.coalesce("type", F.lit("string")).alias("type"), F.coalesce("non_null_rows", F.lit(0)).alias("non_null_rows")))
+    return union_all(*parts)
 
 
 # ---------------------------------------------------------------- counts
