@@ -203,3 +203,19 @@ def shop_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.csv_schema_report(read_table(spark, data_dir, "export_lines"))
+
+
+def build_sales_table(items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame,
+                      reviews: DataFrame, out_dir: str) -> DataFrame:
+    """Write the tables ``sales`` and ``unknown_orders`` (items set aside) under
+    ``out_dir``, both replaced together, and return the first."""
+    spark = items.sparkSession
+    publish(spark, out_dir, {"sales": plans.sales_table(items, orders, customers, products, reviews),
+                             "unknown_orders": plans.items_without_order(items, orders)})
+    return published(spark, out_dir, "sales")
+
+
+def sales_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    return build_sales_table(_items(spark, data_dir), _orders(spark, data_dir), _customers(spark, data_dir),
+                             read_table(spark, data_dir, "products"), _reviews(spark, data_dir),
+                             job_dir(spark, "sales_table_build"))

@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import base64
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kestrel.operators.segmenters import OnnxSegmenter, share_model
 from kestrel.plans import frames as plans
+from kestrel.sources.images import read_image_files
+from kestrel.sources.sinks import write_table
 from kestrel.sources.tables import read_table
 
 
@@ -28,8 +35,25 @@ def remove_backgrounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return plans.remove_backgrounds(_messages(spark, data_dir))
 
 
+def supplied_segmenter(spark: SparkSession, data_dir: str, name: str = "background_mask") -> OnnxSegmenter:
+    """The segmentation model of that name in table ``segmentation_models``."""
+    models = read_table(spark, data_dir, "segmentation_models", ["name", "onnx_base64"])
+    row = models.filter(F.col("name") == name).first()
+    if row is None:
+        raise LookupError(f"no segmentation model is named {name}")
+    return share_model(spark, base64.b64decode(row["onnx_base64"]))
+
+
 def segment_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plans.segment_frames(_messages(spark, data_dir))
+    return plans.segment_frames(_messages(spark, data_dir), supplied_segmenter(spark, data_dir))
+
+
+def replace_file_backgrounds(spark: SparkSession, folder: str, segmenter, out_dir: str) -> DataFrame:
+    """Replace the background of every PNG file in ``folder`` and write the results to
+    ``out_dir/images``, with a table of what was done in ``out_dir/log``."""
+    files = read_image_files(spark, folder, recursive=False)
+    done = plans.store_file_backgrounds(files, segmenter, os.path.join(out_dir, "images"))
+    return spark.read.parquet(write_table(done, os.path.join(out_dir, "log")))
 
 
 def resize_frames(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,7 @@ QUERIES = {
     "delivery_input_audit": commerce.delivery_input_audit,
     "reviews_ingest": commerce.reviews_ingest,
     "customers_dedup": commerce.customers_dedup,
+    "sales_table_build": commerce.sales_table_build,
     "seller_delivery_scorecard": commerce.seller_delivery_scorecard,
     "delivery_status_by_month": commerce.delivery_status_by_month,
     "review_score_by_country": commerce.review_score_by_country,

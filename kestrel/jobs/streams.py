@@ -14,8 +14,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kestrel.functions.frames import FRAME_SCHEMA
 from kestrel.session import job_dir
-from kestrel.sources.streams import table_stream
+from kestrel.sources.streams import appended, table_stream, text_line_stream
 from kestrel.sources.tables import table_path
 from kestrel.streaming import jobs as streams
 from kestrel.streaming.runner import finish
@@ -30,6 +31,24 @@ def _paths(spark: SparkSession, job: str, run: str | None) -> tuple[str, str, st
     return base, os.path.join(base, "table"), os.path.join(base, "checkpoint")
 
 
+def load_rating_files(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Load the rating text files of ``folder`` that earlier runs with the same
+    ``out_dir`` have not loaded, and return the whole ratings table."""
+    table = os.path.join(out_dir, "ratings")
+    lines = text_line_stream(spark, folder, FILES_PER_BATCH)
+    finish(streams.start_rating_files(lines, table, os.path.join(out_dir, "checkpoint")))
+    return appended(spark, table, "shard string, user_id bigint, movie_id bigint, rating double, rated_at bigint")
+
+
+def receive_camera_feed(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Append the frames in new text files of ``folder`` to the frame table under
+    ``out_dir``, and return all of it."""
+    table = os.path.join(out_dir, "frames")
+    lines = text_line_stream(spark, folder, FILES_PER_BATCH)
+    finish(streams.start_camera_feed(lines, table, os.path.join(out_dir, "checkpoint")))
+    return appended(spark, table, FRAME_SCHEMA)
+
+
 def ratings_stream_movie_stats(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     _, table, checkpoint = _paths(spark, "ratings_stream_movie_stats", run)
     lines = table_stream(spark, table_path(data_dir, "rating_lines"), max_files_per_trigger=FILES_PER_BATCH)

@@ -217,8 +217,9 @@ class MaskKernel:
     def __call__(self, rgb: np.ndarray, row: dict) -> dict:
         from kestrel.functions.pixels import as_mask
 
-        mask = as_mask(self.segmenter(rgb), rgb.shape[0], rgb.shape[1])
-        scale = 255 if mask.size and mask.max() <= 1 else 1  # probabilities, or grey values already
+        found = np.asarray(self.segmenter(rgb))
+        mask = as_mask(found, rgb.shape[0], rgb.shape[1])
+        scale = 255 if np.issubdtype(found.dtype, np.floating) else 1  # probabilities, or grey values already
         grey = np.clip(np.rint(mask * scale), 0, 255).astype(np.uint8)
         return {"width": rgb.shape[1], "height": rgb.shape[0],
                 "background_pixels": int((mask > self.threshold).sum()),
@@ -267,7 +268,8 @@ class StoreFrameKernel:
     ``out_dir`` is a path or URI of storage that every executor can write.
     """
 
-    outputs = (("painted_pixels", "bigint"), ("output_path", "string"))
+    outputs = (("width", "int"), ("height", "int"), ("painted_pixels", "bigint"), ("pixel_sum", "bigint"),
+               ("output_path", "string"))
 
     def __init__(self, segmenter, out_dir: str, color=BACKGROUND_COLOR,
                  threshold: float = MASK_THRESHOLD):
@@ -285,4 +287,6 @@ class StoreFrameKernel:
         with files.open_output_stream(partial) as handle:
             handle.write(encode_png(painted))
         files.move(partial, f"{folder}/{row['file_name']}")
-        return {"painted_pixels": count, "output_path": f"{self.out_dir.rstrip('/')}/{row['file_name']}"}
+        return {"width": rgb.shape[1], "height": rgb.shape[0], "painted_pixels": count,
+                "pixel_sum": int(painted.sum(dtype=np.int64)),
+                "output_path": f"{self.out_dir.rstrip('/')}/{row['file_name']}"}

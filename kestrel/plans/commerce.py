@@ -464,3 +464,37 @@ def customers_dedup(customers: DataFrame) -> DataFrame:
     return customers.distinct()
 
 
+# ---------------------------------------------------------------- sales table
+
+def single_values(df: DataFrame, key: str, column: str, alias: str) -> DataFrame:
+    """``key, alias``: the value of ``column`` per key, NULL for keys with several."""
+    low, high = F.min(column), F.max(column)
+    return df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.when(low == high, low).alias(alias))
+
+
+def sales_table(items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame,
+                reviews: DataFrame) -> DataFrame:
+    """One row per distinct order item whose order is known: its own columns with the
+    order's status and purchase time, the customer's country, the product's category
+    and the mean of the order's valid review scores.
+
+    The country is NULL if the customer is unknown or has different ones, and the other
+    columns if there is nothing to fill them.  Every side is reduced to one row per
+    key before it is joined, so no item is lost or repeated.
+    """
+    bought = orders.groupBy("order_id").agg(F.min(F.struct(
+        "order_status", F.col("order_purchase_timestamp").alias("purchased_at"), "customer_trx_id")).alias("o"))
+    bought = bought.select("order_id", "o.*")
+    countries = single_values(customers, "customer_trx_id", "customer_country", "country")
+    scores = (reviews.distinct().select("order_id", valid_score(F.col("review_score")).alias("score"))
+              .groupBy("order_id").agg(F.avg("score").alias("review_score")))
+    known = bought.join(countries, "customer_trx_id", "left").join(scores, "order_id", "left")
+    sold = items.distinct().join(known, "order_id").join(
+        single_values(products, "product_id", "product_category_name", "category"), "product_id", "left")
+    return sold.select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value", "order_status",
+                       "purchased_at", "country", "category", "review_score")
+
+
+def items_without_order(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """The distinct order items whose order is unknown."""
+    return items.distinct().join(orders.select("order_id"), "order_id", "left_anti")

@@ -225,6 +225,24 @@ from typed where created_on is not null and answered_at is not null
 group by score order by score
 """
 
+SALES_TABLE = """
+with countries as (
+  select customer_trx_id, case when count(distinct customer_country) = 1 then min(customer_country) end as country
+  from customer_list group by 1
+), scores as (
+  select order_id, avg(score) as review_score from (
+    select order_id, try_cast(trim(review_score, ' \t\r\n') as integer) as score
+    from (select distinct * from order_reviews)
+    where regexp_full_match(trim(review_score, ' \t\r\n'), '[+-]?[0-9]+'))
+  where score between 1 and 5 group by 1
+)
+select i.order_id, i.order_item_id, i.product_id, i.seller_id, i.price, i.freight_value, o.order_status,
+       o.order_purchase_timestamp as purchased_at, c.country, p.product_category_name as category, s.review_score
+from (select distinct * from order_items) i join (select distinct * from shop_orders) o using (order_id)
+left join countries c using (customer_trx_id) left join (select distinct * from products) p using (product_id)
+left join scores s using (order_id)
+"""
+
 ORACLES = {
     "review_response_days": REVIEW_RESPONSE_DAYS,
     "seller_monthly_revenue": SELLER_MONTHLY_REVENUE,
@@ -246,5 +264,6 @@ ORACLES = {
     "review_score_by_country": REVIEW_SCORE_BY_COUNTRY,
     "reviews_ingest": REVIEWS_INGEST,
     "customers_dedup": CUSTOMERS_DEDUP,
+    "sales_table_build": SALES_TABLE,
     "order_reference_audit": ORDER_REFERENCE_AUDIT,
 }

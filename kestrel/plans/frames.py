@@ -26,7 +26,9 @@ from kestrel.operators.images import (
     MaskKernel,
     ResizeKernel,
     SizeKernel,
+    StoreFrameKernel,
     SwapChannelsKernel,
+    make_folder,
     map_images,
 )
 from kestrel.operators.segmenters import ColorKeySegmenter
@@ -76,6 +78,22 @@ def segment_frames(messages: DataFrame, segmenter=None,
     return map_images(_with_image(messages), kernel, "image", ["msg_id"], kernel.outputs)
 
 
+def store_file_backgrounds(files: DataFrame, segmenter, out_dir: str, color=BACKGROUND_COLOR,
+                           threshold: float = MASK_THRESHOLD) -> DataFrame:
+    """Paint the background of image files (``path, content``) and store each result
+    as a file of the same name in ``out_dir``: ``file, width, height, painted_pixels,
+    pixel_sum, error``.  Files that are no image have an error and nothing else.
+
+    Images are stored whenever the result is computed, so write it once.
+    """
+    segmenter.check()
+    make_folder(out_dir)
+    kernel = StoreFrameKernel(segmenter, out_dir, color, threshold)
+    named = files.select(F.substring_index("path", "/", -1).alias("file_name"), F.col("content").alias("image"))
+    stored = map_images(named, kernel, "image", ["file_name"], kernel.outputs)
+    return stored.select(F.col("file_name").alias("file"), "width", "height", "painted_pixels", "pixel_sum", "error")
+
+
 def resize_frames(messages: DataFrame, width: int = 640, height: int = 480) -> DataFrame:
     """Every decodable frame resized bilinearly to ``width`` x ``height``,
     with the resized image's channel means."""

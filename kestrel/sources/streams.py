@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -33,11 +35,24 @@ def table_stream(spark: SparkSession, path: str, schema: StructType | None = Non
 
 
 def text_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream newline-delimited text files as a ``value`` column (one row per line)."""
-    reader = spark.readStream.format("text")
+    """Stream the lines of the text files in a folder, as ``file`` (its name) and ``value``.
+
+    Each file is read once, when it has appeared under a new path.  It counts whatever
+    its time stamp says, so files that were copied with an old one are not passed over.
+    Files must appear complete, for example by renaming.  Lines end at line feeds only.
+    """
+    reader = spark.readStream.option("lineSep", "\n").option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
+    return reader.text(path).select(F.col("_metadata.file_name").alias("file"), "value")
+
+
+def appended(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """What a stream has appended to a Parquet table; no rows before its first batch."""
+    try:
+        return spark.read.schema(schema).parquet(table)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 def socket_line_stream(spark: SparkSession, host: str, port: int) -> DataFrame:

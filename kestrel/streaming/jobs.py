@@ -2,11 +2,11 @@
 
 Each job turns a streaming DataFrame of raw rows into a running result:
 stateful aggregations keep their state in the checkpoint (RocksDB-backed when
-the session uses the recommended settings) and write changed rows per
-micro-batch to an update log, whose latest row per key is the current
-result.  A restart on the same checkpoint resumes after the last committed
-batch, and a replayed batch overwrites its own partition of the log, so no
-row is lost or counted twice.
+the session uses the recommended settings).  Counters that never end are written
+as a snapshot that each micro-batch replaces; results whose groups close after a
+while write changed rows to an update log, whose latest row per key counts.  A
+restart on the same checkpoint resumes after the last committed batch, and a
+replayed batch replaces what it wrote before, so no row is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kestrel.functions.dates import epoch_seconds_to_date, utc_date, utc_wall_clock
-from kestrel.functions.frames import frame_bytes, frame_file_name, parse_frame_messages
+from kestrel.functions.frames import frame_bytes, frame_file_name, parse_frame_messages, with_parsed_frame
 from kestrel.functions.numeric import round_exact
 from kestrel.functions.parsing import parse_rating_lines
 from kestrel.functions.pixels import BACKGROUND_COLOR, MASK_THRESHOLD
 from kestrel.operators.images import StoreFrameKernel, make_folder, map_images
 from kestrel.operators.segmenters import ColorKeySegmenter
 from kestrel.sources.sinks import append_batch, latest_rows
-from kestrel.streaming.runner import start_table_append, start_update_log
+from kestrel.sources.versions import published
+from kestrel.streaming.runner import start_snapshots, start_table_append, start_update_log
 
 # How far capture times may lag the newest capture seen before a frame is
 # too late to be counted in its minute.
@@ -42,7 +43,7 @@ def movie_stats_updates(lines: DataFrame) -> DataFrame:
 
 def start_movie_stats(lines: DataFrame, table: str, checkpoint: str,
                       trigger: str | None = None) -> StreamingQuery:
-    return start_update_log(movie_stats_updates(lines), table, checkpoint, trigger)
+    return start_snapshots(movie_stats_updates(lines), table, checkpoint, trigger)
 
 
 def daily_rating_updates(lines: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def daily_rating_updates(lines: DataFrame) -> DataFrame:
 
 def start_daily_ratings(lines: DataFrame, table: str, checkpoint: str,
                         trigger: str | None = None) -> StreamingQuery:
-    return start_update_log(daily_rating_updates(lines), table, checkpoint, trigger)
+    return start_snapshots(daily_rating_updates(lines), table, checkpoint, trigger)
 
 
 def month_order_updates(orders: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def month_order_updates(orders: DataFrame) -> DataFrame:
 
 def start_month_orders(orders: DataFrame, table: str, checkpoint: str,
                        trigger: str | None = None) -> StreamingQuery:
-    return start_update_log(month_order_updates(orders), table, checkpoint, trigger)
+    return start_snapshots(month_order_updates(orders), table, checkpoint, trigger)
 
 
 def start_frame_table(messages: DataFrame, table: str, checkpoint: str,
@@ -81,6 +82,28 @@ def start_frame_table(messages: DataFrame, table: str, checkpoint: str,
     return start_table_append(parse_frame_messages(messages), table, checkpoint, trigger)
 
 
+def start_rating_files(lines: DataFrame, table: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Append the accepted ratings of new text files to a Parquet table, as ``shard``
+    (the file's name), ``user_id, movie_id, rating, rated_at``.
+
+    ``lines`` come from :func:`kestrel.sources.streams.text_line_stream`.  The
+    checkpoint remembers the loaded files and the table's own log its complete
+    batches, so a run that failed can be repeated: it neither loses nor doubles rows.
+    """
+    parsed = parse_rating_lines(lines.withColumnRenamed("file", "shard"), "value")
+    return start_table_append(parsed.filter(F.col("outcome") == "ok").select(
+        "shard", "user_id", "movie_id", "rating", "rated_at"), table, checkpoint, trigger)
+
+
+def start_camera_feed(lines: DataFrame, table: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Append the frames of a feed of JSON lines to a Parquet table.
+
+    Kept are lines that are JSON objects with ``frame_data``; missing fields are NULL."""
+    frames = with_parsed_frame(lines).filter(F.col("is_object") & F.col("frame_data").isNotNull())
+    return start_table_append(frames.select("timestamp", "frame_width", "frame_height", "camera_id", "frame_data"),
+                              table, checkpoint, trigger)
+
+
 def camera_minute_updates(messages: DataFrame, lateness: str = FRAME_LATENESS) -> DataFrame:
     """Running frame count per camera and UTC minute of capture time
     (``window_start`` is a ``timestamp_ntz`` in UTC).
@@ -162,8 +185,11 @@ def start_background_removal(messages: DataFrame, out_dir: str, table: str, chec
 
 
 def current(spark: SparkSession, table: str, keys: list[str], schema: str) -> DataFrame:
-    """The current result of an update-log job: the latest row per key.
-    Before the first batch has been written the result is empty."""
+    """The current result of a job: its snapshot, or the latest row per key of its
+    update log.  Before the first batch has been written the result is empty."""
+    snapshot = published(spark, table, "rows")
+    if snapshot is not None:
+        return snapshot
     try:
         return latest_rows(spark, table, keys)
     except AnalysisException:

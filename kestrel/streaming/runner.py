@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from kestrel.sources.sinks import append_batch
+from kestrel.sources.versions import publish
 
 
 def start_update_log(updates: DataFrame, table: str, checkpoint: str,
@@ -29,6 +30,22 @@ def start_update_log(updates: DataFrame, table: str, checkpoint: str,
     return _start(writer, trigger)
 
 
+def start_snapshots(totals: DataFrame, folder: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Start a query that keeps the present result of an aggregation without a
+    watermark in ``folder``, as table ``rows`` (see :mod:`kestrel.sources.versions`).
+
+    Each micro-batch replaces the whole result in one step, so the folder stays in
+    proportion to the number of groups however long the stream runs, and a batch
+    that is run again changes nothing.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        publish(batch.sparkSession, folder, {"rows": batch})
+
+    return _start(totals.writeStream.outputMode("complete").foreachBatch(write)
+                  .option("checkpointLocation", checkpoint), trigger)
+
+
 def _start(writer, trigger: str | None) -> StreamingQuery:
     if trigger:
         writer = writer.trigger(processingTime=trigger)

@@ -68,8 +68,8 @@ def test_movie_stats_survive_restart(spark, sf_tiny, scratch):
     want = rating_plans.movie_rating_summary(lines, read_table(spark, sf_tiny, "movies"))
     cols = ["movie_id", "total_ratings", "avg_rating"]
     assert as_set(got, cols) == as_set(want, cols)
-    batches = spark.read.parquet(table).select("batch_id").distinct().count()
-    assert batches == 4
+    batches = [name for name in os.listdir(os.path.join(checkpoint, "commits")) if name.isdigit()]
+    assert len(batches) == 4
 
 
 def test_daily_counts_count_late_lines(spark, sf_tiny, scratch):
