@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.plans import commerce as plans
-from kestrel.plans import csv_files
+from kestrel.plans import csv_files, purchases
 from kestrel.session import job_dir
 from kestrel.sources.sinks import write_result_report, write_table, write_text_report
 from kestrel.sources.tables import SHOP_TABLES, read_table
@@ -219,3 +219,15 @@ def sales_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_sales_table(_items(spark, data_dir), _orders(spark, data_dir), _customers(spark, data_dir),
                              read_table(spark, data_dir, "products"), _reviews(spark, data_dir),
                              job_dir(spark, "sales_table_build"))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return purchases.products_bought_together(_items(spark, data_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return purchases.customer_cohort_retention(_orders(spark, data_dir), _customers(spark, data_dir))
+
+
+def review_score_by_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return purchases.review_score_by_delivery_delay(_reviews(spark, data_dir), _orders(spark, data_dir))

@@ -42,6 +42,9 @@ QUERIES = {
     "reviews_ingest": commerce.reviews_ingest,
     "customers_dedup": commerce.customers_dedup,
     "sales_table_build": commerce.sales_table_build,
+    "products_bought_together": commerce.products_bought_together,
+    "customer_cohort_retention": commerce.customer_cohort_retention,
+    "review_score_by_delivery_delay": commerce.review_score_by_delivery_delay,
     "seller_delivery_scorecard": commerce.seller_delivery_scorecard,
     "delivery_status_by_month": commerce.delivery_status_by_month,
     "review_score_by_country": commerce.review_score_by_country,

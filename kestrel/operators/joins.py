@@ -1,8 +1,7 @@
 """Join building blocks.
 
-No join here forces a broadcast of a table that grows with the data: the
-planner (with adaptive execution) picks broadcast or sort-merge from the
-measured size.  Only dimensions with a fixed, known bound are broadcast.
+No join here forces a broadcast: the planner (with adaptive execution) picks
+broadcast or sort-merge from the measured size.
 """
 
 from __future__ import annotations
@@ -12,11 +11,8 @@ from pyspark.sql import functions as F
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, on: str | list[str],
-                   how: str = "inner", small: bool = False) -> DataFrame:
-    """Many-to-one equi-join.  ``small`` marks a dimension of fixed size
-    (e.g. a code table that never grows) to be broadcast."""
-    if small:
-        dim = F.broadcast(dim)
+                   how: str = "inner") -> DataFrame:
+    """Many-to-one equi-join."""
     return fact.join(dim, on, how)
 
 

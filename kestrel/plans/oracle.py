@@ -9,9 +9,9 @@ def all_sql() -> dict[str, str]:
 
     out: dict[str, str] = {}
     out.update(ratings_sql.ORACLES)
-    from kestrel.plans import commerce_sql, frames_sql
+    from kestrel.plans import commerce_sql, frames_sql, purchases_sql
     from kestrel.streaming import streams_sql
 
-    for module in (commerce_sql, frames_sql, streams_sql):
+    for module in (commerce_sql, frames_sql, purchases_sql, streams_sql):
         out.update(module.ORACLES)
     return out

@@ -279,9 +279,8 @@ def ratings_by_occupation(lines: DataFrame, users: DataFrame, occupations: DataF
     per_occupation = rated.groupBy("occupation_id").agg(
         round_exact(mean_from_partials(F.sum("_sum"), F.sum("_n"))).alias("avg_rating"),
         F.sum("_n").alias("total_ratings"))
-    # occupations is a fixed code table (a few dozen rows), safe to broadcast.
     return join_dimension(per_occupation, occupations.select("occupation_id", "occupation"),
-                          "occupation_id", small=True).select(
+                          "occupation_id").select(
         "occupation_id", "occupation", "avg_rating", "total_ratings")
 
 
@@ -298,7 +297,7 @@ def occupation_age_band_ratings(lines: DataFrame, users: DataFrame, occupations:
         round_exact(mean_from_partials(F.sum("_sum"), F.sum("_n"))).alias("avg_rating"),
         F.sum("_n").alias("total_ratings"))
     return join_dimension(grouped, occupations.select("occupation_id", "occupation"),
-                          "occupation_id", small=True).select(
+                          "occupation_id").select(
         "occupation_id", "occupation", "band", "avg_rating", "total_ratings")
 
 
@@ -382,7 +381,7 @@ def rating_reference_audit(lines: DataFrame, movies: DataFrame, users: DataFrame
 def user_profile_audit(users: DataFrame, occupations: DataFrame) -> DataFrame:
     """User rows failing each profile check (a row may fail several)."""
     known = occupations.select("occupation_id", F.lit(True).alias("_known"))
-    checked = users.join(F.broadcast(known), "occupation_id", "left")
+    checked = users.join(known, "occupation_id", "left")
     checks = {
         "gender_not_mf": ~F.coalesce(F.col("gender").isin("M", "F"), F.lit(False)),
         "age_invalid": ~F.coalesce(F.col("age").between(1, 120), F.lit(False)),
