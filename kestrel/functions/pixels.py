@@ -50,8 +50,13 @@ def resize_bilinear(rgb: np.ndarray, width: int, height: int) -> np.ndarray:
     fy = (ys - y0).astype(np.float32)[:, None, None]
     src = rgb.astype(np.float32)
     across = src[:, x0] * (1 - fx) + src[:, x1] * fx
-    out = across[y0] * (1 - fy) + across[y1] * fy
-    return np.clip(np.floor(out + 0.5), 0, 255).astype(np.uint8)
+    out, below = across[y0], across[y1]
+    out *= 1 - fy
+    below *= fy
+    out += below
+    out += 0.5
+    # Between pixels from 0 to 255, so cutting the fraction rounds to the nearest.
+    return out.astype(np.uint8)
 
 
 def swap_red_blue(rgb: np.ndarray) -> np.ndarray:

@@ -144,8 +144,11 @@ def _chunk(kind: bytes, body: bytes) -> bytes:
             + struct.pack(">I", zlib.crc32(kind + body) & 0xFFFFFFFF))
 
 
-def encode_png(pixels: np.ndarray, level: int = 6) -> bytes:
-    """Encode an ``H x W x 3`` RGB or ``H x W`` grey uint8 array as PNG (lossless)."""
+def encode_png(pixels: np.ndarray, level: int = 1) -> bytes:
+    """Encode an ``H x W x 3`` RGB or ``H x W`` grey uint8 array as PNG (lossless).
+
+    Rows are stored as differences to the row above, which the fastest compression
+    level makes smaller than the pixels themselves at a higher one."""
     pixels = np.ascontiguousarray(pixels, dtype=np.uint8)
     if pixels.ndim == 2:
         colour, channels = 0, 1
@@ -154,8 +157,10 @@ def encode_png(pixels: np.ndarray, level: int = 6) -> bytes:
     else:
         raise ValueError("expected H x W x 3 or H x W pixels")
     height, width = pixels.shape[:2]
-    rows = np.zeros((height, width * channels + 1), dtype=np.uint8)
-    rows[:, 1:] = pixels.reshape(height, -1)
+    flat = pixels.reshape(height, -1)
+    rows = np.full((height, width * channels + 1), 2, dtype=np.uint8)
+    rows[:1, 1:] = flat[:1]
+    np.subtract(flat[1:], flat[:-1], out=rows[1:, 1:])
     header = struct.pack(">IIBBBBB", width, height, 8, colour, 0, 0, 0)
     return (SIGNATURE + _chunk(b"IHDR", header)
             + _chunk(b"IDAT", zlib.compress(rows.tobytes(), level)) + _chunk(b"IEND", b""))

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -132,19 +131,15 @@ def ingest_ratings(lines: DataFrame, out_dir: str) -> tuple[str, str]:
     """Write the typed ratings table and the rejected lines under ``out_dir``,
     plus a one-row ``metrics`` table (lines, accepted, rejected).
 
-    The parsed lines are kept (memory and disk) for the two writes; the
-    counts come from the written tables, whose sum is every input line.
+    The lines are read once for each table, which takes less than keeping all of
+    them; the counts come from the written tables, whose sum is every input line.
     All outputs are replaced on every run, so a rerun leaves no duplicates.
     Returns the ratings and rejected-lines table paths.
     """
     spark = lines.sparkSession
-    parsed = plans.parse_rating_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        accepted, rejected = plans.split_parsed_lines(parsed)
-        accepted_path = write_table(accepted, os.path.join(out_dir, "ratings"))
-        rejected_path = write_table(rejected, os.path.join(out_dir, "rejected_lines"))
-    finally:
-        parsed.unpersist()
+    accepted, rejected = plans.split_rating_lines(lines)
+    accepted_path = write_table(accepted, os.path.join(out_dir, "ratings"))
+    rejected_path = write_table(rejected, os.path.join(out_dir, "rejected_lines"))
     ok = spark.read.parquet(accepted_path).count()
     bad = spark.read.parquet(rejected_path).count()
     write_table(spark.createDataFrame([(ok + bad, ok, bad)],

@@ -240,7 +240,8 @@ class ResizeKernel:
 
     def __call__(self, rgb: np.ndarray, row: dict) -> dict:
         small = resize_bilinear(rgb, self.width, self.height)
-        means = small.reshape(-1, 3).mean(axis=0)
+        sums = small.reshape(self.height, -1).sum(axis=0, dtype=np.int64).reshape(-1, 3).sum(axis=0)
+        means = sums / (self.width * self.height)
         out = {"width": self.width, "height": self.height, "mean_r": float(means[0]),
                "mean_g": float(means[1]), "mean_b": float(means[2])}
         if self.encode == "png":

@@ -242,25 +242,30 @@ def genre_stage_counts(lines: DataFrame, movies: DataFrame) -> DataFrame:
     lines, ratings, rated_movies, catalog_movies, matched_movies,
     movie_genre_entries, genres.
 
-    The lines are scanned and parsed once, into one row per movie id (NULL
-    for lines without a parsable movie) with its line and rating counts;
-    every later stage works from that small table and the catalogue.
+    Each input is read once: the lines become one row per movie id (NULL for lines
+    without a parsable movie) with its line and rating counts, which is joined with
+    the catalogue, and one aggregate over the movies' genre entries counts all stages.
     """
     parsed = parse_rating_lines(lines)
     valid = F.col("movie_id").isNotNull() & F.col("rating").isNotNull()
-    per_movie = parsed.groupBy("movie_id").agg(F.count(F.lit(1)).alias("_lines"),
-                                               F.count_if(valid).alias("_ratings"))
-    line_stages = per_movie.agg(F.sum("_lines").alias("c0"), F.sum("_ratings").alias("c1"),
-                                F.count_if(F.col("_ratings") > 0).alias("c2"))
-    catalog = movies.filter(F.col("genres").isNotNull()).select("movie_id", "genres")
-    catalog_stage = catalog.agg(F.count(F.lit(1)).alias("c0"))
-    entries = movie_genres(per_movie.filter(F.col("_ratings") > 0).select("movie_id").join(catalog, "movie_id"))
-    entry_stages = entries.agg(F.count_distinct("movie_id").alias("c0"), F.count(F.lit(1)).alias("c1"),
-                               F.count_distinct("genre").alias("c2"))
-    return (unpivot_one_row(line_stages, ["lines", "ratings", "rated_movies"], "stage", "row_count")
-            .unionByName(unpivot_one_row(catalog_stage, ["catalog_movies"], "stage", "row_count"))
-            .unionByName(unpivot_one_row(entry_stages, ["matched_movies", "movie_genre_entries", "genres"],
-                                         "stage", "row_count")))
+    per_movie = parsed.groupBy("movie_id").agg(F.count(F.lit(1)).alias("_lines"), F.count_if(valid).alias("_ratings"))
+    catalog = movies.filter(F.col("genres").isNotNull()).groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("_copies"), F.flatten(F.collect_list(F.split("genres", r"\|", -1))).alias("_genres"))
+    entries = per_movie.join(catalog, "movie_id", "full").select(
+        "_lines", "_ratings", "_copies", F.posexplode_outer("_genres").alias("_pos", "_genre"))
+    # Counts of a movie stand at its first entry.
+    first, rated = F.coalesce(F.col("_pos"), F.lit(0)) == 0, F.col("_ratings") > 0
+    stages = {
+        "lines": F.sum(F.when(first, F.col("_lines"))),
+        "ratings": F.sum(F.when(first, F.col("_ratings"))),
+        "rated_movies": F.count_if(first & rated),
+        "catalog_movies": F.sum(F.when(first, F.col("_copies"))),
+        "matched_movies": F.count_if(first & rated & F.col("_genre").isNotNull()),
+        "movie_genre_entries": F.count_if(rated & F.col("_genre").isNotNull()),
+        "genres": F.count_distinct(F.when(rated, F.col("_genre"))),
+    }
+    counts = entries.agg(*[F.coalesce(c, F.lit(0)).alias(f"c{i}") for i, c in enumerate(stages.values())])
+    return unpivot_one_row(counts, list(stages), "stage", "row_count")
 
 
 # ---------------------------------------------------------------- per rater group
