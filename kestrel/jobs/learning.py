@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.plans import learning
+from kestrel.plans import similar_movies as similar
 from kestrel.sources.tables import read_table
 
 
@@ -19,5 +20,9 @@ def movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.movie_recommendations(lines, movies)
 
 
+def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similar.similar_movies(read_table(spark, data_dir, "rating_lines", ["line_id", "shard", "line"]))
+
+
 def review_score_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.review_score_classifier(read_table(spark, data_dir, "order_reviews"))

@@ -71,6 +71,7 @@ QUERIES = {
     "frame_background_stream": streams.frame_background_stream,
     "rating_prediction": learning.rating_prediction,
     "movie_recommendations": learning.movie_recommendations,
+    "similar_movies": learning.similar_movies,
     "review_score_classifier": learning.review_score_classifier,
     "seller_monthly_revenue": commerce.seller_monthly_revenue,
     "category_delivery_status": commerce.category_delivery_status,
