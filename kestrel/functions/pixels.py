@@ -9,6 +9,8 @@ import numpy as np
 # pixel counts as background.
 BACKGROUND_COLOR = (192, 192, 192)
 MASK_THRESHOLD = 0.2
+# Rows that are resized at a time.
+ROWS = 64
 
 
 def as_mask(mask: np.ndarray, height: int, width: int) -> np.ndarray:
@@ -46,17 +48,22 @@ def resize_bilinear(rgb: np.ndarray, width: int, height: int) -> np.ndarray:
     y0 = np.floor(ys).astype(np.int64)
     x1 = np.minimum(x0 + 1, w - 1)
     y1 = np.minimum(y0 + 1, h - 1)
-    fx = (xs - x0).astype(np.float32)[None, :, None]
-    fy = (ys - y0).astype(np.float32)[:, None, None]
-    src = rgb.astype(np.float32)
-    across = src[:, x0] * (1 - fx) + src[:, x1] * fx
-    out, below = across[y0], across[y1]
-    out *= 1 - fy
-    below *= fy
-    out += below
-    out += 0.5
-    # Between pixels from 0 to 255, so cutting the fraction rounds to the nearest.
-    return out.astype(np.uint8)
+    fx = np.repeat((xs - x0).astype(np.float32), 3)
+    fy = (ys - y0).astype(np.float32)[:, None]
+    left, right = ((x[:, None] * 3 + np.arange(3)).ravel() for x in (x0, x1))
+    src = rgb.reshape(h, -1).astype(np.float32)
+    across = src[:, left] * (1 - fx) + src[:, right] * fx
+    out = np.empty((height, width * 3), np.uint8)
+    for start in range(0, height, ROWS):  # few enough rows to stay in the processor's cache
+        part = slice(start, start + ROWS)
+        mixed, below = across[y0[part]], across[y1[part]]
+        mixed *= 1 - fy[part]
+        below *= fy[part]
+        mixed += below
+        mixed += 0.5
+        # Between pixels from 0 to 255, so cutting the fraction rounds to the nearest.
+        out[part] = mixed
+    return out.reshape(height, width, 3)
 
 
 def swap_red_blue(rgb: np.ndarray) -> np.ndarray:
