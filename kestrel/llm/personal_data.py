@@ -1,11 +1,11 @@
 """Personal data in texts: fixed patterns, and identifiers found by context.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by
-pattern.  They are then the seeds of a bootstrapped extraction: the words before
-them become patterns, patterns are scored by how much of what follows them is
-known to be an identifier, identifiers by the patterns they follow, in turns; and
-what follows a trusted pattern and looks like an identifier is found too.  Only
-built-in expressions are used.
+pattern.  Together with random-looking values they are then the seeds of a
+bootstrapped extraction: the words before them become patterns, patterns are scored
+by how much of what follows them is known to be an identifier, identifiers by the
+patterns they follow, in turns; and what follows a trusted pattern and looks like an
+identifier is found too.  Only built-in expressions are used.
 """
 
 from __future__ import annotations
@@ -41,6 +41,11 @@ BEGIN, WORD = r"(?<![\p{L}\p{N}_])(?=[\p{L}\p{N}_])", r"^([\p{L}\p{N}_]+)"
 # A pattern is trusted with this score and this many different seeds after it.
 TRUST, SEEDS = 0.5, 3
 ROUNDS = 3
+# The standard error of a context's number of different following words.
+SKETCH_ERROR = 0.05
+# Long values with at least three letters and three digits, such as access keys.
+RANDOM = r"^(?=(?:[^A-Za-z]*+[A-Za-z]){3})(?=(?:[^0-9]*+[0-9]){3})[A-Za-z0-9_-]{16,}\z"
+SECRET = "secret"
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -109,28 +114,35 @@ def count_kind(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
 
 
+def _apart(found: Column, spans: Column) -> Column:
+    """Those of ``found`` that overlap none of ``spans``."""
+    return F.filter(found, lambda a: ~F.exists(spans, lambda s: (s["start"] < a["end"]) & (a["start"] < s["end"])))
+
+
 def identifier_contexts(docs: DataFrame, staging: Staging) -> DataFrame:
     """The trusted patterns: ``context, kind``.
 
-    ``docs`` has ``text`` and ``fixed``, its fixed spans."""
-    known = docs.select(F.inline("fixed")).filter("context <> ''").select("context", "value", "kind").distinct()
-    seen = docs.filter(F.col("text").rlike("[0-9]")).select(F.inline(_matches(F.col("text"), IDENTIFIER)))
-    others = seen.filter("context <> ''").select("context", "value", F.lit(None).cast("string").alias("kind")).distinct()
-    graph = staging.save(known.unionByName(others.join(known.select("context", "value"), ["context", "value"], "left_anti")), "graph")
+    ``docs`` has ``text`` and ``fixed``, its fixed spans.  Seeds are those spans and
+    long mixtures of letters and digits, which nobody writes as plain words."""
+    known = docs.select(F.inline("fixed")).select("context", "value", "kind")
+    others = docs.filter(F.col("text").rlike("[0-9]")).select(F.inline(_apart(_matches(F.col("text"), IDENTIFIER), F.col("fixed"))))
+    others = others.select("context", "value", F.when(F.col("value").rlike(RANDOM), SECRET).alias("kind"))
+    graph = staging.save(known.unionByName(others).filter("context <> ''").distinct(), "graph")
     seeds = graph.filter("kind is not null").groupBy("context").agg(
         F.count_distinct("value").alias("seeds"), F.mode("kind", True).alias("kind")).filter(F.col("seeds") >= SEEDS)
     seeds = staging.save(seeds, "seeds")
 
     # All that follows a context is what its score is a share of.  Like identifiers,
     # each other word counts once, so copied texts and set phrases change nothing.
+    # Sketches of the words are merged, which keeps the words where they are.
     following = let(F.split(F.lower("text"), BEGIN), lambda parts: F.zip_with(
         parts, F.slice(parts, F.lit(2), F.size(parts)), lambda c, n: F.struct(c.alias("context"), n.alias("next"))))
-    spoken = docs.select(F.inline(following)).join(small_side(seeds.select("context")), "context").select(
-        "context", F.regexp_extract("next", WORD, 1).alias("word")).filter("word <> ''").distinct()
-    begun = graph.select("context", F.regexp_extract(F.lower("value"), WORD, 1).alias("word"))
-    plain = spoken.join(begun, ["context", "word"], "left_anti")
-    total = staging.save(graph.select("context").unionByName(plain.select("context")).groupBy("context").agg(
-        F.count(F.lit(1)).alias("total")), "totals")
+    spoken = docs.select(F.inline(following)).join(small_side(seeds.select("context")), "context").groupBy("context").agg(
+        F.approx_count_distinct(F.regexp_extract("next", WORD, 1), SKETCH_ERROR).alias("words"))
+    begun = graph.groupBy("context").agg(F.count_distinct("value").alias("values"), F.count_distinct(
+        F.regexp_extract(F.lower("value"), WORD, 1)).alias("begun"))
+    plain = F.greatest(F.coalesce("words", F.lit(0)) - F.col("begun"), F.lit(0))
+    total = begun.join(spoken, "context", "left").select("context", (F.col("values") + plain).alias("total"))
 
     edges = graph.join(seeds.select("context", F.col("kind").alias("as")), "context").join(total, "context")
     edges = staging.save(edges.select("context", "value", "as", "total", F.col("kind").isNotNull().alias("seed")), "edges")
@@ -166,8 +178,7 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     added = staging.save(places.distinct().groupBy("key").agg(F.collect_list(F.struct(
         "start", F.lit(len(KINDS)).alias("order"), "end", "kind", "value", "context")).alias("added")), "added")
     joined = found.withColumn("key", key).join(small_side(added, 100_000), "key", "left")
-    fresh = F.filter(F.coalesce("added", F.slice("fixed", 1, 0)), lambda a: ~F.exists(
-        "fixed", lambda f: (f["start"] < a["end"]) & (a["start"] < f["end"])))
+    fresh = _apart(F.coalesce("added", F.slice("fixed", 1, 0)), F.col("fixed"))
     return joined.select("row", "fixed", F.sort_array(F.concat("fixed", fresh)).alias("spans"))
 
 
