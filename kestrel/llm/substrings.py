@@ -23,8 +23,9 @@ from kestrel.llm.staging import Staging, small_side
 from kestrel.llm.words import mixed, text_chunks
 
 LENGTH = 100
-# Length of the substrings whose smallest hash places a suffix.
-GRAM = 16
+# Length of the substrings whose smallest hash places a suffix.  Some five words rarely
+# recur by chance, however large the corpus.
+GRAM = 32
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 # Compared suffixes held at a time.
@@ -188,7 +189,8 @@ def remove_repeated(docs: DataFrame, doc: str = "doc_id", text: str = "text") ->
     single = single.join(repeated, key, "left_anti").unionByName(
         single.join(repeated, key, "left_semi").dropDuplicates(key))
 
-    runs = _grouped(single)
+    # Dealt by place once, for both windows.
+    runs = _grouped(single).repartition("place")
     same = Window.partitionBy("place", "whole").orderBy("covered", *key, "start")
     place = Window.partitionBy("place")
     judged = runs.withColumn("turn", F.row_number().over(same)).withColumn(
