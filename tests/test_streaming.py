@@ -4,6 +4,7 @@ repeats rows.  Sources are folders the tests fill file by file."""
 
 import os
 import time
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -167,7 +168,8 @@ def test_a_named_run_resumes(spark, sf_tiny, scratch):
     from kestrel.jobs.streams import ratings_stream_daily_counts
 
     staged = write_parts(read_table(spark, sf_tiny, "rating_lines"), os.path.join(scratch, "staged"), "line_id", 2)
-    source, run = os.path.join(scratch, "rating_lines.parquet"), os.path.basename(scratch)
+    # The work folder may outlive a session, so the run needs a name of its own.
+    source, run = os.path.join(scratch, "rating_lines.parquet"), f"resumed-{uuid.uuid4().hex}"
     for files in (staged[:1], staged[1:]):
         add_files(files, source)
         resumed = ratings_stream_daily_counts(spark, scratch, run=run)
