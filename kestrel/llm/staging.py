@@ -39,7 +39,12 @@ class Staging:
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS, items: str | None = None) -> DataFrame:
     """Mark a stored table of narrow rows for broadcasting if it has at most
-    ``max_rows`` rows; leave the join strategy to Spark otherwise."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    ``max_rows`` rows; leave the join strategy to Spark otherwise.  If ``items``
+    names an array, its elements count as rows too."""
+    if items:
+        small = (df.agg(F.sum(F.size(items) + 1)).first()[0] or 0) <= max_rows
+    else:
+        small = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if small else df

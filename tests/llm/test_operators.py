@@ -225,3 +225,21 @@ def test_pages_inside_named_elements_and_repeated_notices(spark):
     got = {r["url"]: r["text"] for r in pages.page_texts(table).collect()}
     assert [got[f"http://h{k}/"] for k in range(3)] == ["the story"] * 3
     assert [got[f"http://site/{k}"] for k in range(12)] == [f"story {k}" for k in range(12)]
+
+
+def test_article_apart_from_comments_sidebars_and_teasers(spark):
+    long = "<p>" + "what a reader or the site says at length " * 9 + "</p>"
+    bodies = {  # made-up comments and notices
+        "<p>We <span class='notice'>must</span> go <a class='related-link'>home</a> now</p>": "We must go home now",
+        f"<article><p>short story</p><div id='comments'>{long}</div></article>": "short story",
+        f"<article><p>short story</p></article><section class='comment-list'>{long}</section>": "short story",
+        f"<div><p>short story</p></div><div class='sidebar right'>{long}</div>": "short story",
+        f"<div><h1>Title</h1>{long}</div><article><p>read this too</p></article>": "Title\n" + long[3:-5],
+        f"<main><h1>Title</h1><article><p>story</p></article></main><div>{'x ' * 5}</div>": "Title\nstory",
+        f"<div class='market-share-report'>{long}</div><div class='ad'>buy</div>": long[3:-5],
+        "<div class='cookie-notice'><p>we use them</p></div>": "",
+    }
+    table = spark.createDataFrame([(k, f"http://h{k}/", f"<html><body>{b}</body></html>") for k, b in enumerate(bodies)],
+                                  "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in pages.page_texts(table).collect()}
+    assert [got[k] for k in range(len(bodies))] == [t.strip() for t in bodies.values()]
