@@ -20,8 +20,8 @@ MEASURES = {"symbol_share": 0.05, "repeated_line_share": 0.2, "repeated_word_sha
 # A value is unusual from this many times the distance between median and upper
 # quantile away.
 SPREAD, UPPER = 4.0, 0.75
-# Groups with fewer documents use the thresholds of their language.
-GROUP_SIZE = 50
+# The thresholds of a language count as much as those of so many documents of a group.
+LANGUAGE_WEIGHT = 50
 WINDOW = 8
 
 
@@ -71,7 +71,8 @@ def _shares() -> dict[str, Column]:
 
 def thresholds(measured: DataFrame) -> DataFrame:
     """Upper limits of the measures per language and source, from quantile
-    sketches of the documents that pass the fixed rules."""
+    sketches of the documents that pass the fixed rules.  The fewer documents a
+    group has, the closer its limits are to those of its language."""
     usable = measured.filter(~F.col("base_failed"))
     sketches = usable.groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("documents"),
@@ -79,10 +80,14 @@ def thresholds(measured: DataFrame) -> DataFrame:
     merged = sketches.groupBy("lang").agg(*[F.kll_merge_agg_double(m).alias(f"all_{m}") for m in MEASURES])
     joined = sketches.join(merged.withColumnRenamed("lang", "_lang"), F.col("lang").eqNullSafe(F.col("_lang")))
     limits = {}
-    for m, least in MEASURES.items():
-        sketch = F.when(F.col("documents") >= GROUP_SIZE, F.col(m)).otherwise(F.col(f"all_{m}"))
+    own = F.col("documents") / (F.col("documents") + LANGUAGE_WEIGHT)
+
+    def limit(sketch: str, least: float) -> Column:
         middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, UPPER))
-        limits[f"max_{m}"] = middle + F.greatest(F.lit(least), F.lit(SPREAD) * (upper - middle))
+        return middle + F.greatest(F.lit(least), F.lit(SPREAD) * (upper - middle))
+
+    for m, least in MEASURES.items():
+        limits[f"max_{m}"] = own * limit(m, least) + (1 - own) * limit(f"all_{m}", least)
     return joined.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"),
                          *[c.alias(k) for k, c in limits.items()])
 
