@@ -205,6 +205,35 @@ def test_all_passages_of_two_documents(spark):
     assert got == [(a, b, a, b) for a, b in ((0, 150), (162, 300), (312, 450), (462, 600))]
 
 
+@pytest.mark.parametrize("earlier", [3, 10])
+def test_passages_whose_halves_stand_in_earlier_documents(spark, earlier):
+    rng = random.Random(earlier)
+
+    def some(n):
+        return ["".join(rng.choices("abcdefghij", k=6)) for _ in range(n)]
+
+    halves = [(some(35), some(35)) for _ in range(40)]
+    texts = []
+    for k in range(earlier):
+        parts = [h[(i + k) % 2] + some(20) for i, h in enumerate(halves)]
+        rng.shuffle(parts)
+        texts.append(sum(parts, some(20)))
+    first = len(texts)
+    for _ in range(2):
+        texts += [some(40) + a + b + some(40) for a, b in halves]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {(r["doc_id"], r["other_id"]) for r in passages.shared_passages(docs).collect()}
+    assert {(first + 40 + k, first + k) for k in range(40)} == found
+
+
+def test_limits_of_small_groups_lean_on_their_language(spark):
+    rows = [("en", "large", 0.0)] * 4950 + [("en", "small", 0.4)] * 50
+    measured = spark.createDataFrame(rows, "lang string, source string, symbol_share double").selectExpr(
+        "*", "0D as repeated_line_share", "0D as repeated_word_share", "5D as word_length", "false as base_failed")
+    got = {r["_source"]: r["max_symbol_share"] for r in quality.thresholds(measured).collect()}
+    assert got["large"] == pytest.approx(0.05) and got["small"] == pytest.approx((0.45 + 0.05) / 2)
+
+
 def test_page_texts(spark):
     html = "<html><head><title>t</title></head><body><nav>menu</nav><div class='{}'>x</div>{}<p>a &amp;\n b<p>c</body>"
     rows = [(1, "http://h/1", html.format("ad", "")), (2, None, None), (3, "http://h/1", "<article><p>in</article>out")]
