@@ -231,3 +231,12 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_score_by_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchases.review_score_by_delivery_delay(_reviews(spark, data_dir), _orders(spark, data_dir))
+
+
+def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return purchases.customer_value_scores(_orders(spark, data_dir), _items(spark, data_dir), _customers(spark, data_dir),
+                                           job_dir(spark, "customer_value_scores"))
+
+
+def complaint_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return purchases.complaint_phrases(_reviews(spark, data_dir))

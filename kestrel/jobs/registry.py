@@ -45,6 +45,8 @@ QUERIES = {
     "products_bought_together": commerce.products_bought_together,
     "customer_cohort_retention": commerce.customer_cohort_retention,
     "review_score_by_delivery_delay": commerce.review_score_by_delivery_delay,
+    "customer_value_scores": commerce.customer_value_scores,
+    "complaint_phrases": commerce.complaint_phrases,
     "seller_delivery_scorecard": commerce.seller_delivery_scorecard,
     "delivery_status_by_month": commerce.delivery_status_by_month,
     "review_score_by_country": commerce.review_score_by_country,

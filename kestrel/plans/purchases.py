@@ -1,12 +1,15 @@
-"""What customers buy together, whether they come back, and how delivery affects reviews."""
+"""What customers buy together, whether they come back, what they are worth, and what
+their reviews complain about."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.dates import utc_date
 from kestrel.functions.parsing import valid_score
+from kestrel.operators.windows import number_rows
+from kestrel.sources.sinks import write_table
 
 # Products of one order that are paired within one join group.  A larger order is cut
 # into blocks of about this many, and every two blocks form a group.
@@ -71,3 +74,62 @@ def review_score_by_delivery_delay(reviews: DataFrame, orders: DataFrame) -> Dat
     scored = reviews.distinct().select("order_id", valid_score(F.col("review_score")).alias("score")).filter("score is not null")
     return scored.join(delivered, "order_id").groupBy("delay_days").agg(
         F.count(F.lit(1)).alias("reviews"), F.avg("score").alias("avg_score"))
+
+
+def customer_values(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
+    """``subscriber_id, days_since, orders, spent`` of every customer with an order:
+    days from their last purchase to the latest of all, and what they paid for items."""
+    at = utc_date(F.col("order_purchase_timestamp"), orders.schema["order_purchase_timestamp"].dataType)
+    bought = orders.select("order_id", "customer_trx_id", at.alias("day")).filter("day is not null").distinct()
+    ids = customers.select("customer_trx_id", "subscriber_id").filter("subscriber_id is not null").distinct()
+    paid = items.distinct().groupBy("order_id").agg(F.sum(F.col("price").cast("decimal(18,2)")).alias("paid"))
+    owned = bought.join(ids, "customer_trx_id").groupBy("subscriber_id", "order_id").agg(F.max("day").alias("day"))
+    latest = bought.agg(F.max("day").alias("latest"))
+    found = owned.join(paid, "order_id", "left").groupBy("subscriber_id").agg(
+        F.max("day").alias("day"), F.count("order_id").alias("orders"),
+        F.coalesce(F.sum("paid").cast("double"), F.lit(0.0)).alias("spent"))
+    return found.join(F.broadcast(latest)).select(  # one row
+        "subscriber_id", F.datediff("latest", "day").alias("days_since"), "orders", "spent")
+
+
+def customer_value_scores(orders: DataFrame, items: DataFrame, customers: DataFrame, work_dir: str) -> DataFrame:
+    """:func:`customer_values` with ``recency, frequency, monetary``, scores from 1 to 5
+    by the fifths of all customers that are strictly worse; 5 is best.
+
+    The four customers at the edges of the fifths decide, so only their values are
+    fetched.  ``work_dir`` takes intermediate tables.
+    """
+    spark = orders.sparkSession
+    values = spark.read.parquet(write_table(customer_values(orders, items, customers), f"{work_dir}/values"))
+    total = values.count()
+    edges = [-(-total * fifth // 5) for fifth in range(1, 5)]
+
+    def score(worth: Column, name: str) -> Column:
+        numbered = number_rows(values.select(worth.alias("worth")), [F.col("worth")], "position", f"{work_dir}/{name}")
+        at = {r["position"]: r["worth"] for r in numbered.filter(F.col("position").isin(edges)).collect()}
+        return sum(((worth > at[e]).cast("int") for e in edges if e in at), F.lit(1)).alias(name)
+
+    return values.select("*", score(-F.col("days_since"), "recency"), score(F.col("orders"), "frequency"),
+                         score(F.col("spent"), "monetary"))
+
+
+def complaint_phrases(reviews: DataFrame, longest: int = 3) -> DataFrame:
+    """``phrase, reviews, bad_reviews, lift`` for all runs of up to ``longest`` words in
+    review comments.  Reviews with a score of 1 or 2 are bad; ``lift`` tells how much
+    more of the reviews with the phrase are bad than of all reviews."""
+    used = reviews.distinct().select(
+        (valid_score(F.col("review_score")) <= 2).cast("int").alias("bad"),
+        F.lower("review_comment_message_en").alias("text")).filter("bad is not null and text is not null")
+    # Letters and decimal digits, with the marks that combine with them.
+    words = used.select("bad", F.regexp_extract_all("text", F.lit(r"[\p{L}\p{Nd}][\p{L}\p{Nd}\p{M}]*"), F.lit(0)).alias("words"))
+
+    def runs(n: int) -> Column:
+        return F.transform("words", lambda _, i: F.when(
+            i + n <= F.size("words"), F.array_join(F.slice("words", i + 1, F.lit(n)), " ")))
+
+    every = F.array_compact(F.concat(*map(runs, range(1, longest + 1))))
+    phrases = words.select("bad", F.explode(F.array_distinct(every)).alias("phrase"))
+    counted = phrases.groupBy("phrase").agg(F.count(F.lit(1)).alias("reviews"), F.sum("bad").alias("bad_reviews"))
+    share = F.broadcast(used.agg(F.avg("bad").alias("share")))  # one row
+    return counted.join(share).select("phrase", "reviews", "bad_reviews", F.try_divide(
+        F.col("bad_reviews") / F.col("reviews"), F.col("share")).alias("lift"))

@@ -38,3 +38,26 @@ def test_laws_of_cohorts(spark):
     assert rows and all(r["retention"] <= 1 and (r["months_since"] > 0 or r["retention"] == 1) for r in rows)
     twice = purchases.customer_cohort_retention(orders.unionAll(orders), customers.unionAll(customers)).collect()
     assert sorted(rows) == sorted(twice)
+
+
+def test_complaints_ignore_case_and_punctuation(spark):
+    # Made-up comments.
+    rows = [("1", "Late, LATE again!"), ("2", "late again"), ("5", "never late"), ("5", None), ("x", "late"), ("5", "...")]
+    reviews = spark.createDataFrame([(str(i), *r) for i, r in enumerate(rows)],
+                                    "review_id string, review_score string, review_comment_message_en string")
+    got = {r["phrase"]: (r["reviews"], r["bad_reviews"], r["lift"]) for r in purchases.complaint_phrases(reviews).collect()}
+    assert got == {"late": (3, 2, 4 / 3), "again": (2, 2, 2.0), "late late": (1, 1, 2.0), "late again": (2, 2, 2.0),
+                   "late late again": (1, 1, 2.0), "never": (1, 0, 0.0), "never late": (1, 0, 0.0)}
+
+
+def test_equal_customers_have_equal_scores(spark, tmp_path):
+    customers = spark.range(7).selectExpr("'c' || id as customer_trx_id", "'s' || id as subscriber_id")
+    orders = spark.range(7).selectExpr("'o' || id as order_id", "'c' || id as customer_trx_id",
+                                       "timestamp'2022-01-01' + make_dt_interval(cast(id div 2 as int)) as order_purchase_timestamp")
+    items = spark.range(7).selectExpr("'o' || id as order_id", "id as order_item_id", "cast(id as double) as price")
+    got = purchases.customer_value_scores(orders, items, customers, str(tmp_path)).orderBy("subscriber_id").collect()
+    assert [r["frequency"] for r in got] == [1] * 7
+    assert [r["monetary"] for r in got] == [1 + 5 * w // 7 for w in range(7)]
+    assert [r["recency"] for r in got] == [1 + 5 * w // 7 for w in (0, 0, 2, 2, 4, 4, 6)]
+    none = purchases.customer_value_scores(orders.limit(0), items, customers, str(tmp_path / "none"))
+    assert none.count() == 0
