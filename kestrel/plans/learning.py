@@ -131,7 +131,7 @@ def movie_recommendations(lines: DataFrame, movies: DataFrame, k: int = 10, reg:
     if not tastes:
         return spark.createDataFrame([], "user_id bigint, rank int, movie_id bigint, title string, score double")
     wanted = F.explode(F.array(*[F.struct(F.lit(r["taste"]).alias("taste"), F.lit(r["most"] + k).alias("most")) for r in tastes]))
-    added = unexplained.join(raters, "user_id").groupBy("taste", "movie_id").agg(offset.alias("added"))
+    added = unexplained.join(raters.hint("merge"), "user_id").groupBy("taste", "movie_id").agg(offset.alias("added"))
     scored = (catalogue.withColumn("w", wanted).select("movie_id", "title", "w.*")
               .join(model.movie_bias, "movie_id", "left").join(added, ["taste", "movie_id"], "left")
               .withColumn("liking", F.coalesce("b_movie", F.lit(0.0)) + F.coalesce("added", F.lit(0.0))))
@@ -139,10 +139,11 @@ def movie_recommendations(lines: DataFrame, movies: DataFrame, k: int = 10, reg:
     lists = scored.withColumn("position", F.row_number().over(best).cast("bigint")).filter("position <= most").select(
         "taste", "position", "movie_id", "title", "liking", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
 
-    # Many raters share a taste, so each entry is there once per salt.
+    # Many raters share a taste, so each entry is there once per salt.  Spark takes
+    # a rater's entries for one row and would broadcast them all.
     entries = raters.select("user_id", "taste", F.pmod(F.hash("user_id"), F.lit(SALTS)).alias("salt"),
                             F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("n_rated") + k)).alias("position"))
-    unrated = entries.join(lists, ["taste", "position", "salt"]).join(rated, ["user_id", "movie_id"], "left_anti")
+    unrated = entries.hint("merge").join(lists, ["taste", "position", "salt"]).join(rated, ["user_id", "movie_id"], "left_anti")
     order = Window.partitionBy("user_id").orderBy("position")
     top = unrated.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     return top.join(model.user_bias, "user_id", "left").select(

@@ -53,6 +53,12 @@ def test_occupations_are_broadcast(spark, sf_tiny):
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
 
 
+def test_entries_of_raters_are_not_broadcast(spark, sf_tiny):
+    text = plan_text(QUERIES["movie_recommendations"](spark, sf_tiny))
+    joins = re.findall(r"\) (\w+Join)\b[^\n]*\nLeft keys \[3\]: \[taste#\w+, position#\w+, salt#\w+\]", text)
+    assert joins and set(joins) == {"SortMergeJoin"}
+
+
 def test_image_jobs_ship_only_keys_and_bytes(spark, sf_tiny):
     text = plan_text(QUERIES["remove_backgrounds"](spark, sf_tiny))
     assert "MapInArrow" in text
