@@ -24,6 +24,9 @@ from kestrel.sources.sinks import write_table
 ACTIVE = 300
 # Pairs of very active raters are dealt to this many tasks each.
 SALTS = 16
+# Pairs are dealt by the groups of both movies, so that those of one movie lie in at
+# most twice as many tasks as there are groups, however many pairs there are.
+GROUPS = 16
 ZERO = 1e-9
 
 
@@ -63,9 +66,11 @@ def movie_pairs(weights: DataFrame, error: float) -> DataFrame:
     others = busy.select("user_id", F.col("level").alias("other"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"),
                          F.col("movie_id").alias("b"), F.col("x").alias("x_b"))
     busy_pairs = own.join(others, ["user_id", "other", "salt"])
-    columns = ["a", "b", (F.col("x_a") * F.col("x_b")).alias("x")]
+    cell = F.pmod(F.hash("a"), F.lit(GROUPS)) * GROUPS + F.pmod(F.hash("b"), F.lit(GROUPS))
+    columns = [cell.alias("cell"), "a", "b", (F.col("x_a") * F.col("x_b")).alias("x")]
+    # Few pairs meet twice in one task: summing them before they are dealt would only spill.
     return (pairs.filter("a < b").select(*columns).unionByName(busy_pairs.filter("a < b").select(*columns))
-            .groupBy("a", "b").agg(F.sum("x").alias("similarity")))
+            .repartition("cell").groupBy("cell", "a", "b").agg(F.sum("x").alias("similarity")).drop("cell"))
 
 
 def similar_movies(lines: DataFrame, k: int = 10, min_raters: int = 5, error: float = 0.005,
@@ -90,12 +95,16 @@ def similar_movies(lines: DataFrame, k: int = 10, min_raters: int = 5, error: fl
     # Among the first n + k + 1 movies, at least k are neither the movie nor one of its n partners.
     movies = weights.select("movie_id").distinct()
     partners = both.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("similarity") >= 0).alias("alike"))
-    lacking = movies.join(partners, "movie_id", "left").filter(F.coalesce("alike", F.lit(0)) < k).select(
-        "movie_id", F.explode(F.sequence(F.lit(1).cast("bigint"), F.coalesce("n", F.lit(0)) + k + 1)).alias("place"))
+    lacking = stored(movies.join(partners, "movie_id", "left").filter(F.coalesce("alike", F.lit(0)) < k).select(
+        "movie_id", (F.coalesce("n", F.lit(0)) + k + 1).alias("places")), "lacking")
+    theirs = both.join(lacking.select("movie_id"), "movie_id", "left_semi")
     listed = number_rows(movies.select(F.col("movie_id").alias("other")), [F.col("other")], "place", f"{work}/places")
-    strangers = lacking.join(listed, "place").filter("movie_id <> other").select("movie_id", "other").join(
-        both.select("movie_id", "other"), ["movie_id", "other"], "left_anti")
+    places = lacking.select("movie_id", F.explode(F.sequence(F.lit(1).cast("bigint"), "places")).alias("place"))
+    strangers = places.hint("merge").join(listed, "place").filter("movie_id <> other").select("movie_id", "other").join(
+        theirs.select("movie_id", "other"), ["movie_id", "other"], "left_anti")
 
+    # The others have k partners that are no less alike than strangers.
+    likely = both.filter("similarity >= 0").unionByName(theirs.filter("similarity < 0"))
     order = Window.partitionBy("movie_id").orderBy(F.desc("similarity"), "other")
-    ranked = both.unionByName(strangers.withColumn("similarity", F.lit(0.0))).withColumn("rank", F.row_number().over(order))
+    ranked = likely.unionByName(strangers.withColumn("similarity", F.lit(0.0))).withColumn("rank", F.row_number().over(order))
     return ranked.filter(F.col("rank") <= k).select("movie_id", "rank", F.col("other").alias("similar_movie_id"), "similarity")

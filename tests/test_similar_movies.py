@@ -4,9 +4,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel.plans.ratings import accepted_ratings
-from kestrel.plans.similar_movies import similar_movies
+from kestrel.plans.similar_movies import GROUPS, movie_pairs, similar_movies
 from kestrel.sources.tables import read_table
 
 
@@ -62,5 +63,22 @@ def test_very_active_raters_and_movies_only_they_rated(spark, active):
     check(lines, similar_movies(lines, active=active).collect(), 10, 5)
 
 
+def test_pairs_of_a_movie_lie_in_few_tasks(spark):
+    # Made-up weights: movie 0 has a rater in common with each of 2,000 others.
+    weights = spark.range(4000).selectExpr("id div 2 as user_id", "if(id % 2 = 0, 0, id) as movie_id", "0.5D as x",
+                                           "false as active", "cast(null as int) as level")
+    settings = {"spark.sql.shuffle.partitions": "300", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        pairs = movie_pairs(weights, 0.005).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert {(r["a"], r["b"], r["similarity"]) for r in pairs} == {(0, b, 0.25) for b in range(1, 4000, 2)}
+    assert len(pairs) == 2000 and len({r["task"] for r in pairs}) <= 2 * GROUPS
+
+
 def test_no_ratings_no_movies(spark):
     assert similar_movies(spark.createDataFrame([], "line_id long, shard string, line string")).count() == 0
