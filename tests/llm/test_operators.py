@@ -195,6 +195,14 @@ def test_shared_passages(docs, empty):
     assert passages.shared_passages(empty).count() == 0
 
 
+def test_first_documents_are_found_without_sorting(spark):
+    found = spark.createDataFrame([(3, 7, 30), (1, 7, 10), (2, 7, 20), (4, 8, 40)], "doc_id long, value long, at int")
+    met = passages._with_first(found, F.col("at"))
+    assert sorted((r["doc_id"], r["at"], r["other_id"], r["other"], r["holders"]) for r in met.collect()) == [
+        (2, 20, 1, 10, 3), (3, 30, 1, 10, 3)]
+    assert "SortAggregate" not in met._jdf.queryExecution().executedPlan().toString()
+
+
 def test_all_passages_of_two_documents(spark):
     words = [f"w{k}" for k in range(600)]
     other = list(words)
