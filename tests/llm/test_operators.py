@@ -5,6 +5,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -234,6 +235,31 @@ def test_passages_whose_halves_stand_in_earlier_documents(spark, earlier):
     assert {(first + 40 + k, first + k) for k in range(40)} == found
 
 
+def test_passages_whose_overlapping_parts_stand_in_earlier_documents(spark):
+    rng = random.Random(2)
+
+    def some(n):
+        return ["".join(rng.choices("abcdefghij", k=6)) for _ in range(n)]
+
+    whole = [some(90) for _ in range(30)]
+    texts = [some(40) + w[a:a + 45] + some(40) for a in range(0, 50, 5) for w in whole]
+    first = len(texts)
+    for _ in range(2):
+        texts += [some(40) + w + some(40) for w in whole]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {(r["doc_id"], r["other_id"]) for r in passages.shared_passages(docs).collect()}
+    assert {(first + 30 + k, first + k) for k in range(30)} <= found
+
+
+def test_similar_part_of_a_stretch_that_is_not():
+    x = np.arange(1, 301, dtype=np.uint64)
+    y = x.copy()
+    for k in [60, *range(110, 300, 10)]:  # one changed word each
+        y[k:k + 5] += np.uint64(1000)
+    i, j, u, v, score = passages.shared_stretch(x, y, 0, 0, 5, 46, 80)
+    assert (i, u) == (0, 0) and j == v >= 110 and score >= 0.8
+
+
 def test_limits_of_small_groups_lean_on_their_language(spark):
     rows = [("en", "large", 0.0)] * 4950 + [("en", "small", 0.4)] * 50
     measured = spark.createDataFrame(rows, "lang string, source string, symbol_share double").selectExpr(
